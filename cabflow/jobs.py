@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabflow.plans import enrich, marts, staging, zones
+from cabflow.plans import enrich, marts, quality, raw_reports, reports, staging, zones
 from cabflow.sources.inputs import Inputs
 
 
@@ -68,3 +68,205 @@ def outlier_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched trips with net profit and a high-value flag."""
     return marts.trip_analysis(_enriched(spark, data_dir))
+
+
+# ---- reports over the enriched trips -------------------------------------
+
+
+def daily_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily trips, revenue, tips and mean minutes."""
+    return reports.daily_trip_summary(_enriched(spark, data_dir))
+
+
+def hourly_demand_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per pickup zone id, hour and weekday."""
+    return reports.hourly_demand_by_location(_enriched(spark, data_dir))
+
+
+def zone_pair_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, revenue and minutes per pickup-dropoff zone pair."""
+    return reports.zone_pair_flows(_enriched(spark, data_dir), _history(spark, data_dir))
+
+
+def borough_tip_rate_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly tip rate and tipped share per borough."""
+    return reports.borough_tip_rate_monthly(_enriched(spark, data_dir))
+
+
+def top_pickup_zones_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten busiest pickup zones of each month."""
+    return reports.top_pickup_zones_per_month(_enriched(spark, data_dir))
+
+
+def airport_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly figures for pickups at airport zones."""
+    return reports.airport_trip_summary(_enriched(spark, data_dir), Inputs(spark, data_dir).zone_lookup())
+
+
+def month_over_month_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Borough-months next to the previous month, with % change."""
+    return reports.month_over_month_growth(business_performance(spark, data_dir))
+
+
+def running_revenue_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue with year-to-date running totals."""
+    return reports.running_revenue_by_borough(business_performance(spark, data_dir))
+
+
+def fare_per_minute_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly fare per driven minute per borough."""
+    return reports.fare_per_minute_by_borough(_enriched(spark, data_dir))
+
+
+def refund_summary_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly negative, zero and missing fares among staged trips."""
+    return reports.refund_summary_monthly(_staged(spark, data_dir))
+
+
+def fare_zscore_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips more than three deviations from their month-borough mean fare."""
+    return reports.fare_zscore_anomalies(_enriched(spark, data_dir))
+
+
+def fare_iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips outside 1.5 interquartile ranges of their borough's fares."""
+    return reports.fare_iqr_outliers(_enriched(spark, data_dir))
+
+
+def trip_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate duration percentiles per month and borough."""
+    return reports.trip_duration_percentiles(_enriched(spark, data_dir))
+
+
+def fare_percentiles_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate fare quartiles per pickup zone."""
+    return reports.fare_percentiles_by_zone(_enriched(spark, data_dir))
+
+
+def approx_top_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickup zones with at least one percent of all trips."""
+    return reports.approx_top_pickup_zones(_enriched(spark, data_dir))
+
+
+def layer_totals_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched totals against both monthly marts."""
+    enriched = _enriched(spark, data_dir)
+    return reports.layer_totals_reconciliation(
+        enriched, marts.business_performance(enriched), marts.monthly_performance(enriched)
+    )
+
+
+def enrich_trips_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged trips labelled with the zone version valid at pickup."""
+    return enrich.enrich_trips_point_in_time(_staged(spark, data_dir), _history(spark, data_dir))
+
+
+def zone_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zones added or changed by each snapshot run."""
+    return zones.zone_change_log(_history(spark, data_dir))
+
+
+def zones_as_of(spark: SparkSession, data_dir: str, t=None) -> DataFrame:
+    """The zone dimension at time ``t`` (default: the latest snapshot run)."""
+    history = _history(spark, data_dir)
+    if t is None:
+        t = Inputs(spark, data_dir).zone_revisions().agg({"revised_at": "max"}).first()[0]
+    return zones.zones_as_of(history, t)
+
+
+def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten rows of the zone history."""
+    return zones.preview_rows(_history(spark, data_dir), 10)
+
+
+# ---- raw trip audits -----------------------------------------------------
+
+
+def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Inputs(spark, data_dir).trip_records()
+
+
+def extract_typed_yellow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yellow raw rows with the seven model keys, typed and renamed."""
+    from cabflow.sources.trips import extract_typed_yellow as extract
+
+    return extract(_raw(spark, data_dir))
+
+
+def vendor_monthly_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly trips and share per vendor."""
+    return raw_reports.vendor_monthly_share(_raw(spark, data_dir))
+
+
+def payment_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly trips, fares and mean tip per payment type."""
+    return raw_reports.payment_type_mix(_raw(spark, data_dir))
+
+
+def implausible_speed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yellow trips faster than 100 miles per hour."""
+    return raw_reports.implausible_speed_trips(_raw(spark, data_dir))
+
+
+def key_collision_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging keys that merge different raw trips."""
+    return raw_reports.key_collision_report(_raw(spark, data_dir))
+
+
+def file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per yellow file: rows, repeats, keys, keys shared with other files."""
+    return raw_reports.file_reconciliation(_raw(spark, data_dir))
+
+
+def late_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file: rows inside, before and after the file's month."""
+    return raw_reports.late_row_report(_raw(spark, data_dir))
+
+
+def raw_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows that occur more than once."""
+    return raw_reports.raw_duplicate_audit(_raw(spark, data_dir))
+
+
+def clean_fare_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yellow fares with NULL as zero, rounded to cents."""
+    return raw_reports.clean_fare_amounts(_raw(spark, data_dir))
+
+
+def check_source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per taxi type: latest landing and whether it is stale."""
+    return raw_reports.check_source_freshness(_raw(spark, data_dir))
+
+
+def approx_distinct_trips_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows and estimated distinct trip keys per month."""
+    return raw_reports.approx_distinct_trips_per_month(_raw(spark, data_dir))
+
+
+def staging_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the staging table."""
+    from pyspark.sql import functions as F
+
+    return _staged(spark, data_dir).agg(F.count("trip_id").alias("row_count"))
+
+
+def trip_quality_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yellow rows that break a validation rule, with the rules."""
+    inputs = Inputs(spark, data_dir)
+    return quality.trip_quality_quarantine(inputs.trip_records(), inputs.zone_lookup())
+
+
+def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations of the four declared data tests."""
+    staged = _staged(spark, data_dir)
+    return quality.run_data_tests(staged, marts.business_performance(enrich.enrich_trips(staged, _history(spark, data_dir))))
+
+
+def stage_trips_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging as loaded landing by landing behind a high-water mark."""
+    return staging.replay_landings(_raw(spark, data_dir))
+
+
+def staging_rerun_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip keys that change when all landings are applied a second time."""
+    return staging.staging_rerun_check(_raw(spark, data_dir))

@@ -65,13 +65,28 @@ def collect_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFram
     return df.sparkSession.createDataFrame(rows, df.schema)
 
 
-def join_small(facts: DataFrame, small: DataFrame, on: list[str], how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def join_small(
+    facts: DataFrame,
+    small: DataFrame,
+    on: list[str],
+    how: str = "inner",
+    max_rows: int = BROADCAST_MAX_ROWS,
+    null_safe: bool = False,
+) -> DataFrame:
     """Join ``facts`` to a table expected to be small, broadcasting it if it is.
 
-    Past ``max_rows`` the join falls back to a shuffle join, which adaptive
-    execution can split for skewed keys.
+    ``null_safe`` matches NULL keys to NULL keys (for NULL groups of an
+    aggregate). Past ``max_rows`` the join falls back to a shuffle join,
+    which adaptive execution can split for skewed keys. Output columns are
+    ``facts``'s, then ``small``'s non-key columns.
     """
     local = collect_small(small, max_rows)
-    if local is None:
-        return facts.join(small, on, how)
-    return facts.join(F.broadcast(local), on, how)
+    right = F.broadcast(local) if local is not None else small
+    if not null_safe:
+        return facts.join(right, on, how)
+    renamed = right.select(*[F.col(c).alias(f"__r_{c}") if c in on else F.col(c) for c in right.columns])
+    cond = None
+    for k in on:
+        term = facts[k].eqNullSafe(renamed[f"__r_{k}"])
+        cond = term if cond is None else cond & term
+    return facts.join(renamed, cond, how).drop(*[f"__r_{k}" for k in on])

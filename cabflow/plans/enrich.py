@@ -109,3 +109,18 @@ LEFT JOIN (SELECT * FROM zone_history WHERE valid_to IS NULL) z ON s.pickup_loca
 def over_enriched(body: str) -> str:
     """Reference SQL ``body`` that reads the enriched trips as ``enriched``."""
     return compose(ENRICHED_CTES + [("enriched", ENRICHED_CTE_BODY)], body)
+
+# Reference SQL (DuckDB): the zone version valid at pickup time.
+ENRICHED_POINT_IN_TIME_SQL = compose(
+    [("staged", STAGED_TRIPS_SQL), ("zone_history", ZONE_HISTORY_SQL)],
+    """
+SELECT s.*,
+       coalesce(z.borough, 'Unknown') AS pickup_borough,
+       coalesce(z.zone, 'Unknown') AS pickup_zone,
+       date_diff('minute', s.pickup_datetime, s.dropoff_datetime) AS duration_minutes
+FROM staged s
+LEFT JOIN zone_history z
+  ON s.pickup_location_id = z.locationid AND z.valid_from <= s.pickup_datetime
+ AND (z.valid_to IS NULL OR z.valid_to > s.pickup_datetime)
+""",
+)

@@ -224,3 +224,36 @@ FROM (
 ) ranked
 WHERE rn = 1
 """
+
+# Reference SQL (DuckDB): staging loaded landing by landing behind a strict
+# high-water mark, written as the running maximum of earlier landings.
+STAGED_INCREMENTAL_SQL = """
+WITH k AS (
+  SELECT md5(coalesce(CAST(vendorid AS VARCHAR), '_dbt_utils_surrogate_key_null_') || '-' ||
+             coalesce(strftime(tpep_pickup_datetime, '%Y-%m-%d %H:%M:%S.%g'), '_dbt_utils_surrogate_key_null_')) AS trip_id, *
+  FROM trip_records WHERE lower(trim(taxi_type)) = 'yellow'),
+l AS (SELECT landed_at, max(tpep_pickup_datetime) AS mx FROM k GROUP BY 1),
+m AS (SELECT landed_at,
+             max(mx) OVER (ORDER BY landed_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark,
+             row_number() OVER (ORDER BY landed_at) AS n
+      FROM l),
+kept AS (SELECT k.* FROM k JOIN m USING (landed_at) WHERE m.n = 1 OR k.tpep_pickup_datetime > m.mark),
+ranked AS (
+  SELECT *, row_number() OVER (
+           PARTITION BY trip_id
+           ORDER BY landed_at DESC, tpep_pickup_datetime DESC NULLS LAST, tpep_dropoff_datetime DESC NULLS LAST,
+                    fare_amount DESC NULLS LAST, tip_amount DESC NULLS LAST,
+                    pulocationid DESC NULLS LAST, dolocationid DESC NULLS LAST) AS rn
+  FROM kept)
+SELECT trip_id,
+       CAST(CASE WHEN isnan(fare_amount) THEN NULL ELSE CAST(fare_amount AS VARCHAR) END AS DECIMAL(16,2)) AS fare_usd,
+       tip_amount, tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime,
+       pulocationid AS pickup_location_id, dolocationid AS dropoff_location_id,
+       CAST(hour(tpep_pickup_datetime) AS INTEGER) AS pickup_hour, strftime(tpep_pickup_datetime, '%a') AS day_of_week
+FROM ranked WHERE rn = 1
+"""
+
+# A correct rerun changes nothing, so the check lists no keys.
+STAGING_RERUN_CHECK_SQL = """
+SELECT CAST(NULL AS VARCHAR) AS trip_id, CAST(NULL AS BOOLEAN) AS in_first, CAST(NULL AS BOOLEAN) AS in_second WHERE false
+"""

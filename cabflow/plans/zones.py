@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.operators import scd2
+from cabflow.plans.sqltext import compose
 
 ZONE_KEY = "locationid"
 ZONE_CHECK_COLS = ("borough", "zone")
@@ -64,3 +65,25 @@ FROM (
 ) m
 WHERE n = 1 OR borough IS DISTINCT FROM prev_borough OR zone IS DISTINCT FROM prev_zone
 """
+
+ZONE_CHANGE_LOG_SQL = compose(
+    [("zone_history", ZONE_HISTORY_SQL)],
+    """
+SELECT valid_from AS revised_at, locationid,
+       CASE WHEN row_number() OVER w = 1 THEN 'added' ELSE 'changed' END AS change_type,
+       lag(borough) OVER w AS old_borough, lag(zone) OVER w AS old_zone,
+       borough AS new_borough, zone AS new_zone
+FROM zone_history
+WINDOW w AS (PARTITION BY locationid ORDER BY valid_from)
+""",
+)
+
+# Zones as of the latest snapshot run: the open versions.
+ZONES_AS_OF_LATEST_SQL = compose(
+    [("zone_history", ZONE_HISTORY_SQL)],
+    """
+SELECT locationid, borough, zone, service_zone, valid_from FROM zone_history
+WHERE valid_from <= (SELECT max(revised_at) FROM zone_revisions)
+  AND (valid_to IS NULL OR valid_to > (SELECT max(revised_at) FROM zone_revisions))
+""",
+)

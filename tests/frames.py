@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 from decimal import Decimal
@@ -33,6 +34,8 @@ def _norm(v):
         if math.isnan(v):
             return None
         return v
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime(v.year, v.month, v.day)
     if isinstance(v, Decimal):
         return float(v)
     if isinstance(v, (pd.Timestamp,)):
