@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cabflow.plans import enrich, marts, quality, raw_reports, reports, staging, zones
+from cabflow.plans.layers import Layers
 from cabflow.sources.inputs import Inputs
 
 
@@ -270,3 +271,136 @@ def stage_trips_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_rerun_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip keys that change when all landings are applied a second time."""
     return staging.staging_rerun_check(_raw(spark, data_dir))
+
+
+# ---- ingest and bronze ---------------------------------------------------
+
+# Year landed by the single-year landing job when none is given.
+DEFAULT_LANDING_YEAR = 2024
+
+
+def land_trip_files_for_year(spark: SparkSession, data_dir: str, year: int = DEFAULT_LANDING_YEAR) -> DataFrame:
+    """Statuses of one year's 48 landing tasks, from the bronze listing and
+    the origin catalog; stored once under the shared folder."""
+    from cabflow.session import run_dir
+    from cabflow.sources import ingest
+
+    inputs = Inputs(spark, data_dir)
+    planned = ingest.plan_statuses(ingest.ingest_manifest(spark, year), inputs.landed_objects(), inputs.origin_files())
+    path = f"{run_dir(spark, 'landing-status')}/year={year}"
+    planned.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select(*ingest.TASK_COLUMNS, "status", "detail")
+
+
+def backfill_trip_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statuses of every requested run's landing tasks, runs in order."""
+    from cabflow.sources import ingest
+
+    inputs = Inputs(spark, data_dir)
+    return ingest.plan_backfill(inputs.ingest_runs(), inputs.landed_objects(), inputs.origin_files())
+
+
+def landed_object_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed and flagged listing of the bronze store."""
+    from cabflow.sources import ingest
+
+    return ingest.landed_object_inventory(Inputs(spark, data_dir).landed_objects())
+
+
+def origin_availability_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the origin offers per taxi type and year."""
+    from cabflow.sources import ingest
+
+    return ingest.origin_availability_report(Inputs(spark, data_dir).origin_files())
+
+
+def write_bronze_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write raw rows as a partitioned bronze table, register it, report partitions."""
+    from cabflow.session import run_dir
+    from cabflow.sources import bronze
+
+    root = run_dir(spark, "bronze")
+    layers = Layers(spark, root, env="prod", prefix=_isolated_prefix(root))
+    layers.create(["bronze"])
+    path = layers.table_path("bronze", "trip_records")
+    bronze.write_bronze(Inputs(spark, data_dir).trip_records(), path, f"{root}/quarantine/trip_records")
+    layers.register_external("bronze", "trip_records", path, partitioned=True)
+    return bronze.partition_report(layers.read("bronze", "trip_records"))
+
+
+def read_new_landings(spark: SparkSession, data_dir: str, after=None) -> DataFrame:
+    """Raw rows of files landed after ``after`` (every row when None)."""
+    from cabflow.sources.trips import read_new_landings as read_new
+
+    return read_new(Inputs(spark, data_dir).trip_records(), after)
+
+
+# ---- layers, build and catalog -------------------------------------------
+
+
+def _isolated_prefix(root: str) -> str:
+    """A namespace prefix unique to one run folder, so runs never share tables."""
+    return "r" + root.rstrip("/").rsplit("-", 1)[-1] + "_"
+
+
+def _layers(spark: SparkSession, name: str, env: str = "prod") -> Layers:
+    from cabflow.session import run_dir
+
+    root = run_dir(spark, name)
+    return Layers(spark, root, env=env, prefix=_isolated_prefix(root))
+
+
+def build_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole build into a fresh environment; one row per step."""
+    from cabflow.plans.build import build_all_models as build
+
+    inputs = Inputs(spark, data_dir)
+    report = build(_layers(spark, "build"), inputs.trip_records(), inputs.zone_revisions())
+    return report
+
+
+def _load_inputs_into(layers: Layers, spark: SparkSession, data_dir: str, tables, layer: str = "bronze") -> None:
+    """Publish input tables into a layer: the raw trips as an external table
+    over their folder, the others as managed copies."""
+    inputs = Inputs(spark, data_dir)
+    layers.create([layer])
+    for name in tables:
+        if name == "trip_records":
+            layers.register_external(layer, name, f"{data_dir.rstrip('/')}/{name}.parquet")
+        else:
+            layers.save(layer, name, inputs.table(name))
+
+
+def clone_layer_to_dev(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy a prod bronze layer holding the input tables into dev."""
+    from cabflow.plans.layers import clone_layer
+
+    prod = _layers(spark, "clone", env="prod")
+    _load_inputs_into(prod, spark, data_dir, ["trip_records", "zone_lookup", "zone_revisions"])
+    dev = Layers(spark, prod.root, env="dev", prefix=prod.prefix)
+    return clone_layer(spark, prod.database("bronze"), dev.database("bronze"), dev.location("bronze"))
+
+
+def table_catalog_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns, types and row counts of every table of a layer."""
+    from cabflow.plans.layers import table_catalog
+    from cabflow.sources.inputs import TABLES
+
+    layers = _layers(spark, "catalog")
+    _load_inputs_into(layers, spark, data_dir, TABLES)
+    return table_catalog(spark, layers.database("bronze"))
+
+
+def publish_model_view(spark: SparkSession, data_dir: str, view: str = "business_performance_view") -> DataFrame:
+    """Publish business performance as a view over the stored enriched table."""
+    from cabflow.plans.build import BUSINESS_PERFORMANCE_VIEW_SQL, Build
+
+    layers = _layers(spark, "views")
+    b = Build(layers)
+    b.snapshot(Inputs(spark, data_dir).zone_revisions())
+    b.stage(Inputs(spark, data_dir).trip_records())
+    b.enrich()
+    layers.register_external("silver", "enrich_trips", b.enriched.path, partitioned=True)
+    sql = BUSINESS_PERFORMANCE_VIEW_SQL.replace("{enriched}", layers.table_name("silver", "enrich_trips"))
+    name = layers.publish_view("gold", view, sql)
+    return spark.table(name)

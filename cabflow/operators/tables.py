@@ -136,6 +136,15 @@ class ParquetTable:
         """Replace the whole table with ``df`` (which must not read this table)."""
         self._writer(self._with_partition(df)).parquet(self.path)
 
+    def replace(self, df: DataFrame) -> None:
+        """Replace the whole table with ``df``, which may read this table.
+
+        ``df`` is written to the staging folder first and copied over from
+        there, because Spark cannot overwrite a path it is reading.
+        """
+        self._writer(self._with_partition(df)).parquet(self._staging)
+        self._writer(self.spark.read.parquet(self._staging)).parquet(self.path)
+
     def upsert(self, batch: DataFrame, key: str | Sequence[str], policy: str = "fail") -> None:
         """Replace rows whose key is in ``batch``, insert the rest, delete nothing.
 

@@ -8,6 +8,7 @@ import os
 from decimal import Decimal
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ("trip_records", "zone_lookup", "zone_revisions", "origin_files", "landed_objects", "ingest_runs")
@@ -29,6 +30,8 @@ def duckdb_frame(sql: str, folder: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float):
         # pandas turns NULL into NaN in numeric columns, so both read as NULL
         if math.isnan(v):
