@@ -95,7 +95,7 @@ def monthly_performance(enriched: DataFrame, anomalies: DataFrame | None = None)
 
 # Reference SQL (DuckDB) for the marts. The per-trip average is rounded on
 # integer cents so that no step of it goes through a double.
-BUSINESS_PERFORMANCE_SQL = over_enriched("""
+BUSINESS_PERFORMANCE_BODY = """
 SELECT report_month, pickup_borough, total_trips, total_revenue, total_tips,
        CAST(CASE WHEN c IS NULL THEN NULL
                  ELSE sign(c) * ((2 * abs(c) + total_trips) // (2 * total_trips)) END AS DECIMAL(38,0)) / 100
@@ -108,7 +108,10 @@ FROM (
          CAST(sum(fare_usd) * 100 AS HUGEINT) AS c
   FROM enriched GROUP BY 1, 2
 ) g
-""")
+"""
+
+BUSINESS_PERFORMANCE_SQL = over_enriched(BUSINESS_PERFORMANCE_BODY)
+
 
 DEMAND_ANALYSIS_SQL = over_enriched("""
 SELECT pickup_hour, day_of_week, pickup_borough, pickup_zone, CAST(count(trip_id) AS BIGINT) AS trip_count
