@@ -404,3 +404,32 @@ def publish_model_view(spark: SparkSession, data_dir: str, view: str = "business
     sql = BUSINESS_PERFORMANCE_VIEW_SQL.replace("{enriched}", layers.table_name("silver", "enrich_trips"))
     name = layers.publish_view("gold", view, sql)
     return spark.table(name)
+
+
+def manage_environment_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create both environments' layers, load prod bronze, refresh dev from
+    prod, drop and recreate a dev layer, and report every namespace.
+
+    Output: one row per environment and layer with its database, location,
+    the environment its reads come from, and its tables.
+    """
+    from pyspark.sql import functions as F
+
+    from cabflow.plans.layers import LAYERS, clone_layer
+
+    prod = _layers(spark, "layers", env="prod")
+    dev = Layers(spark, prod.root, env="dev", prefix=prod.prefix)
+    prod.create()
+    dev.create()
+    _load_inputs_into(prod, spark, data_dir, ["trip_records", "zone_lookup"])
+    dev.drop("snapshots")
+    dev.create(["snapshots"])
+    clone_layer(spark, prod.database("bronze"), dev.database("bronze"), dev.location("bronze"))
+    rows = []
+    for layers in (prod, dev):
+        for layer in LAYERS:
+            db = layers.database(layer)
+            tables = sorted(t.name for t in spark.catalog.listTables(db))
+            rows.append((layers.env, layer, db, layers.location(layer), layers.source_env(), len(tables), ",".join(tables)))
+    schema = "env string, layer string, database string, location string, reads_from string, table_count int, tables string"
+    return spark.createDataFrame(rows, schema).withColumn("location", F.regexp_replace("location", "^.*/cabflow/", ""))

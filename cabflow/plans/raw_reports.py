@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
-from cabflow.functions import cents_to_dollars, clean_fare, month_start, seconds_between
+from cabflow.functions import clean_fare, month_start, seconds_between
 from cabflow.functions.keys import surrogate_key
 from cabflow.operators.checks import check_freshness
 from cabflow.sources.trips import column_ci, yellow_rows
@@ -175,14 +175,6 @@ def clean_fare_amounts(raw: DataFrame) -> DataFrame:
     return y.select("fare_amount", clean_fare(F.col("fare_amount")).alias("clean_fare"))
 
 
-def fare_cents_to_dollars(raw: DataFrame, precision: int = 2) -> DataFrame:
-    """Yellow fares as integer cents, and those cents back as dollars."""
-    y = yellow_rows(raw)
-    fare = F.col("fare_amount")
-    cents = F.when(fare.isNull() | F.isnan(fare), F.lit(None)).otherwise(F.round(fare * 100, 0)).cast("bigint")
-    return y.select(cents.alias("fare_cents")).select("fare_cents", cents_to_dollars(F.col("fare_cents"), precision).alias("dollars"))
-
-
 def check_source_freshness(raw: DataFrame, as_of=None, max_age_hours: int = 24 * 31) -> DataFrame:
     """Per taxi type: latest landing, its age in hours at ``as_of``, and staleness.
 

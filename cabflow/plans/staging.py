@@ -257,3 +257,10 @@ FROM ranked WHERE rn = 1
 STAGING_RERUN_CHECK_SQL = """
 SELECT CAST(NULL AS VARCHAR) AS trip_id, CAST(NULL AS BOOLEAN) AS in_first, CAST(NULL AS BOOLEAN) AS in_second WHERE false
 """
+
+
+def batch_schema_diff(table: ParquetTable, batch: DataFrame) -> DataFrame:
+    """Columns a batch adds, drops or retypes relative to the stored table."""
+    from cabflow.operators.tables import schema_diff_frame
+
+    return schema_diff_frame(table.spark, table.schema(), batch.schema)
