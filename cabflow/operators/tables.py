@@ -142,8 +142,9 @@ class ParquetTable:
         ``df`` is written to the staging folder first and copied over from
         there, because Spark cannot overwrite a path it is reading.
         """
-        self._writer(self._with_partition(df)).parquet(self._staging)
-        self._writer(self.spark.read.parquet(self._staging)).parquet(self.path)
+        full = self._with_partition(df)
+        self._writer(full).parquet(self._staging)
+        self._writer(self.spark.read.schema(full.schema).parquet(self._staging)).parquet(self.path)
 
     def upsert(self, batch: DataFrame, key: str | Sequence[str], policy: str = "fail") -> None:
         """Replace rows whose key is in ``batch``, insert the rest, delete nothing.
@@ -164,7 +165,8 @@ class ParquetTable:
         keep = target.join(staged_batch.select(*keys), keys, "left_anti")
         merged = keep.unionByName(staged_batch)
         self._writer(merged).parquet(self._staging)
-        staged = self.spark.read.parquet(self._staging)
+        # an empty batch writes no file, so the schema is given, not inferred
+        staged = self.spark.read.schema(merged.schema).parquet(self._staging)
         writer = self._writer(staged)
         if self.partition_col and self.key_fixes_partition:
             writer = writer.option("partitionOverwriteMode", "dynamic")

@@ -152,8 +152,12 @@ class Build:
     def run(self, raw: DataFrame, revisions: DataFrame) -> DataFrame:
         """Run every step in order; returns ``step, kind, rows, status``."""
         failed: set[str] = set()
+        skipped: set[str] = set()
         report = []
         for step, kind, tested in STEPS:
+            if kind == "test" and tested in skipped:
+                report.append((step, kind, None, "skipped"))
+                continue
             if kind == "test":
                 n = self.test_failures(step)
                 report.append((step, kind, n, "fail" if n > 0 else "pass"))
@@ -162,6 +166,7 @@ class Build:
                 continue
             if failed & (_upstream(step) | {step}):
                 report.append((step, kind, None, "skipped"))
+                skipped.add(step)
                 continue
             if step == "snapshot_zone_history":
                 rows = self.snapshot(revisions)
