@@ -18,27 +18,17 @@ NULL_KEY_MARKER = "_dbt_utils_surrogate_key_null_"
 
 
 def timestamp_text(ts: Column) -> Column:
-    """Render a timestamp as ``yyyy-MM-dd HH:mm:ss.SSS`` from its fields.
+    """Render a timestamp as ``yyyy-MM-dd HH:mm:ss.SSS``.
 
-    Digits finer than milliseconds are cut, not rounded. Built from
-    ``year``/``month``/... rather than ``date_format`` so a zone-less value
-    is printed as written, whatever ``spark.sql.session.timeZone`` says.
+    Digits finer than milliseconds are cut, not rounded. A zone-less
+    timestamp cast to text is printed as written (``2024-03-10 02:30:05``,
+    with up to six fraction digits when present), whatever
+    ``spark.sql.session.timeZone`` says, so the text is that cast with the
+    fraction cut or padded to three digits; NULL stays NULL.
     """
-    seconds = F.date_part(F.lit("SECOND"), ts)  # decimal(8,6), e.g. 59.123456
-    whole = F.floor(seconds)
-    millis = F.floor((seconds - whole) * 1000)
-    text = F.format_string(
-        "%04d-%02d-%02d %02d:%02d:%02d.%03d",
-        F.year(ts),
-        F.month(ts),
-        F.dayofmonth(ts),
-        F.hour(ts),
-        F.minute(ts),
-        whole.cast("int"),
-        millis.cast("int"),
-    )
-    # format_string prints NULL arguments as "null"; keep NULL instead
-    return F.when(ts.isNotNull(), text)
+    text = ts.cast("timestamp_ntz").cast("string")
+    fraction = F.rpad(F.substring(text, 21, 3), 3, "0")
+    return F.concat(F.substring(text, 1, 19), F.lit("."), fraction)
 
 
 def _as_key_text(c: Column, data_type=None) -> Column:
