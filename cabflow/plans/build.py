@@ -121,12 +121,15 @@ class Build:
         return self.enriched.read().count()
 
     def mart(self, name: str) -> int:
+        """Replace one gold table from the stored enriched trips.
+
+        The monthly mart runs after the anomaly mart and counts the same
+        flag, evaluated in place: ``trip_id`` is unique in both tables, so
+        this equals joining the anomaly table back and avoids a shuffle join
+        of two trip-sized tables.
+        """
         source = self.enriched.read()
-        if name == "monthly_performance":
-            anomalies = self.layers.read("gold", "anomaly_detection")
-            df = marts.monthly_performance(source, anomalies.select("trip_id", "is_anomaly"))
-        else:
-            df = GOLD_MARTS[name](source)
+        df = marts.monthly_performance(source) if name == "monthly_performance" else GOLD_MARTS[name](source)
         return self.layers.save("gold", name, df)
 
     # -- tests -------------------------------------------------------------

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabflow.operators.quantiles import exact_percentiles
 from cabflow.operators.joins import bounded_broadcast, join_small, lookup_left
 from cabflow.plans.enrich import UNKNOWN, over_enriched
 from cabflow.plans.marts import BUSINESS_PERFORMANCE_SQL, with_report_month
@@ -214,10 +215,7 @@ def fare_iqr_outliers(enriched: DataFrame, k: float = 1.5) -> DataFrame:
     borough's fares (exact quartiles, linearly interpolated)."""
     rows = enriched.where(F.col("fare_usd").isNotNull())
     fare = F.col("fare_usd").cast("double")
-    # exact percentile keeps one counter per distinct fare value, merged
-    # across tasks, so memory follows distinct fares, not trips
-    stats = rows.groupBy("pickup_borough").agg(F.percentile(fare, [0.25, 0.75]).alias("__q"))
-    stats = stats.select("pickup_borough", F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("q3"))
+    stats = exact_percentiles(rows, ["pickup_borough"], "fare_usd", [0.25, 0.75], ["q1", "q3"])
     joined = join_small(rows, stats, ["pickup_borough"], null_safe=True)
     iqr = F.col("q3") - F.col("q1")
     high = fare > F.col("q3") + iqr * k

@@ -122,3 +122,21 @@ def test_lookup_left_defaults(spark):
     dim = spark.createDataFrame([(1, "A"), (2, None)], "k bigint, name string")
     out = sorted((r.id is None, r.id, r.name) for r in lookup_left(facts, dim, "id", "k", {"name": "name"}, "Unknown").collect())
     assert [x[2] for x in out] == ["A", "Unknown", "Unknown"]
+
+
+def test_exact_percentiles_match_brute_force(spark):
+    import random
+
+    import numpy as np
+
+    from cabflow.operators.quantiles import exact_percentiles
+
+    rng = random.Random(7)
+    rows = [("a", float(rng.randint(0, 40))) for _ in range(501)] + [("b", 5.0), ("c", None)]
+    rows += [("d", v) for v in (1.0, 2.0, 2.0, 10.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    out = {r.g: (r.q1, r.q3) for r in exact_percentiles(df, ["g"], "v", [0.25, 0.75], ["q1", "q3"]).collect()}
+    assert set(out) == {"a", "b", "d"}
+    for g in ("a", "b", "d"):
+        values = np.array([v for k, v in rows if k == g and v is not None])
+        assert out[g][0] == pytest.approx(np.percentile(values, 25)) and out[g][1] == pytest.approx(np.percentile(values, 75))
