@@ -433,3 +433,35 @@ def manage_environment_layers(spark: SparkSession, data_dir: str) -> DataFrame:
             rows.append((layers.env, layer, db, layers.location(layer), layers.source_env(), len(tables), ",".join(tables)))
     schema = "env string, layer string, database string, location string, reads_from string, table_count int, tables string"
     return spark.createDataFrame(rows, schema).withColumn("location", F.regexp_replace("location", "^.*/cabflow/", ""))
+
+
+# ---- learned models --------------------------------------------------------
+
+
+def fare_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched trips scored by how far their fare is from the learned usual fare."""
+    from cabflow.plans import models
+
+    return models.fare_anomaly_model(_enriched(spark, data_dir))
+
+
+def fare_prediction_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out trips with fares predicted by boosted trees."""
+    from cabflow.plans import models
+
+    trips = models.trips_with_distance(_raw(spark, data_dir), _enriched(spark, data_dir))
+    return models.fare_prediction_model(trips)
+
+
+def demand_forecast_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next month's pickups per zone and hour of day."""
+    from cabflow.plans import models
+
+    return models.demand_forecast_by_zone(_enriched(spark, data_dir))
+
+
+def zone_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickup zones clustered by weekly demand profile."""
+    from cabflow.plans import models
+
+    return models.zone_demand_clusters(_enriched(spark, data_dir))
