@@ -1,0 +1,27 @@
+"""Table functions written in pandas, run per Arrow batch on the executors.
+
+For model code that is written against pandas and works row by row (no
+cross-row state), :func:`pandas_model` runs it with ``mapInPandas``: each
+task hands its rows to the function in Arrow batches, so nothing is pulled to
+the driver and the work is spread like any other stage. Logic that can be
+written with built-in column expressions should be, since that stays inside
+the JVM.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+
+def pandas_model(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: StructType | str) -> DataFrame:
+    """Apply a row-wise pandas function to every batch of ``df``."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            yield fn(pdf)
+
+    return df.mapInPandas(run, schema)

@@ -74,3 +74,36 @@ def test_backfill_later_runs_skip_what_earlier_runs_landed(spark, sf001):
     assert out.count() == 48 * inputs.ingest_runs().count()
     successes = out.where("status = 'SUCCESS'").groupBy("target_path").count()
     assert successes.where("count > 1").count() == 0
+
+
+def test_skip_existing_lists_the_store_once(spark, scratch):
+    root = _local(scratch)
+    bronze = os.path.join(root, "store")
+    key = "bronze/taxi_data/year=2021/month=03/yellow_tripdata_2021-03.parquet"
+    os.makedirs(os.path.dirname(os.path.join(bronze, key)))
+    with open(os.path.join(bronze, key), "wb") as f:
+        f.write(b"x")
+    tasks = ingest.ingest_manifest(spark, 2021)
+    left = ingest.skip_existing(spark, tasks, bronze)
+    assert left.count() == 47 and left.where(F.col("target_path") == key).count() == 0
+    assert ingest.skip_existing(spark, tasks, os.path.join(root, "absent")).count() == 48
+
+
+def test_zone_seed_csv_keeps_text(spark, scratch):
+    from cabflow.sources.seeds import read_csv_seed
+
+    root = _local(scratch)
+    os.makedirs(root, exist_ok=True)
+    path = os.path.join(root, "zones.csv")
+    with open(path, "w") as f:
+        f.write('"LocationID","Borough","Zone","service_zone"\n1,"EWR","Newark Airport","EWR"\n264,"Unknown","N/A","N/A"\n265,"N/A","Outside, far",""\n')
+    rows = [tuple(r) for r in read_csv_seed(spark, path).orderBy("locationid").collect()]
+    assert rows == [(1, "EWR", "Newark Airport", "EWR"), (264, "Unknown", "N/A", "N/A"), (265, "N/A", "Outside, far", None)]
+
+
+def test_pandas_model_runs_per_batch(spark):
+    from cabflow.operators.pandas_model import pandas_model
+
+    df = spark.createDataFrame([(1, 10.0), (2, None)], "id bigint, fare double")
+    out = pandas_model(df, lambda p: p.assign(net=p["fare"] * 0.85), "id bigint, fare double, net double")
+    assert sorted((r.id, r.net) for r in out.collect()) == [(1, 8.5), (2, None)]
