@@ -153,12 +153,14 @@ class ParquetTable:
         key. On a schema difference under ``fail`` nothing is written.
         """
         keys = [key] if isinstance(key, str) else list(key)
-        if not self.exists():
+        try:
+            target = self._stored()
+        except AnalysisException:  # no table yet: the first upsert creates it
             self.overwrite(batch)
             return
-        batch = guard_schema(self.schema(), batch, policy)
+        visible = target.drop(self.partition_col) if self.partition_col and self.partition_of is not None else target
+        batch = guard_schema(visible.schema, batch, policy)
         staged_batch = self._with_partition(batch)
-        target = self._stored()
         if self.partition_col and self.key_fixes_partition:
             touched = staged_batch.select(self.partition_col).distinct()
             target = target.join(touched, target[self.partition_col].eqNullSafe(touched[self.partition_col]), "left_semi")

@@ -71,14 +71,15 @@ def fare_anomaly_model(enriched: DataFrame, threshold: float = 3.5) -> DataFrame
     model = Pipeline(stages=[encoder, assembler, regression]).fit(_trainable(data))
     scorable = data.where(F.col("duration_minutes").isNotNull())
     scored = model.transform(scorable).withColumn("residual", F.col("__label") - F.col("expected_fare"))
-    spread = (
+    mad = (
         model.transform(_trainable(data))
         .select(F.abs(F.col("__label") - F.col("expected_fare")).alias("r"))
-        .agg(F.percentile_approx("r", 0.5, 10_000).alias("mad"))
-        .select((F.col("mad") * 1.4826).alias("__scale"))
+        .agg(F.percentile_approx("r", 0.5, 10_000))
+        .first()[0]
     )
-    with_scale = scored.join(F.broadcast(spread), how="inner")  # one-row table
-    score = F.when(F.col("__scale") > 0, F.col("residual") / F.col("__scale"))
+    scale = F.lit((mad or 0.0) * 1.4826)
+    with_scale = scored
+    score = F.when(scale > 0, F.col("residual") / scale)
     out = with_scale.select(
         "trip_id",
         "pickup_datetime",
@@ -168,9 +169,8 @@ def demand_forecast_by_zone(enriched: DataFrame, months: int = 6) -> DataFrame:
     # far-future pickups must not move the forecast month
     totals = monthly.groupBy("month").agg(F.sum("trips").alias("total"))
     busy = totals.where(F.col("total") >= totals.agg(F.avg("total")).first()[0] * 0.1)
-    last = busy.agg(F.max("month").alias("last_month"))
-    window = F.broadcast(last)  # one-row table
-    recent = monthly.join(window, how="inner").where(
+    last_month = busy.agg(F.max("month")).first()[0]  # one timestamp
+    recent = monthly.withColumn("last_month", F.lit(last_month).cast("timestamp_ntz")).where(
         (F.col("month") > F.add_months("last_month", -months)) & (F.col("month") <= F.col("last_month"))
     )
     # x = months before the forecast month: -months .. -1

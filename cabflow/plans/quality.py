@@ -116,3 +116,20 @@ WHERE len(reasons) > 0
 RUN_DATA_TESTS_SQL = """
 SELECT CAST(NULL AS VARCHAR) AS test_name, CAST(NULL AS VARCHAR) AS value, CAST(NULL AS BIGINT) AS failures WHERE false
 """
+
+
+def validate_and_stage(table, raw: DataFrame, zone_lookup: DataFrame, quarantine_path: str, counts_path: str, run_id: str):
+    """Quarantine rows that break a rule, stage only the valid ones.
+
+    Quarantined rows (with their reasons) and the per-rule counts of this run
+    are written under ``run_id`` folders before staging, so a rerun of the
+    same run replaces them instead of adding copies. Returns the staged
+    batch.
+    """
+    from cabflow.plans.staging import stage_increment
+
+    valid, bad = split_valid(raw, zone_lookup)
+    bad.write.mode("overwrite").parquet(f"{quarantine_path}/run={run_id}")
+    stored = bad.sparkSession.read.parquet(f"{quarantine_path}/run={run_id}")
+    rule_counts(stored).write.mode("overwrite").parquet(f"{counts_path}/run={run_id}")
+    return stage_increment(table, valid)

@@ -264,11 +264,10 @@ def approx_top_pickup_zones(enriched: DataFrame, min_share: float = 0.01) -> Dat
     hot a zone is. Exact counts satisfy any approximation bound.
     """
     counts = enriched.groupBy("pickup_location_id").agg(F.count(F.lit(1)).alias("approx_trips"))
-    total = counts.agg(F.sum("approx_trips").alias("n"))
-    with_n = counts.join(F.broadcast(total), how="inner")  # one-row table
-    return with_n.where(
-        F.col("pickup_location_id").isNotNull() & (F.col("approx_trips") >= F.col("n") * min_share)
-    ).select("pickup_location_id", "approx_trips", (F.col("approx_trips") / F.col("n")).alias("share"))
+    n = counts.agg(F.sum("approx_trips")).first()[0] or 0  # one number: all trips
+    return counts.where(
+        F.col("pickup_location_id").isNotNull() & (F.col("approx_trips") >= F.lit(n * min_share))
+    ).select("pickup_location_id", "approx_trips", (F.col("approx_trips") / F.lit(n)).alias("share"))
 
 
 def layer_totals_reconciliation(enriched: DataFrame, bp: DataFrame, mp: DataFrame) -> DataFrame:

@@ -35,3 +35,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of job ``name``."""
     return f"{shared_dir(spark)}/cabflow/{name}-{uuid.uuid4().hex[:12]}"
+
+
+# Settings we run with on large clusters. The library never changes a
+# session's settings itself; whoever builds the session applies these.
+LARGE_CLUSTER_CONF = {
+    # re-plan at run time: coalesce small shuffle partitions, split skewed ones
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # an upper bound on shuffle partitions; adaptive execution coalesces them
+    "spark.sql.shuffle.partitions": "8000",
+    # read splits of a size that keeps a task's working set in memory
+    "spark.sql.files.maxPartitionBytes": "256m",
+    # let the optimiser broadcast only truly small sides on its own
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+}

@@ -90,3 +90,32 @@ def next_landing_mark(new_rows: DataFrame, previous=None):
     """
     latest = new_rows.agg(F.max("landed_at").alias("m")).first()["m"]
     return latest if latest is not None else previous
+
+
+def read_landing_mark(spark: SparkSession, state_path: str):
+    """The stored landing watermark, or None before the first run."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        row = spark.read.parquet(state_path).agg(F.max("landed_at").alias("m")).first()
+    except AnalysisException:
+        return None
+    return row["m"]
+
+
+def process_new_landings(spark: SparkSession, raw: DataFrame, state_path: str, process) -> object:
+    """Read rows landed after the stored mark, hand them to ``process``, then
+    store the new mark.
+
+    The mark is written only after ``process`` returns, so a failure in
+    between re-reads the same files on the next run instead of losing them.
+    ``process`` must be safe to repeat for the same rows (an upsert is).
+    Returns the new mark.
+    """
+    mark = read_landing_mark(spark, state_path)
+    rows = read_new_landings(raw, mark)
+    process(rows)
+    new_mark = next_landing_mark(rows, mark)
+    if new_mark is not None and new_mark != mark:
+        spark.createDataFrame([(new_mark,)], "landed_at timestamp_ntz").write.mode("append").parquet(state_path)
+    return new_mark

@@ -72,3 +72,42 @@ def test_dedupe_keeps_highest_fare_among_ties(spark):
 def test_rerun_check_is_empty(spark, sf001):
     raw = Inputs(spark, sf001).trip_records()
     assert staging.staging_rerun_check(raw).count() == 0
+
+
+def test_landing_mark_is_stored_after_processing(spark, sf001, scratch):
+    from cabflow.sources.trips import process_new_landings, read_landing_mark
+
+    raw = Inputs(spark, sf001).trip_records()
+    landings = [r[0] for r in raw.select("landed_at").distinct().orderBy("landed_at").collect()]
+    first_half = raw.where(F.col("landed_at") <= F.lit(landings[len(landings) // 2]))
+    seen = []
+
+    def failing(rows):
+        raise RuntimeError("processing failed")
+
+    state = f"{scratch}/mark"
+    try:
+        process_new_landings(spark, first_half, state, failing)
+    except RuntimeError:
+        pass
+    assert read_landing_mark(spark, state) is None
+    process_new_landings(spark, first_half, state, lambda rows: seen.append(rows.count()))
+    assert read_landing_mark(spark, state) == landings[len(landings) // 2]
+    process_new_landings(spark, raw, state, lambda rows: seen.append(rows.count()))
+    assert seen == [first_half.count(), raw.count() - first_half.count()]
+    process_new_landings(spark, raw, state, lambda rows: seen.append(rows.count()))
+    assert seen[-1] == 0 and read_landing_mark(spark, state) == landings[-1]
+
+
+def test_validate_and_stage_passes_only_valid_rows(spark, sf001, scratch):
+    from cabflow.plans import quality
+
+    inputs = Inputs(spark, sf001)
+    table = staging_table(spark, f"{scratch}/vs")
+    quality.validate_and_stage(table, inputs.trip_records(), inputs.zone_lookup(), f"{scratch}/q", f"{scratch}/c", "1")
+    bad = spark.read.parquet(f"{scratch}/q")
+    valid, _ = quality.split_valid(inputs.trip_records(), inputs.zone_lookup())
+    assert table.read().count() == staging.stage_trips(valid).count()
+    assert bad.count() == quality.trip_quality_quarantine(inputs.trip_records(), inputs.zone_lookup()).count()
+    counts = {r.rule: r.rows for r in spark.read.parquet(f"{scratch}/c").collect()}
+    assert counts.get("null_pickup", 0) == bad.where(F.array_contains("reasons", "null_pickup")).count()
