@@ -446,7 +446,7 @@ def fare_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fare_prediction_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out trips with fares predicted by boosted trees."""
+    """Trips with fares predicted by boosted trees, held-out tenth marked."""
     from cabflow.plans import models
 
     trips = models.trips_with_distance(_raw(spark, data_dir), _enriched(spark, data_dir))

@@ -5,7 +5,8 @@ window functions on the cluster.
   duration, pickup hour and zones (a linear model on one-hot zones), then
   scores each trip by its residual over a robust spread of residuals.
 * :func:`fare_prediction_model` trains gradient-boosted trees on distance,
-  duration, zones and pickup time, and scores a held-out tenth of trips.
+  duration, zones and pickup time on nine tenths of the trips and scores
+  every trip, marking the held-out tenth.
 * :func:`demand_forecast_by_zone` forecasts next month's pickups per zone
   and hour of day from a least-squares trend over past months.
 * :func:`zone_demand_clusters` groups zones by their weekly demand profile
@@ -120,11 +121,13 @@ def held_out(trip_id: F.Column, tenths: int = 1) -> F.Column:
 
 
 def fare_prediction_model(trips: DataFrame, max_iter: int = 20, max_depth: int = 5) -> DataFrame:
-    """Held-out trips with the fare predicted by trees trained on the others.
+    """Every trip with a fare and duration, scored by trees trained on nine tenths.
 
     Features: trip distance, minutes, pickup and dropoff zone ids, pickup
-    hour and weekday. The label is the recorded fare. Output adds
-    ``predicted_fare`` and ``abs_error`` to the held-out trips.
+    hour and weekday; the label is the recorded fare. The tenth of trips
+    whose key hashes into the held-out slot never reaches training;
+    ``held_out`` marks them, so accuracy on unseen trips is read from those
+    rows. Output adds ``predicted_fare`` and ``abs_error``.
     """
     data = _fare_features(trips).withColumns(
         {
@@ -138,8 +141,8 @@ def fare_prediction_model(trips: DataFrame, max_iter: int = 20, max_depth: int =
     trees = GBTRegressor(featuresCol="__features", labelCol="__label", predictionCol="predicted_fare", maxIter=max_iter, maxDepth=max_depth, seed=7)
     train = _trainable(data).where(~held_out(F.col("trip_id")))
     model = Pipeline(stages=[assembler, trees]).fit(train)
-    test = data.where(held_out(F.col("trip_id")) & F.col("__label").isNotNull() & F.col("duration_minutes").isNotNull())
-    return model.transform(test).select(
+    scorable = data.where(F.col("__label").isNotNull() & F.col("duration_minutes").isNotNull())
+    return model.transform(scorable).select(
         "trip_id",
         "pickup_datetime",
         "pickup_location_id",
@@ -149,6 +152,7 @@ def fare_prediction_model(trips: DataFrame, max_iter: int = 20, max_depth: int =
         "fare_usd",
         "predicted_fare",
         F.abs(F.col("predicted_fare") - F.col("__label")).alias("abs_error"),
+        held_out(F.col("trip_id")).alias("held_out"),
     )
 
 

@@ -47,19 +47,18 @@ def test_fare_prediction_learns_distance_on_held_out_trips(spark):
         rows.append(_trip(i, round(3.0 + 2.5 * dist + rng.uniform(-1, 1), 2), minutes) + (dist,))
     trips = spark.createDataFrame(rows, ENRICHED + ", trip_distance double")
     scored = models.fare_prediction_model(trips)
-    held = trips.where(models.held_out(F.col("trip_id")))
-    assert scored.count() == held.count() > 0
+    assert scored.count() == trips.count()
+    scored = scored.where("held_out")
+    assert scored.count() == trips.where(models.held_out(F.col("trip_id"))).count() > 0
     mean = float(trips.where(~models.held_out(F.col("trip_id"))).agg(F.avg("fare_usd")).first()[0])
     r = scored.agg(F.avg("abs_error").alias("model"), F.avg(F.abs(F.col("fare_usd") - F.lit(mean))).alias("base")).first()
     assert r.model < 0.2 * r.base
 
 
-def test_fare_prediction_scores_every_held_out_trip(spark, sf001):
+def test_fare_prediction_scores_every_trip(spark, sf001):
     scored = jobs.fare_prediction_model(spark, sf001)
     trips = jobs.enrich_trips(spark, sf001)
-    expected = trips.where(
-        models.held_out(F.col("trip_id")) & F.col("fare_usd").isNotNull() & F.col("duration_minutes").isNotNull()
-    ).count()
+    expected = trips.where(F.col("fare_usd").isNotNull() & F.col("duration_minutes").isNotNull()).count()
     assert scored.count() == expected
     assert scored.where(F.col("predicted_fare").isNull() | F.isnan("predicted_fare")).count() == 0
 
