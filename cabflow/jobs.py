@@ -465,3 +465,13 @@ def zone_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     from cabflow.plans import models
 
     return models.zone_demand_clusters(_enriched(spark, data_dir))
+
+
+def unknown_zone_trips_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly trips whose pickup zone the dimension cannot name."""
+    return reports.unknown_zone_trips_monthly(_enriched(spark, data_dir), _history(spark, data_dir))
+
+
+def landing_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours each landed file arrived after its month ended."""
+    return raw_reports.landing_lag_report(_raw(spark, data_dir))

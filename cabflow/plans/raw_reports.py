@@ -294,3 +294,33 @@ FROM {_YELLOW} y
 STAGING_ROW_COUNT_SQL = f"""
 SELECT CAST(count(DISTINCT {_TRIP_ID}) AS BIGINT) AS row_count FROM {_YELLOW} y
 """
+
+
+def landing_lag_report(raw: DataFrame) -> DataFrame:
+    """Per landed file: how many hours after the end of its month it landed.
+
+    ``lag_hours`` is the whole hours from the first instant of the month
+    after the file's month to ``landed_at`` (negative when a file landed
+    before its month ended). Files whose name does not parse are absent.
+    """
+    files = raw.groupBy("source_file", "taxi_type", "landed_at").agg(F.count(F.lit(1)).alias("rows"))
+    start = file_month(F.col("source_file"))
+    month_end = F.add_months(start, 1).cast("timestamp_ntz")
+    secs = seconds_between(month_end, F.col("landed_at"))
+    lag = F.when(secs >= 0, F.floor(secs / 3600)).otherwise(F.ceil(secs / 3600)).cast("bigint")
+    return files.where(start.isNotNull()).select(
+        "source_file", "taxi_type", start.alias("file_month"), "landed_at", lag.alias("lag_hours"), "rows"
+    )
+
+
+LANDING_LAG_REPORT_SQL = r"""
+SELECT source_file, taxi_type, m AS file_month, landed_at,
+       CAST(trunc(epoch(landed_at - (m + INTERVAL 1 MONTH)) / 3600) AS BIGINT) AS lag_hours, rows
+FROM (
+  SELECT source_file, taxi_type, landed_at, CAST(count(*) AS BIGINT) AS rows,
+         make_timestamp(CAST(regexp_extract(source_file, '_tripdata_([0-9]{4})-', 1) AS BIGINT),
+                        CAST(regexp_extract(source_file, '-([0-9]{2})\.parquet$', 1) AS BIGINT), 1, 0, 0, 0) AS m
+  FROM trip_records
+  WHERE regexp_matches(source_file, '^(yellow|green|fhv|fhvhv)_tripdata_([0-9]{4})-(0[1-9]|1[0-2])\.parquet$')
+  GROUP BY 1, 2, 3) f
+"""

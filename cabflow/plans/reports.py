@@ -420,3 +420,34 @@ SELECT date_trunc('month', pickup_datetime) AS report_month, pickup_borough,
        CAST(sum(fare_usd) AS DECIMAL(26,2)) AS mp_revenue, true AS agrees
 FROM enriched GROUP BY 1, 2
 """)
+
+
+def unknown_zone_trips_monthly(enriched: DataFrame, history: DataFrame) -> DataFrame:
+    """Per month: trips, and those whose pickup zone the dimension cannot name.
+
+    ``missing_id_trips`` have no pickup id; ``unmatched_id_trips`` have an id
+    with no current zone version; ``unknown_share`` is both over all trips.
+    Trips labelled ``Unknown`` by a real zone row are not counted as misses.
+    """
+    ids = current_zones(history).select(F.col("locationid").alias("__known"), F.lit(True).alias("__has"))
+    joined = with_report_month(enriched).join(bounded_broadcast(ids), F.col("pickup_location_id") == F.col("__known"), "left")
+    missing = F.col("pickup_location_id").isNull()
+    unmatched = F.col("pickup_location_id").isNotNull() & F.col("__has").isNull()
+    agg = joined.groupBy("report_month").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count_if(missing).alias("missing_id_trips"),
+        F.count_if(unmatched).alias("unmatched_id_trips"),
+    )
+    return agg.withColumn("unknown_share", (F.col("missing_id_trips") + F.col("unmatched_id_trips")) / F.col("trips"))
+
+
+UNKNOWN_ZONE_TRIPS_MONTHLY_SQL = over_enriched("""
+SELECT date_trunc('month', pickup_datetime) AS report_month, CAST(count(*) AS BIGINT) AS trips,
+       CAST(count(*) FILTER (WHERE pickup_location_id IS NULL) AS BIGINT) AS missing_id_trips,
+       CAST(count(*) FILTER (WHERE pickup_location_id IS NOT NULL AND pickup_location_id NOT IN
+             (SELECT locationid FROM zone_history WHERE valid_to IS NULL)) AS BIGINT) AS unmatched_id_trips,
+       (count(*) FILTER (WHERE pickup_location_id IS NULL)
+        + count(*) FILTER (WHERE pickup_location_id IS NOT NULL AND pickup_location_id NOT IN
+             (SELECT locationid FROM zone_history WHERE valid_to IS NULL))) / count(*) AS unknown_share
+FROM enriched GROUP BY 1
+""")

@@ -75,3 +75,44 @@ FROM trip_records
 WHERE regexp_matches(regexp_extract(source_file, '[^/]*$'), '^(yellow|green|fhv|fhvhv)_tripdata_([0-9]{4})-(0[1-9]|1[0-2])\.parquet$')
 GROUP BY 1, 2, 3
 """
+
+
+def read_landed_type(spark: SparkSession, root: str, taxi_type: str, schema=None) -> DataFrame:
+    """Raw rows of one taxi type from a landing folder, whatever its layout.
+
+    In the typed layout (``type=T/year=/month=``) the type is a partition
+    filter and only that type's folders are listed. In the flat layout
+    (``year=/month=``) all types share folders, so files are selected by
+    name (``T_tripdata_*.parquet``) before any is opened.
+    """
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(schema)
+    try:
+        typed = reader.parquet(root)
+        if "type" in typed.columns:
+            return typed.where(F.col("type") == taxi_type).drop("type")
+    except Exception:  # an empty or flat root may not infer a partition schema
+        pass
+    return reader.option("pathGlobFilter", f"{taxi_type}_tripdata_*.parquet").option("recursiveFileLookup", "true").parquet(root)
+
+
+def read_conformed(spark: SparkSession, paths: list[str], schema) -> DataFrame:
+    """Read files whose column types drift (int against long, say) as one table.
+
+    Files are grouped by their own footer schema; each group is read on its
+    own, cast to ``schema`` (absent columns become NULL, names match without
+    case) and the groups are unioned. Only footers are read to group them.
+    """
+    from cabflow.operators.tables import conform
+
+    groups: dict[str, list[str]] = {}
+    for p in paths:
+        groups.setdefault(spark.read.parquet(p).schema.simpleString(), []).append(p)
+    parts = [conform(spark.read.parquet(*files), schema) for files in groups.values()]
+    if not parts:
+        return spark.createDataFrame([], schema)
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

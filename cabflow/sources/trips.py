@@ -32,14 +32,25 @@ def read_trip_records(spark: SparkSession, path: str, schema: StructType | None
     return reader.parquet(path)
 
 
-def column_ci(df: DataFrame, name: str, data_type: DataType | None = None) -> Column:
+# Names some years of the public files use for the model keys.
+KEY_ALIASES: dict[str, tuple[str, ...]] = {
+    "vendorid": ("vendor_id", "vendor_name"),
+    "tpep_pickup_datetime": ("trip_pickup_datetime", "pickup_datetime"),
+    "tpep_dropoff_datetime": ("trip_dropoff_datetime", "dropoff_datetime"),
+    "fare_amount": ("fare_amt",),
+    "tip_amount": ("tip_amt",),
+}
+
+
+def column_ci(df: DataFrame, name: str, data_type: DataType | None = None, aliases: tuple[str, ...] = ()) -> Column:
     """Column ``name`` of ``df`` matched without regard to case.
 
-    When ``df`` has no such column, a typed NULL literal is returned, so an
-    absent key reads as NULL.
+    ``aliases`` are tried in order when ``name`` itself is absent. When
+    ``df`` has none of them, a typed NULL literal is returned, so an absent
+    key reads as NULL.
     """
     lowered = {c.lower(): c for c in df.columns}
-    actual = lowered.get(name.lower())
+    actual = next((lowered[n.lower()] for n in (name, *aliases) if n.lower() in lowered), None)
     if actual is None:
         return F.lit(None).cast(data_type) if data_type is not None else F.lit(None)
     c = df[actual]
@@ -56,14 +67,19 @@ def yellow_rows(df: DataFrame) -> DataFrame:
     return of_taxi_type(df, "yellow")
 
 
-def typed_trip_columns(df: DataFrame, keys=TRIP_KEYS) -> list[Column]:
-    """The seven model keys of ``df``, cast and renamed to staging names."""
-    return [column_ci(df, src, t).alias(dst) for src, t, dst in keys]
+def typed_trip_columns(df: DataFrame, keys=TRIP_KEYS, aliases: dict | None = None) -> list[Column]:
+    """The seven model keys of ``df``, cast and renamed to staging names.
+
+    ``aliases`` maps a key to other names to try when the key is absent
+    (see ``KEY_ALIASES`` for the ones older files use).
+    """
+    aliases = aliases or {}
+    return [column_ci(df, src, t, tuple(aliases.get(src, ()))).alias(dst) for src, t, dst in keys]
 
 
-def extract_typed(df: DataFrame, keys=TRIP_KEYS) -> DataFrame:
+def extract_typed(df: DataFrame, keys=TRIP_KEYS, aliases: dict | None = None) -> DataFrame:
     """Project raw rows to the typed, renamed model keys; other columns drop."""
-    return df.select(*typed_trip_columns(df, keys))
+    return df.select(*typed_trip_columns(df, keys, aliases))
 
 
 def extract_typed_yellow(df: DataFrame) -> DataFrame:

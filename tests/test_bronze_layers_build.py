@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import glob
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -96,3 +99,24 @@ def test_failed_test_skips_dependents(spark, sf001, scratch, monkeypatch):
 
 
 pytestmark = pytest.mark.filterwarnings("ignore")
+
+
+def test_read_one_type_from_flat_and_typed_layouts(spark, scratch):
+    from cabflow.sources.trips import KEY_ALIASES, extract_typed
+
+    flat = f"{scratch}/flat/year=2020/month=01"
+    spark.createDataFrame([(1, 5.0)], "VendorID int, fare_amount double").coalesce(1).write.parquet(f"{flat}/y")
+    spark.createDataFrame([(2, 7.0)], "VendorID bigint, fare_amount double").coalesce(1).write.parquet(f"{flat}/g")
+    # give the files their landed names
+    local = flat[len("file:") :] if flat.startswith("file:") else flat
+    for sub, name in (("y", "yellow_tripdata_2020-01.parquet"), ("g", "green_tripdata_2020-01.parquet")):
+        part = glob.glob(os.path.join(local, sub, "part-*.parquet"))[0]
+        os.rename(part, os.path.join(local, name))
+    yellow = bronze.read_landed_type(spark, f"{scratch}/flat", "yellow")
+    assert [tuple(r)[:2] for r in yellow.select("VendorID", "fare_amount").collect()] == [(1, 5.0)]
+    files = sorted(glob.glob(os.path.join(local, "*.parquet")))
+    conformed = bronze.read_conformed(spark, files, spark.createDataFrame([], "vendorid bigint, fare_amount double, tip_amount double").schema)
+    assert sorted(tuple(r) for r in conformed.collect()) == [(1, 5.0, None), (2, 7.0, None)]
+    old = spark.createDataFrame([(1, 2.5)], "vendor_name bigint, Fare_Amt double")
+    typed = extract_typed(old, aliases=KEY_ALIASES).first()
+    assert typed.vendor_id == 1 and typed.fare_amount == 2.5 and typed.tip_amount is None

@@ -65,6 +65,8 @@ CASES = {
     "read_new_landings": "SELECT * FROM trip_records",
     "build_all_models": build.build_report_sql(),
     "publish_model_view": marts.BUSINESS_PERFORMANCE_SQL,
+    "unknown_zone_trips_monthly": reports.UNKNOWN_ZONE_TRIPS_MONTHLY_SQL,
+    "landing_lag_report": raw_reports.LANDING_LAG_REPORT_SQL,
 }
 
 # Batch equivalents of the streaming jobs (the streams themselves are run in
