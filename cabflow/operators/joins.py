@@ -18,11 +18,13 @@ BROADCAST_MAX_ROWS = 1_000_000
 def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``broadcast(dim)`` when ``dim`` has at most ``max_rows`` rows, else ``dim``.
 
-    Counting runs a small job on the dimension only; the fact side is not
-    touched.
+    The dimension is evaluated once, in a small job that reads at most
+    ``max_rows + 1`` rows; under the bound that result is what gets
+    broadcast, so the query does not compute the dimension a second time.
+    The fact side is not touched.
     """
-    n = dim.count()
-    return F.broadcast(dim) if n <= max_rows else dim
+    local = collect_small(dim, max_rows)
+    return F.broadcast(local) if local is not None else dim
 
 
 def lookup_left(
