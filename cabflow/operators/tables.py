@@ -132,9 +132,24 @@ class ParquetTable:
         w = df.write.mode("overwrite")
         return w.partitionBy(self.partition_col) if self.partition_col else w
 
+    def _clustered(self, df: DataFrame) -> DataFrame:
+        """Rows range-partitioned by partition value, then by a row hash.
+
+        Without this every write task would open one file per partition
+        value it holds (tasks x months files). Range partitioning gives each
+        task a contiguous run of partition values: small months share a
+        task, a large month is split over several, and each task writes one
+        file per value it holds. The hash is of the row itself, so a retried
+        task gets exactly the same rows.
+        """
+        if not self.partition_col:
+            return df
+        others = [F.col(c) for c in df.columns if c != self.partition_col]
+        return df.repartitionByRange(F.col(self.partition_col), F.xxhash64(*others))
+
     def overwrite(self, df: DataFrame) -> None:
         """Replace the whole table with ``df`` (which must not read this table)."""
-        self._writer(self._with_partition(df)).parquet(self.path)
+        self._writer(self._clustered(self._with_partition(df))).parquet(self.path)
 
     def replace(self, df: DataFrame) -> None:
         """Replace the whole table with ``df``, which may read this table.
@@ -143,7 +158,7 @@ class ParquetTable:
         there, because Spark cannot overwrite a path it is reading.
         """
         full = self._with_partition(df)
-        self._writer(full).parquet(self._staging)
+        self._writer(self._clustered(full)).parquet(self._staging)
         self._writer(self.spark.read.schema(full.schema).parquet(self._staging)).parquet(self.path)
 
     def upsert(self, batch: DataFrame, key: str | Sequence[str], policy: str = "fail") -> None:
@@ -166,7 +181,7 @@ class ParquetTable:
             target = target.join(touched, target[self.partition_col].eqNullSafe(touched[self.partition_col]), "left_semi")
         keep = target.join(staged_batch.select(*keys), keys, "left_anti")
         merged = keep.unionByName(staged_batch)
-        self._writer(merged).parquet(self._staging)
+        self._writer(self._clustered(merged)).parquet(self._staging)
         # an empty batch writes no file, so the schema is given, not inferred
         staged = self.spark.read.schema(merged.schema).parquet(self._staging)
         writer = self._writer(staged)
