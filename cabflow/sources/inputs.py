@@ -9,15 +9,33 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES = ("trip_records", "zone_lookup", "zone_revisions", "origin_files", "landed_objects", "ingest_runs")
 
 
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Spread a table that reads into fewer splits than half the cores.
+
+    A file written as one large row group is read by a single task, which
+    then does all the work before the first shuffle alone. Such a table is
+    spread round-robin once, over as many partitions as there are cores;
+    filters and column pruning still reach the scan below the spread. A
+    large input always has many splits and is returned unchanged, so no
+    shuffle is added where the scan is already parallel.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 < cores:
+        return df.repartition(cores)
+    return df
+
+
 @dataclass
 class Inputs:
     """Reads ``{folder}/{table}.parquet`` for each input table."""
 
     spark: SparkSession
     folder: str
+    spread: bool = True
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder.rstrip('/')}/{name}.parquet")
+        df = self.spark.read.parquet(f"{self.folder.rstrip('/')}/{name}.parquet")
+        return spread_if_narrow(df) if self.spread and name == "trip_records" else df
 
     def trip_records(self) -> DataFrame:
         return self.table("trip_records")
