@@ -107,3 +107,11 @@ def test_pandas_model_runs_per_batch(spark):
     df = spark.createDataFrame([(1, 10.0), (2, None)], "id bigint, fare double")
     out = pandas_model(df, lambda p: p.assign(net=p["fare"] * 0.85), "id bigint, fare double, net double")
     assert sorted((r.id, r.net) for r in out.collect()) == [(1, 8.5), (2, None)]
+
+
+def test_backfill_last_year_leaves_out_later_runs(spark, sf001):
+    from cabflow.sources.inputs import Inputs
+
+    inputs = Inputs(spark, sf001)
+    out = ingest.plan_backfill(inputs.ingest_runs(), inputs.landed_objects(), inputs.origin_files(), last_year=2015)
+    assert out.count() > 0 and out.agg(F.max("target_year")).first()[0] <= 2015
