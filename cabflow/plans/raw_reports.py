@@ -102,8 +102,8 @@ def key_collision_report(raw: DataFrame) -> DataFrame:
     y = yellow_rows(raw)
     keyed = y.select(raw_trip_key(y).alias("trip_id"), "source_file", *MODEL_RAW_COLUMNS)
     agg = keyed.groupBy("trip_id").agg(
-        F.first("vendorid", ignorenulls=True).alias("vendorid"),
-        F.first("tpep_pickup_datetime", ignorenulls=True).alias("pickup_datetime"),
+        F.min("vendorid").alias("vendorid"),
+        F.min("tpep_pickup_datetime").alias("pickup_datetime"),
         F.count(F.lit(1)).alias("raw_rows"),
         F.count_distinct(F.struct(*MODEL_RAW_COLUMNS)).alias("distinct_rows"),
         F.count_distinct("source_file").alias("source_files"),
@@ -226,7 +226,7 @@ WHERE duration_seconds > 0 AND trip_distance IS NOT NULL AND trip_distance / (du
 """
 
 KEY_COLLISION_REPORT_SQL = f"""
-SELECT trip_id, any_value(vendorid) AS vendorid, any_value(tpep_pickup_datetime) AS pickup_datetime,
+SELECT trip_id, min(vendorid) AS vendorid, min(tpep_pickup_datetime) AS pickup_datetime,
        CAST(count(*) AS BIGINT) AS raw_rows,
        CAST(count(DISTINCT (vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, pulocationid, dolocationid, fare_amount, tip_amount)) AS BIGINT) AS distinct_rows,
        CAST(count(DISTINCT source_file) AS BIGINT) AS source_files

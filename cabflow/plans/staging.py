@@ -169,15 +169,14 @@ def replay_landings(raw: DataFrame, landing_col: str = "landed_at", target: Data
 def compare_tables(first: DataFrame, second: DataFrame, key: str = "trip_id") -> DataFrame:
     """Keys whose row is missing from one table or differs (NULL equal to NULL).
 
-    Output: ``key, in_first, in_second``. Each side is hashed to one
-    fingerprint per row, so the join carries two narrow columns instead of
-    whole rows.
+    Output: ``key, in_first, in_second``. Rows are compared exactly, as one
+    struct per side, in a full outer join on the key (one row per key on
+    each side, so no key fans out).
     """
     cols = [c for c in first.columns if c != key]
 
     def prints(df: DataFrame, name: str) -> DataFrame:
-        fp = F.xxhash64(*[F.col(c) for c in cols])
-        return df.select(key, fp.alias(f"{name}_fp"), F.struct(*cols).alias(f"{name}_row"), F.lit(True).alias(f"in_{name}"))
+        return df.select(key, F.struct(*cols).alias(f"{name}_row"), F.lit(True).alias(f"in_{name}"))
 
     a, b = prints(first, "first"), prints(second, "second")
     j = a.join(b, key, "full_outer")
