@@ -24,7 +24,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabflow.functions.keys import surrogate_key
 from cabflow.functions.keys import timestamp_text
 
 HISTORY_COLUMNS = ("scd_id", "updated_at", "valid_from", "valid_to")
@@ -163,6 +162,5 @@ __all__ = [
     "current_versions",
     "history_from_runs",
     "last_change",
-    "surrogate_key",
     "versions_as_of",
 ]
