@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension we ship whole to every task. Zone dimensions hold a few
-# hundred rows; a million narrow rows is still only tens of megabytes.
-BROADCAST_MAX_ROWS = 1_000_000
+# Largest dimension we materialise and ship whole to every task. The tables
+# broadcast here are a few hundred zone rows, one row per landed file or one
+# row per month and borough; 200k narrow rows stay a few megabytes, and
+# anything larger goes to a shuffle join instead.
+BROADCAST_MAX_ROWS = 200_000
 
 
 def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
