@@ -140,3 +140,15 @@ def test_exact_percentiles_match_brute_force(spark):
     for g in ("a", "b", "d"):
         values = np.array([v for k, v in rows if k == g and v is not None])
         assert out[g][0] == pytest.approx(np.percentile(values, 25)) and out[g][1] == pytest.approx(np.percentile(values, 75))
+
+
+def test_joins_past_the_broadcast_bound_fall_back_to_shuffle(spark):
+    from cabflow.operators.joins import bounded_broadcast, collect_small, join_small
+
+    facts = spark.createDataFrame([(1, "a"), (None, "b"), (2, "c")], "k bigint, v string")
+    small = spark.createDataFrame([(1, 10), (None, 20)], "k bigint, w int")
+    assert collect_small(small, max_rows=1) is None
+    assert bounded_broadcast(small, max_rows=1) is small
+    for bound in (1, 10):
+        out = sorted((r.v, r.w) for r in join_small(facts, small, ["k"], "left", max_rows=bound, null_safe=True).collect())
+        assert out == [("a", 10), ("b", 20), ("c", None)]
