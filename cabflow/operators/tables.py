@@ -151,6 +151,25 @@ class ParquetTable:
         """Replace the whole table with ``df`` (which must not read this table)."""
         self._writer(self._clustered(self._with_partition(df))).parquet(self.path)
 
+    def _touched_partitions(self, target: DataFrame, batch: DataFrame, max_values: int = 100_000) -> DataFrame:
+        """Target rows in the partitions the batch touches.
+
+        The batch's partition values (one per month, a handful per load) are
+        read once and turned into a literal filter, so the scan prunes every
+        other partition before listing its files. Past ``max_values`` the
+        selection falls back to a semi join.
+        """
+        col = self.partition_col
+        values = [r[0] for r in batch.select(col).distinct().limit(max_values + 1).collect()]
+        if len(values) > max_values:
+            touched = batch.select(col).distinct()
+            return target.join(touched, target[col].eqNullSafe(touched[col]), "left_semi")
+        present = [v for v in values if v is not None]
+        cond = F.col(col).isin(present) if present else F.lit(False)
+        if len(present) < len(values):
+            cond = cond | F.col(col).isNull()
+        return target.where(cond)
+
     def replace(self, df: DataFrame) -> None:
         """Replace the whole table with ``df``, which may read this table.
 
@@ -175,13 +194,17 @@ class ParquetTable:
             return
         visible = target.drop(self.partition_col) if self.partition_col and self.partition_of is not None else target
         batch = guard_schema(visible.schema, batch, policy)
-        staged_batch = self._with_partition(batch)
-        if self.partition_col and self.key_fixes_partition:
-            touched = staged_batch.select(self.partition_col).distinct()
-            target = target.join(touched, target[self.partition_col].eqNullSafe(touched[self.partition_col]), "left_semi")
-        keep = target.join(staged_batch.select(*keys), keys, "left_anti")
-        merged = keep.unionByName(staged_batch)
-        self._writer(self._clustered(merged)).parquet(self._staging)
+        # the batch is read for its partition values and again for the merge;
+        # keep it for the length of the upsert (recomputed if an executor is lost)
+        staged_batch = self._with_partition(batch).persist()
+        try:
+            if self.partition_col and self.key_fixes_partition:
+                target = self._touched_partitions(target, staged_batch)
+            keep = target.join(staged_batch.select(*keys), keys, "left_anti")
+            merged = keep.unionByName(staged_batch)
+            self._writer(self._clustered(merged)).parquet(self._staging)
+        finally:
+            staged_batch.unpersist()
         # an empty batch writes no file, so the schema is given, not inferred
         staged = self.spark.read.schema(merged.schema).parquet(self._staging)
         writer = self._writer(staged)
