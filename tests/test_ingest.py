@@ -115,3 +115,20 @@ def test_backfill_last_year_leaves_out_later_runs(spark, sf001):
     inputs = Inputs(spark, sf001)
     out = ingest.plan_backfill(inputs.ingest_runs(), inputs.landed_objects(), inputs.origin_files(), last_year=2015)
     assert out.count() > 0 and out.agg(F.max("target_year")).first()[0] <= 2015
+
+
+def test_command_line_runs_a_job_and_writes_parquet(spark, sf001, scratch, capsys):
+    from cabflow import run
+
+    assert "business_performance" in run.job_names() and "build_all_models" in run.job_names()
+    assert run.main(["--list"], spark=spark) == 0
+    assert "stage_trips" in capsys.readouterr().out
+    out = f"{scratch}/bp"
+    assert run.main(["business_performance", sf001, "--out", out], spark=spark) == 0
+    assert spark.read.parquet(out).count() == jobs_count(spark, sf001)
+
+
+def jobs_count(spark, d):
+    from cabflow import jobs
+
+    return jobs.business_performance(spark, d).count()
