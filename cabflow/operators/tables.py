@@ -151,7 +151,7 @@ class ParquetTable:
         """Replace the whole table with ``df`` (which must not read this table)."""
         self._writer(self._clustered(self._with_partition(df))).parquet(self.path)
 
-    def _touched_partitions(self, target: DataFrame, batch: DataFrame, max_values: int = 100_000) -> DataFrame:
+    def touched_partitions(self, target: DataFrame, batch: DataFrame, max_values: int = 100_000) -> DataFrame:
         """Target rows in the partitions the batch touches.
 
         The batch's partition values (one per month, a handful per load) are
@@ -199,7 +199,7 @@ class ParquetTable:
         staged_batch = self._with_partition(batch).persist()
         try:
             if self.partition_col and self.key_fixes_partition:
-                target = self._touched_partitions(target, staged_batch)
+                target = self.touched_partitions(target, staged_batch)
             keep = target.join(staged_batch.select(*keys), keys, "left_anti")
             merged = keep.unionByName(staged_batch)
             self._writer(self._clustered(merged)).parquet(self._staging)

@@ -58,9 +58,9 @@ class StagingStream:
 
     def _refresh_mart(self, staged: DataFrame) -> None:
         month = F.year("pickup_datetime") * 100 + F.month("pickup_datetime")
-        touched = staged.select(month.alias("pickup_month")).distinct()
         stored = self.spark.read.parquet(self.table.path)
-        in_touched = stored.join(touched, stored["pickup_month"].eqNullSafe(touched["pickup_month"]), "left_semi").drop("pickup_month")
+        # only the months of this batch are read back (partition pruning)
+        in_touched = self.table.touched_partitions(stored, staged.withColumn("pickup_month", month)).drop("pickup_month")
         fresh = marts.business_performance(enrich.enrich_trips(in_touched, self.zone_history))
         if not self.mart.exists():
             self.mart.overwrite(fresh)
