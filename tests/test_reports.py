@@ -133,3 +133,10 @@ def test_scan_reads_only_needed_columns_and_pushes_filters(spark, sf001):
     assert "passenger_count" not in plan.split("ReadSchema")[1].split("\n")[0]
     landed = jobs.read_new_landings(spark, sf001, T(2024, 6, 1))
     assert "PushedFilters: [IsNotNull(landed_at), GreaterThan(landed_at" in _plan(landed)
+
+
+def test_high_water_mark_reaches_the_scan(spark, sf001):
+    raw = Inputs(spark, sf001, spread=False).trip_records()
+    rows = staging.keyed_rows(raw).where(F.col("pickup_datetime") > F.lit(T(2024, 6, 1)).cast("timestamp_ntz"))
+    plan = _plan(staging.shape(staging.dedupe(rows)))
+    assert "GreaterThan(tpep_pickup_datetime" in plan
