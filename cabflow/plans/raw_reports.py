@@ -112,18 +112,24 @@ def key_collision_report(raw: DataFrame) -> DataFrame:
 
 
 def file_reconciliation(raw: DataFrame) -> DataFrame:
-    """Per yellow file: rows, distinct rows, distinct keys, keys also in other files."""
+    """Per yellow file: rows, distinct rows, distinct keys, keys also in other files.
+
+    Whole-row copies are counted with one group-by over all columns (copies
+    collapse in each task before the shuffle), then summed per file. Each
+    key's set of files is collected per key; it is bounded by the number of
+    landed files, not by rows, and is built partially in each task. The
+    sets are exploded back to one row per (file, key) and counted per file.
+    """
     y = yellow_rows(raw)
-    per_file_rows = y.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("raw_rows"),
-        F.count_distinct(F.struct(*y.columns)).alias("distinct_rows"),
+    copies = y.groupBy(*y.columns).agg(F.count(F.lit(1)).alias("__n"))
+    per_file_rows = copies.groupBy("source_file").agg(
+        F.sum("__n").alias("raw_rows"), F.count(F.lit(1)).alias("distinct_rows")
     )
-    pairs = y.select(raw_trip_key(y).alias("trip_id"), "source_file").distinct()
-    files_of_key = F.count(F.lit(1)).over(Window.partitionBy("trip_id"))
+    files_of_key = y.groupBy(raw_trip_key(y).alias("trip_id")).agg(F.collect_set("source_file").alias("__files"))
     per_file_keys = (
-        pairs.withColumn("__files", files_of_key)
+        files_of_key.select(F.explode("__files").alias("source_file"), (F.size("__files") > 1).alias("__shared"))
         .groupBy("source_file")
-        .agg(F.count(F.lit(1)).alias("distinct_keys"), F.count_if(F.col("__files") > 1).alias("shared_keys"))
+        .agg(F.count(F.lit(1)).alias("distinct_keys"), F.count_if("__shared").alias("shared_keys"))
     )
     return per_file_rows.join(per_file_keys, "source_file").select(
         "source_file", "raw_rows", "distinct_rows", "distinct_keys", "shared_keys"
