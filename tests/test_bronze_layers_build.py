@@ -120,3 +120,13 @@ def test_read_one_type_from_flat_and_typed_layouts(spark, scratch):
     old = spark.createDataFrame([(1, 2.5)], "vendor_name bigint, Fare_Amt double")
     typed = extract_typed(old, aliases=KEY_ALIASES).first()
     assert typed.vendor_id == 1 and typed.fare_amount == 2.5 and typed.tip_amount is None
+
+
+def test_read_one_type_from_the_typed_layout(spark, odd, scratch):
+    raw = Inputs(spark, odd).trip_records()
+    path = f"{scratch}/typed"
+    bronze.write_bronze(raw, path, f"{scratch}/q")
+    yellow = bronze.read_landed_type(spark, path, "yellow")
+    expected = bronze.with_file_partitions(raw).where(F.col("type") == "yellow")
+    assert yellow.count() == expected.count()
+    assert "type" not in yellow.columns
