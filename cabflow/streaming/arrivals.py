@@ -28,13 +28,13 @@ def trip_file_stream(
 def check_batch_files(spark: SparkSession, batch: DataFrame, expected: StructType) -> None:
     """Fail the micro-batch when any of its files' columns differ from ``expected``.
 
-    Only file footers are read. Raising before anything is written leaves
-    every target table unchanged, and the file stays unprocessed.
+    Each file's footer is checked on its own: a schema inferred from several
+    files at once would look at one of them only, or hide a column one file
+    dropped. A micro-batch holds at most ``maxFilesPerTrigger`` files, so
+    this is a handful of footer reads. Raising before anything is written
+    leaves every target table unchanged, and the files stay unprocessed.
     """
-    files = batch.inputFiles()
-    if not files:
-        return
-    actual = spark.read.parquet(*files).schema
-    diff = schema_diff(expected, actual)
-    if diff:
-        raise SchemaChangeError(f"landed files changed columns: {diff}")
+    for path in batch.inputFiles():
+        diff = schema_diff(expected, spark.read.parquet(path).schema)
+        if diff:
+            raise SchemaChangeError(f"landed file {path} changed columns: {diff}")
