@@ -140,3 +140,31 @@ def test_high_water_mark_reaches_the_scan(spark, sf001):
     rows = staging.keyed_rows(raw).where(F.col("pickup_datetime") > F.lit(T(2024, 6, 1)).cast("timestamp_ntz"))
     plan = _plan(staging.shape(staging.dedupe(rows)))
     assert "GreaterThan(tpep_pickup_datetime" in plan
+
+
+def test_freshness_rounds_toward_zero_and_compares_exactly(spark):
+    schema = "taxi_type string, landed_at timestamp_ntz"
+    rows = [("yellow", T(2024, 1, 1, 0, 0)), ("yellow", T(2024, 1, 2, 0, 0)), ("green", T(2024, 1, 3, 1, 30)), ("Green", T(2023, 12, 31, 23, 0))]
+    out = {r.taxi_type: r for r in raw_reports.check_source_freshness(spark.createDataFrame(rows, schema), T(2024, 1, 3, 0, 0), 24).collect()}
+    assert out["yellow"].latest_landed_at == T(2024, 1, 2) and out["yellow"].age_hours == 24 and out["yellow"].is_stale is False
+    assert out["green"].age_hours == -1 and out["green"].is_stale is False  # landed after as_of
+    assert out["Green"].age_hours == 49 and out["Green"].is_stale is True
+
+
+def test_inventory_layouts(spark):
+    from cabflow.sources.ingest import landed_object_inventory
+
+    keys = [
+        ("bronze/taxi_data/year=2020/month=01/yellow_tripdata_2020-01.parquet", 10, T(2020, 3, 1)),
+        ("bronze/taxi_data/type=green/year=2020/month=02/green_tripdata_2020-02.parquet", 0, T(2020, 4, 1)),
+        ("bronze/taxi_data/year=2020/month=3/fhv_tripdata_2020-03.parquet", 5, T(2020, 5, 1)),
+        ("bronze/taxi_data/_tmp/yellow_tripdata_2020-04.parquet.partial", 5, T(2020, 6, 1)),
+        ("bronze/taxi_data/year=2020/month=01/yellow_tripdata_2020-01.parquet", 10, T(2020, 3, 1)),
+    ]
+    df = spark.createDataFrame(keys, "object_key string, size_bytes bigint, landed_at timestamp_ntz")
+    out = {r.object_key.split("/")[-1]: r for r in landed_object_inventory(df).collect()}
+    assert (out["yellow_tripdata_2020-01.parquet"].layout, out["yellow_tripdata_2020-01.parquet"].listed_times) == ("standard", 2)
+    assert out["green_tripdata_2020-02.parquet"].layout == "typed" and out["green_tripdata_2020-02.parquet"].is_empty
+    assert out["fhv_tripdata_2020-03.parquet"].layout == "other" and out["fhv_tripdata_2020-03.parquet"].month == 3
+    partial = out["yellow_tripdata_2020-04.parquet.partial"]
+    assert partial.layout == "other" and partial.taxi_type is None and partial.year is None
