@@ -168,3 +168,32 @@ def test_inventory_layouts(spark):
     assert out["fhv_tripdata_2020-03.parquet"].layout == "other" and out["fhv_tripdata_2020-03.parquet"].month == 3
     partial = out["yellow_tripdata_2020-04.parquet.partial"]
     assert partial.layout == "other" and partial.taxi_type is None and partial.year is None
+
+
+def test_file_month_reports_on_made_up_files(spark, scratch):
+    from cabflow.sources import bronze
+
+    schema = (
+        "source_file string, taxi_type string, landed_at timestamp_ntz, tpep_pickup_datetime timestamp_ntz, "
+        "pickup_datetime timestamp_ntz"
+    )
+    land = T(2024, 2, 3, 13)
+    rows = [
+        ("yellow_tripdata_2024-01.parquet", "yellow", land, T(2024, 1, 5), None),
+        ("yellow_tripdata_2024-01.parquet", "yellow", land, T(2023, 12, 31, 23, 59), None),
+        ("yellow_tripdata_2024-01.parquet", "yellow", land, T(2024, 2, 1), None),
+        ("yellow_tripdata_2024-01.parquet", "yellow", land, None, T(2024, 1, 9)),
+        ("green_tripdata_2024-01.parquet", "green", land, None, T(2024, 1, 9)),
+        ("odd-name.parquet", "green", T(2024, 1, 20), None, T(2024, 1, 9)),
+    ]
+    raw = spark.createDataFrame(rows, schema)
+    late = {r.source_file: r for r in raw_reports.late_row_report(raw).collect()}
+    y = late["yellow_tripdata_2024-01.parquet"]
+    assert (y.total_rows, y.null_pickup_rows, y.in_month_rows, y.earlier_rows, y.later_rows) == (4, 1, 1, 1, 1)
+    odd_file = late["odd-name.parquet"]
+    assert odd_file.in_month_rows is None and odd_file.earlier_rows is None and odd_file.total_rows == 1
+    lag = {r.source_file: r.lag_hours for r in raw_reports.landing_lag_report(raw).collect()}
+    assert lag == {"yellow_tripdata_2024-01.parquet": 61, "green_tripdata_2024-01.parquet": 61}
+    bronze.write_bronze(raw, f"{scratch}/b", f"{scratch}/q")
+    assert spark.read.parquet(f"{scratch}/q").count() == 1
+    assert spark.read.parquet(f"{scratch}/b").count() == 5
