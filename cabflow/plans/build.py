@@ -106,6 +106,23 @@ class Build:
                 )
         return self.history.read().count()
 
+    def snapshot_seed(self, seed: DataFrame, as_of) -> int:
+        """Apply the zone seed as it stands now as one snapshot run at ``as_of``.
+
+        The daily form of :meth:`snapshot`: ``seed`` is the zone file (see
+        ``cabflow.sources.seeds.read_csv_seed``). A run not newer than the
+        history's latest change is skipped, so rerunning it changes nothing.
+        """
+        if self.history.exists():
+            last = scd2.last_change(self.history.read())
+            if last is not None and as_of <= last:
+                return self.history.read().count()
+            updated = scd2.apply_run(self.history.read(), seed, as_of, key=zones.ZONE_KEY, check_cols=zones.ZONE_CHECK_COLS)
+            self.history.replace(updated)
+        else:
+            self.history.overwrite(scd2.apply_run(None, seed, as_of))
+        return self.history.read().count()
+
     def stage(self, raw: DataFrame) -> int:
         staging.stage_increment(self.staged, raw)
         return self.staged.read().count()

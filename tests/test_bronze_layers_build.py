@@ -130,3 +130,24 @@ def test_read_one_type_from_the_typed_layout(spark, odd, scratch):
     expected = bronze.with_file_partitions(raw).where(F.col("type") == "yellow")
     assert yellow.count() == expected.count()
     assert "type" not in yellow.columns
+
+
+def test_snapshot_from_seed_files(spark, scratch):
+    import datetime
+
+    from cabflow.sources.seeds import read_csv_seed
+
+    local = scratch[len("file:"):] if scratch.startswith("file:") else scratch
+    os.makedirs(local, exist_ok=True)
+    first, second = os.path.join(local, "z1.csv"), os.path.join(local, "z2.csv")
+    with open(first, "w") as f:
+        f.write('"LocationID","Borough","Zone","service_zone"\n1,"A","North","Core"\n2,"N/A","N/A","N/A"\n')
+    with open(second, "w") as f:
+        f.write('"LocationID","Borough","Zone","service_zone"\n1,"A","North Side","Core"\n2,"N/A","N/A","Outer"\n')
+    b = Build(Layers(spark, scratch, env="prod", prefix="ts_"))
+    t1, t2 = datetime.datetime(2024, 1, 1), datetime.datetime(2024, 2, 1)
+    assert b.snapshot_seed(read_csv_seed(spark, first), t1) == 2
+    assert b.snapshot_seed(read_csv_seed(spark, second), t2) == 3
+    assert b.snapshot_seed(read_csv_seed(spark, second), t2) == 3
+    current = {r.locationid: (r.zone, r.service_zone) for r in b.history.read().where("valid_to is null").collect()}
+    assert current == {1: ("North Side", "Core"), 2: ("N/A", "N/A")}
