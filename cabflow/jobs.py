@@ -475,3 +475,9 @@ def unknown_zone_trips_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours each landed file arrived after its month ended."""
     return raw_reports.landing_lag_report(_raw(spark, data_dir))
+
+
+def trip_quality_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yellow rows breaking each validation rule (a row counts once per rule)."""
+    inputs = Inputs(spark, data_dir)
+    return quality.rule_counts(quality.trip_quality_quarantine(inputs.trip_records(), inputs.zone_lookup()))

@@ -133,3 +133,9 @@ def validate_and_stage(table, raw: DataFrame, zone_lookup: DataFrame, quarantine
     stored = bad.sparkSession.read.parquet(f"{quarantine_path}/run={run_id}")
     rule_counts(stored).write.mode("overwrite").parquet(f"{counts_path}/run={run_id}")
     return stage_increment(table, valid)
+
+# Reference SQL (DuckDB): rows breaking each rule.
+TRIP_QUALITY_RULE_COUNTS_SQL = (
+    "WITH q AS (" + TRIP_QUALITY_QUARANTINE_SQL + ")\n"
+    "SELECT rule, CAST(count(*) AS BIGINT) AS rows FROM (SELECT unnest(reasons) AS rule FROM q) r GROUP BY rule"
+)

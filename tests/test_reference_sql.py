@@ -67,6 +67,7 @@ CASES = {
     "publish_model_view": marts.BUSINESS_PERFORMANCE_SQL,
     "unknown_zone_trips_monthly": reports.UNKNOWN_ZONE_TRIPS_MONTHLY_SQL,
     "landing_lag_report": raw_reports.LANDING_LAG_REPORT_SQL,
+    "trip_quality_rule_counts": quality.TRIP_QUALITY_RULE_COUNTS_SQL,
 }
 
 # Batch equivalents of the streaming jobs (the streams themselves are run in
