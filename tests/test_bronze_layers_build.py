@@ -151,3 +151,14 @@ def test_snapshot_from_seed_files(spark, scratch):
     assert b.snapshot_seed(read_csv_seed(spark, second), t2) == 3
     current = {r.locationid: (r.zone, r.service_zone) for r in b.history.read().where("valid_to is null").collect()}
     assert current == {1: ("North Side", "Core"), 2: ("N/A", "N/A")}
+
+
+def test_environment_layers_route_and_hold_tables(spark, sf001):
+    from cabflow import jobs
+
+    rows = {(r.env, r.layer): r for r in jobs.manage_environment_layers(spark, sf001).collect()}
+    assert set(rows) == {(e, layer) for e in ("prod", "dev") for layer in ("bronze", "silver", "gold", "snapshots")}
+    assert {rows[("prod", "bronze")].reads_from, rows[("dev", "bronze")].reads_from} == {"prod", "dev"}
+    assert rows[("prod", "bronze")].tables == "trip_records,zone_lookup" == rows[("dev", "bronze")].tables
+    assert rows[("dev", "snapshots")].table_count == 0
+    assert rows[("dev", "gold")].database.endswith("dev_gold") and rows[("dev", "gold")].location.endswith("dev/gold")
