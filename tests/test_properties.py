@@ -51,3 +51,26 @@ def test_duration_counts_boundaries(spark, pairs):
 
     want = [int((floor_minute(b) - floor_minute(a)).total_seconds() // 60) for a, b in pairs]
     assert got == want
+
+
+@SETTINGS
+@given(st.lists(st.one_of(st.none(), st.decimals("-99999.999", "99999.999", places=3).map(float)), min_size=1, max_size=30))
+def test_clean_fare_matches_decimal_rounding(spark, values):
+    from cabflow.functions import clean_fare
+
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = [r[0] for r in df.select(clean_fare(F.col("x"))).collect()]
+    want = [float(Decimal(repr(0.0 if v is None else v)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)) for v in values]
+    assert got == want
+
+
+@SETTINGS
+@given(st.lists(st.one_of(st.none(), st.integers(-10**12, 10**12)), min_size=1, max_size=30), st.integers(0, 4))
+def test_cents_to_dollars_matches_decimal(spark, cents, precision):
+    from cabflow.functions import cents_to_dollars
+
+    df = spark.createDataFrame([(c,) for c in cents], "c bigint")
+    got = [r[0] for r in df.select(cents_to_dollars(F.col("c"), precision)).collect()]
+    step = Decimal(1).scaleb(-precision)
+    want = [None if c is None else (Decimal(c) / 100).quantize(step, rounding=ROUND_HALF_UP) for c in cents]
+    assert got == want
