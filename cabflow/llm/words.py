@@ -60,7 +60,7 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
 class Words:
     """The words of consecutive texts.
 
-    ``data`` holds the texts' bytes, ``start`` and ``end`` each word's byte
+    ``data`` holds the texts' bytes, ``offsets`` where each text begins, ``start`` and ``end`` each word's byte
     range, ``first`` the index of each text's first word (one more entry than
     texts), ``row`` the position of the first text in its Arrow batch. With
     ``punctuation``, words also end where an ASCII letter meets one of the marks
@@ -68,7 +68,8 @@ class Words:
     """
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray, row: int, punctuation: bool = False):
-        self.data, self.row, self.texts = data, row, len(offsets) - 1
+        self.data, self.offsets, self.row, self.texts = data, offsets, row, len(offsets) - 1
+        self.totals: dict[bool, np.ndarray] = {}
         inside = _WORD_BYTE[data]
         opens = inside.copy()
         opens[1:] &= ~inside[:-1]
@@ -86,12 +87,16 @@ class Words:
         self.start, self.end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
         self.first = np.searchsorted(self.start, offsets)
 
-    def hashes(self, lower: bool = True) -> np.ndarray:
-        """One 64-bit hash for each word; ``lower`` treats A-Z as a-z."""
+    def hashes(self, lower: bool = True, first: int | None = None) -> np.ndarray:
+        """One 64-bit hash for each word; ``lower`` treats A-Z as a-z. With
+        ``first``, only that many bytes of a word count."""
         up, down = _power_tables(len(self.data) + 1)
-        total = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum((_LOWER if lower else _EXACT)[self.data] * up[: len(self.data)], out=total[1:])
-        return mix((total[self.end] - total[self.start]) * down[self.start])
+        if lower not in self.totals:
+            total = self.totals[lower] = np.zeros(len(self.data) + 1, np.uint64)
+            np.cumsum((_LOWER if lower else _EXACT)[self.data] * up[: len(self.data)], out=total[1:])
+        total = self.totals[lower]
+        end = self.end if first is None else np.minimum(self.end, self.start + first)
+        return mix((total[end] - total[self.start]) * down[self.start])
 
     def counts(self) -> np.ndarray:
         """Number of words of each text."""
