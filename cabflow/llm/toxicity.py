@@ -86,14 +86,13 @@ def posterior_labels(votes: np.ndarray, prior: float, rounds: int = 50) -> np.nd
     for _ in range(rounds):
         fires = [(votes * b[:, None]).sum(axis=0) + 0.01 for b in (1 - belief, belief)]
         clean, toxic = (np.clip(f / (b.sum() + 0.02), 1e-4, 1 - 1e-4) for f, b in zip(fires, (1 - belief, belief)))
-        expected = belief[:, None] * toxic + (1 - belief)[:, None] * clean
-        rest = votes - expected
-        spread = np.sqrt((rest**2).mean(axis=0)) + 1e-9
+        rest = votes - np.where(belief[:, None] > 0.5, toxic, clean)  # what the likelier label leaves open
+        spread = np.sqrt((rest**2).mean(axis=0)) + 0.01
         correlation = np.abs(rest.T @ rest / len(votes) / np.outer(spread, spread))
         share = 1 / np.maximum(1, np.where(correlation > 0.3, correlation, 0).sum(axis=0))
         odds = votes * np.log(toxic / clean)  # a silent voter abstains: lexicons know few languages
-        rate = np.clip(belief.mean(), 1e-3, 0.5) / 10
-        belief = 1 / (1 + np.exp(-np.clip(odds @ share + np.log(rate / (1 - rate)), -30, 30)))
+        rate = np.clip(belief.mean(), 1e-3, 0.5)
+        belief = np.where(heard > 0, 1 / (1 + np.exp(-np.clip(odds @ share + np.log(rate / (1 - rate)), -30, 30))), prior / 10)
     return belief
 
 
