@@ -7,6 +7,8 @@ All of them are built from date and clock fields (``to_date``, ``hour``,
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,3 +50,9 @@ def seconds_between(start: Column, end: Column) -> Column:
     sod_start = F.hour(start) * 3600 + F.minute(start) * 60 + F.date_part(F.lit("SECOND"), start)
     exact = days * 86400 + sod_end - sod_start
     return F.when(exact >= 0, F.floor(exact)).otherwise(F.ceil(exact)).cast("bigint")
+
+
+def wall_clock(value: datetime | str | None) -> Column:
+    """A zone-less time as a literal. It goes through text, because a
+    ``datetime`` literal would be shifted between the process and session zones."""
+    return F.lit(None if value is None else str(value)).cast("timestamp_ntz")

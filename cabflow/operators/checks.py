@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabflow.functions.time import wall_clock
 from cabflow.functions.time import seconds_between
 
 
@@ -40,7 +41,7 @@ def check_freshness(df: DataFrame, ts: str, as_of, max_age_hours: int, group: st
     rounded toward zero and negative for a value after ``as_of``. ``is_stale``
     compares exactly: ``as_of - latest > max_age_hours`` hours.
     """
-    as_of_col = F.lit(as_of).cast("timestamp_ntz")
+    as_of_col = wall_clock(as_of)
     grouped = df.groupBy(group) if group else df.groupBy()
     latest = grouped.agg(F.max(ts).alias("latest"))
     secs = seconds_between(F.col("latest"), as_of_col)

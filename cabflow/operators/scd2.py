@@ -24,6 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabflow.functions.time import wall_clock
 from cabflow.functions.keys import timestamp_text
 
 HISTORY_COLUMNS = ("scd_id", "updated_at", "valid_from", "valid_to")
@@ -84,7 +85,7 @@ def apply_run(
     not newer than the history's latest change (see :func:`last_change`), so
     reapplying a run changes nothing.
     """
-    as_of_col = F.lit(as_of).cast("timestamp_ntz")
+    as_of_col = wall_clock(as_of)
     values = source.columns
     src = source.dropDuplicates()
     opened_cols = [
@@ -133,7 +134,7 @@ def current_versions(history: DataFrame) -> DataFrame:
 
 def versions_as_of(history: DataFrame, t) -> DataFrame:
     """The version of each key valid at ``t``: ``valid_from <= t < valid_to``."""
-    tc = F.lit(t).cast("timestamp_ntz")
+    tc = wall_clock(t)
     return history.where((F.col("valid_from") <= tc) & (F.col("valid_to").isNull() | (F.col("valid_to") > tc)))
 
 

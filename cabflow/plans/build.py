@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabflow.functions.time import wall_clock
 from cabflow.operators import scd2
 from cabflow.operators.checks import check_at_least_one, check_not_null, check_unique
 from cabflow.operators.tables import ParquetTable
@@ -97,10 +98,10 @@ class Build:
             self.history.overwrite(zones.snapshot_zone_history(revisions, run_col))
         else:
             last = scd2.last_change(self.history.read())
-            pending = revisions.where(F.col(run_col) > F.lit(last).cast("timestamp_ntz")) if last else revisions
+            pending = revisions.where(F.col(run_col) > wall_clock(last)) if last else revisions
             run_times = [r[0] for r in pending.select(run_col).distinct().orderBy(run_col).collect()]  # one row per run
             for t in run_times:
-                source = pending.where(F.col(run_col) == F.lit(t)).drop(run_col)
+                source = pending.where(F.col(run_col) == wall_clock(t)).drop(run_col)
                 self.history.replace(
                     scd2.apply_run(self.history.read(), source, t, key=zones.ZONE_KEY, check_cols=zones.ZONE_CHECK_COLS)
                 )

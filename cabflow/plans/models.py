@@ -27,6 +27,7 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabflow.functions.time import wall_clock
 from cabflow.functions import month_start
 from cabflow.plans import staging
 
@@ -174,7 +175,7 @@ def demand_forecast_by_zone(enriched: DataFrame, months: int = 6) -> DataFrame:
     totals = monthly.groupBy("month").agg(F.sum("trips").alias("total"))
     busy = totals.where(F.col("total") >= totals.agg(F.avg("total")).first()[0] * 0.1)
     last_month = busy.agg(F.max("month")).first()[0]  # one timestamp
-    recent = monthly.withColumn("last_month", F.lit(last_month).cast("timestamp_ntz")).where(
+    recent = monthly.withColumn("last_month", wall_clock(last_month)).where(
         (F.col("month") > F.add_months("last_month", -months)) & (F.col("month") <= F.col("last_month"))
     )
     # x = months before the forecast month: -months .. -1

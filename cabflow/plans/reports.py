@@ -127,7 +127,7 @@ def month_over_month_growth(bp: DataFrame) -> DataFrame:
     )
     j = cur.join(prev, ["report_month", "pickup_borough"], "left")
     trips_pct = F.when(
-        F.col("prev_trips").isNotNull() & (F.col("prev_trips") != 0),
+        F.col("prev_trips").isNotNull() & (F.col("prev_trips") != 0) & F.col("total_revenue").isNotNull(),
         (F.col("total_trips") - F.col("prev_trips")) / F.col("prev_trips") * 100.0,
     )
     rev_pct = F.when(
@@ -349,7 +349,7 @@ GROUP BY 1, 2
 MONTH_OVER_MONTH_GROWTH_SQL = """
 WITH bp AS ({bp})
 SELECT c.report_month, c.pickup_borough, c.total_trips, p.total_trips AS prev_trips,
-       CASE WHEN p.total_trips IS NULL OR p.total_trips = 0 THEN NULL
+       CASE WHEN p.total_trips IS NULL OR p.total_trips = 0 OR c.total_revenue IS NULL THEN NULL
             ELSE (c.total_trips - p.total_trips) / p.total_trips * 100.0 END AS trips_change_pct,
        c.total_revenue, p.total_revenue AS prev_revenue,
        CASE WHEN p.total_revenue IS NULL OR p.total_revenue = 0 OR c.total_revenue IS NULL THEN NULL

@@ -20,6 +20,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+
+
+from cabflow.functions.time import wall_clock
 from pyspark.sql.types import TimestampNTZType
 
 from cabflow.functions import day_name, format_currency, pickup_hour
@@ -120,7 +123,7 @@ def stage_increment(table: ParquetTable, raw_batch: DataFrame, policy: str = "fa
     mark = None if full_refresh else high_water_mark(table)
     rows = keyed_rows(raw_batch)
     if mark is not None:
-        rows = rows.where(F.col("pickup_datetime") > F.lit(mark).cast("timestamp_ntz"))
+        rows = rows.where(F.col("pickup_datetime") > wall_clock(mark))
     batch = shape(dedupe(rows))
     table.upsert(batch, "trip_id", policy=policy)
     return batch
@@ -153,7 +156,7 @@ def replay_landings(raw: DataFrame, landing_col: str = "landed_at", target: Data
     prior = Window.orderBy(landing_col).rowsBetween(Window.unboundedPreceding, -1)
     marks = per_landing.select(
         landing_col,
-        F.greatest(F.max("__landing_max").over(prior), F.lit(seed).cast("timestamp_ntz")).alias("__mark"),
+        F.greatest(F.max("__landing_max").over(prior), wall_clock(seed)).alias("__mark"),
         ((F.row_number().over(Window.orderBy(landing_col)) == 1) & F.lit(seed is None)).alias("__all"),
     )
     joined = join_small(rows, marks, [landing_col])

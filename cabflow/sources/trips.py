@@ -10,8 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+
 from pyspark.sql.types import DataType, DoubleType, LongType, StructType, TimestampNTZType
 
+from cabflow.functions.time import wall_clock
+
 # The seven raw keys the models use: source name, Spark type, staging name.
 TRIP_KEYS: list[tuple[str, DataType, str]] = [
     ("vendorid", LongType(), "vendor_id"),
@@ -95,7 +98,7 @@ def read_new_landings(df: DataFrame, after=None) -> DataFrame:
     """
     if after is None:
         return df
-    return df.where(F.col("landed_at") > F.lit(after).cast("timestamp_ntz"))
+    return df.where(F.col("landed_at") > wall_clock(after))
 
 
 def next_landing_mark(new_rows: DataFrame, previous=None):

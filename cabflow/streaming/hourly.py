@@ -33,6 +33,9 @@ import datetime
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+
+
+from cabflow.functions.time import wall_clock
 from pyspark.sql.types import StructType
 
 from cabflow.operators.joins import join_small
@@ -60,7 +63,7 @@ def classify(rows: DataFrame, prior_max, delay: datetime.timedelta, landing_col:
     usable = pickup.isNotNull() & ~(pickup > F.col(landing_col))
     per_arrival = y.groupBy(landing_col).agg(F.max(F.when(usable, pickup)).alias("__arrival_max"))
     earlier = Window.orderBy(landing_col).rowsBetween(Window.unboundedPreceding, -1)
-    seed = F.lit(prior_max).cast("timestamp_ntz")
+    seed = wall_clock(prior_max)
     seconds = int(delay.total_seconds())
     marks = per_arrival.select(
         landing_col,
@@ -130,7 +133,7 @@ class HourlyPickupStream:
                     counts = previous.unionByName(counts)
             merged = counts.groupBy("window_start", "window_end", "pulocationid").agg(F.sum("trips").alias("trips"))
             if top is not None:
-                wm = F.lit(top - self.delay).cast("timestamp_ntz")
+                wm = wall_clock(top - self.delay)
                 closed = merged.where(F.col("window_end") <= wm)
                 still_open = merged.where(F.col("window_end") > wm)
             else:
