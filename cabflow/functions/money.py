@@ -29,7 +29,7 @@ def format_currency(x: Column, precision: int = 16, scale: int = 2) -> Column:
 def to_cents(x: Column) -> Column:
     """Double dollars to integer cents, half away from zero; NULL for NULL or NaN."""
     return F.when(x.isNull() | F.isnan(x), F.lit(None).cast("bigint")).otherwise(
-        F.round(x.try_cast("decimal(38,10)") * 100, 0).cast("bigint")
+        (x.try_cast("decimal(38,2)") * 100).cast("bigint")
     )
 
 
@@ -42,13 +42,12 @@ def cents_to_dollars(cents: Column, precision: int = 2) -> Column:
 def clean_fare(x: Column) -> Column:
     """NULL fare to 0, then rounded half away from zero to cents, as a double.
 
-    The rounding goes through the shortest decimal form (1.005 gives 1.01);
-    NaN stays NaN.
+    The rounding goes through the shortest decimal form (1.005 gives 1.01).
+    NaN and infinity stay as they are, and so do numbers too large for a
+    decimal, which have no cents.
     """
     filled = F.coalesce(x, F.lit(0.0))
-    return F.when(F.isnan(filled), filled).otherwise(
-        F.round(filled.try_cast("decimal(38,10)"), 2).cast("double")
-    )
+    return F.when(F.isnan(filled), filled).otherwise(F.coalesce(filled.try_cast("decimal(38,2)").cast("double"), filled))
 
 
 def net_profit(fare: Column, rate: float = 0.85) -> Column:

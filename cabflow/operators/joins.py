@@ -1,32 +1,26 @@
-"""Dimension lookups with an explicit bound on what is broadcast.
+"""Joins of trips to dimensions and to statistics derived from trips.
 
-A dimension is broadcast only after counting it against ``max_rows``; past
-the bound the join is left to a shuffle join, which AQE may still turn into a
-broadcast or split for skew at run time.
+Such a small table is often the result of a longer plan whose size the optimizer
+can only guess. It is written to the shared folder first: it is then computed
+once, and its size in bytes is known, so the optimizer broadcasts it or shuffles
+both sides by the session's own threshold.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension we materialise and ship whole to every task. The tables
-# broadcast here are a few hundred zone rows, one row per landed file or one
-# row per month and borough; 200k narrow rows stay a few megabytes, and
-# anything larger goes to a shuffle join instead.
-BROADCAST_MAX_ROWS = 200_000
-
+from cabflow.session import run_dir
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(dim)`` when ``dim`` has at most ``max_rows`` rows, else ``dim``.
 
-    The dimension is evaluated once, in a small job that reads at most
-    ``max_rows + 1`` rows; under the bound that result is what gets
-    broadcast, so the query does not compute the dimension a second time.
-    The fact side is not touched.
-    """
-    local = collect_small(dim, max_rows)
-    return F.broadcast(local) if local is not None else dim
+def stored(table: DataFrame) -> DataFrame:
+    """``table`` written to the shared folder and read back."""
+    path = run_dir(table.sparkSession, "join-side")
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
 def lookup_left(
@@ -36,7 +30,6 @@ def lookup_left(
     dim_key: str,
     values: dict[str, str],
     default: str | None = None,
-    max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Left-join ``dim`` on ``fact_key = dim_key`` and add the ``values`` columns.
 
@@ -48,7 +41,7 @@ def lookup_left(
         F.col(dim_key).alias(f"{alias}_key"),
         *[F.col(src).alias(f"{alias}_{out}") for out, src in values.items()],
     )
-    joined = facts.join(bounded_broadcast(picked, max_rows), facts[fact_key] == F.col(f"{alias}_key"), "left")
+    joined = facts.join(stored(picked), facts[fact_key] == F.col(f"{alias}_key"), "left")
     out_cols = [
         F.coalesce(F.col(f"{alias}_{out}"), F.lit(default)).alias(out) if default is not None else F.col(f"{alias}_{out}").alias(out)
         for out in values
@@ -56,41 +49,15 @@ def lookup_left(
     return joined.select(*[facts[c] for c in facts.columns], *out_cols)
 
 
-def collect_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame | None:
-    """Materialise ``df`` as a local table when it has at most ``max_rows`` rows.
-
-    For small tables derived from a large one (one row per file, say), this
-    evaluates the derivation once, so the join that follows neither recounts
-    nor recomputes it. Returns None past the bound.
-    """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return None
-    return df.sparkSession.createDataFrame(rows, df.schema)
-
-
-def join_small(
-    facts: DataFrame,
-    small: DataFrame,
-    on: list[str],
-    how: str = "inner",
-    max_rows: int = BROADCAST_MAX_ROWS,
-    null_safe: bool = False,
-) -> DataFrame:
-    """Join ``facts`` to a table expected to be small, broadcasting it if it is.
+def join_stored(facts: DataFrame, small: DataFrame, on: list[str], how: str = "inner", null_safe: bool = False) -> DataFrame:
+    """Join ``facts`` to a table derived from them, computed once.
 
     ``null_safe`` matches NULL keys to NULL keys (for NULL groups of an
-    aggregate). Past ``max_rows`` the join falls back to a shuffle join,
-    which adaptive execution can split for skewed keys. Output columns are
-    ``facts``'s, then ``small``'s non-key columns.
+    aggregate). Output columns are ``facts``'s, then ``small``'s non-key columns.
     """
-    local = collect_small(small, max_rows)
-    right = F.broadcast(local) if local is not None else small
+    right = stored(small)
     if not null_safe:
         return facts.join(right, on, how)
-    renamed = right.select(*[F.col(c).alias(f"__r_{c}") if c in on else F.col(c) for c in right.columns])
-    cond = None
-    for k in on:
-        term = facts[k].eqNullSafe(renamed[f"__r_{k}"])
-        cond = term if cond is None else cond & term
-    return facts.join(renamed, cond, how).drop(*[f"__r_{k}" for k in on])
+    renamed = right.withColumnsRenamed({k: f"__r_{k}" for k in on})
+    same = reduce(lambda a, b: a & b, [facts[k].eqNullSafe(renamed[f"__r_{k}"]) for k in on])
+    return facts.join(renamed, same, how).drop(*[f"__r_{k}" for k in on])

@@ -151,19 +151,16 @@ class ParquetTable:
         """Replace the whole table with ``df`` (which must not read this table)."""
         self._writer(self._clustered(self._with_partition(df))).parquet(self.path)
 
-    def touched_partitions(self, target: DataFrame, batch: DataFrame, max_values: int = 100_000) -> DataFrame:
+    def touched_partitions(self, target: DataFrame, batch: DataFrame) -> DataFrame:
         """Target rows in the partitions the batch touches.
 
         The batch's partition values (one per month, a handful per load) are
         read once and turned into a literal filter, so the scan prunes every
-        other partition before listing its files. Past ``max_values`` the
-        selection falls back to a semi join.
+        other partition before listing its files. There are as many values as
+        folders that the load rewrites.
         """
         col = self.partition_col
-        values = [r[0] for r in batch.select(col).distinct().limit(max_values + 1).collect()]
-        if len(values) > max_values:
-            touched = batch.select(col).distinct()
-            return target.join(touched, target[col].eqNullSafe(touched[col]), "left_semi")
+        values = [r[0] for r in batch.select(col).distinct().collect()]
         present = [v for v in values if v is not None]
         cond = F.col(col).isin(present) if present else F.lit(False)
         if len(present) < len(values):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.functions import duration_minutes
-from cabflow.operators.joins import bounded_broadcast, lookup_left
+from cabflow.operators.joins import lookup_left, stored
 from cabflow.plans.sqltext import compose
 from cabflow.plans.staging import STAGED_TRIPS_SQL
 from cabflow.plans.zones import ZONE_HISTORY_SQL, current_zones
@@ -72,7 +72,7 @@ def enrich_trips_point_in_time(staged: DataFrame, history: DataFrame) -> DataFra
         & (F.col("__from") <= staged["pickup_datetime"])
         & (F.col("__to").isNull() | (F.col("__to") > staged["pickup_datetime"]))
     )
-    joined = staged.join(bounded_broadcast(versions), cond, "left")
+    joined = staged.join(stored(versions), cond, "left")
     out = joined.select(
         *[staged[c] for c in staged.columns],
         F.coalesce(F.col("__borough"), F.lit(UNKNOWN)).alias("pickup_borough"),

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame, Window
@@ -31,20 +31,11 @@ from cabflow.functions.time import wall_clock
 from cabflow.functions import month_start
 from cabflow.plans import staging
 
-# Trips used to learn "usual" fares: positive fare, 1 to 300 minutes.
-MAX_TRAINING_MINUTES = 300
-
-
-def _zone_index(c: str) -> F.Column:
-    # zone ids outside 1..299 (unknown, NULL) share one slot
-    return F.when(F.col(c).between(1, 299), F.col(c)).otherwise(F.lit(0)).cast("double")
-
-
 def _fare_features(df: DataFrame) -> DataFrame:
     return df.withColumns(
         {
-            "__pu": _zone_index("pickup_location_id"),
-            "__do": _zone_index("dropoff_location_id"),
+            "__pu": F.coalesce("pickup_location_id", F.lit(0)).cast("double"),
+            "__do": F.coalesce("dropoff_location_id", F.lit(0)).cast("double"),
             "__hour": F.coalesce(F.col("pickup_hour"), F.lit(0)).cast("double"),
             "__minutes": F.col("duration_minutes").cast("double"),
             "__label": F.col("fare_usd").cast("double"),
@@ -52,29 +43,31 @@ def _fare_features(df: DataFrame) -> DataFrame:
     )
 
 
-def _trainable(df: DataFrame) -> DataFrame:
-    return df.where(
-        (F.col("__label") > 0) & F.col("duration_minutes").between(1, MAX_TRAINING_MINUTES) & F.col("pickup_datetime").isNotNull()
-    )
+def _trainable(df: DataFrame, longest: int) -> DataFrame:
+    """Trips to learn usual fares from: a positive fare and 1 to ``longest`` minutes."""
+    return df.where((F.col("__label") > 0) & F.col("duration_minutes").between(1, longest) & F.col("pickup_datetime").isNotNull())
 
 
-def fare_anomaly_model(enriched: DataFrame, threshold: float = 3.5) -> DataFrame:
+def fare_anomaly_model(enriched: DataFrame, threshold: float = 3.5, longest: int = 300) -> DataFrame:
     """Every enriched trip with its expected fare and an anomaly score.
 
     ``anomaly_score`` is the residual divided by 1.4826 times the median
     absolute residual of the training trips (a robust standard deviation);
     ``is_fare_anomaly`` marks scores above ``threshold`` in absolute value.
-    Trips with no fare or duration get NULL scores and are not flagged.
+    Trips with no fare or duration get NULL scores and are not flagged. Zones
+    are those of the training trips, which take up to ``longest`` minutes; all
+    other zones share one slot.
     """
     data = _fare_features(enriched)
-    encoder = OneHotEncoder(inputCols=["__pu", "__do", "__hour"], outputCols=["__pu_v", "__do_v", "__hour_v"], handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=["__minutes", "__pu_v", "__do_v", "__hour_v"], outputCol="__features", handleInvalid="skip")
+    zones = StringIndexer(inputCols=["__pu", "__do"], outputCols=["__pu_i", "__do_i"], handleInvalid="keep")
+    encoder = OneHotEncoder(inputCols=["__pu_i", "__do_i", "__hour"], outputCols=["__pu_v", "__do_v", "__hour_v"], handleInvalid="keep")
+    assembler = VectorAssembler(inputCols=["__minutes", "__pu_v", "__do_v", "__hour_v"], outputCol="__features")
     regression = LinearRegression(featuresCol="__features", labelCol="__label", predictionCol="expected_fare", regParam=0.01, elasticNetParam=0.0, maxIter=50)
-    model = Pipeline(stages=[encoder, assembler, regression]).fit(_trainable(data))
+    model = Pipeline(stages=[zones, encoder, assembler, regression]).fit(_trainable(data, longest))
     scorable = data.where(F.col("duration_minutes").isNotNull())
     scored = model.transform(scorable).withColumn("residual", F.col("__label") - F.col("expected_fare"))
     mad = (
-        model.transform(_trainable(data))
+        model.transform(_trainable(data, longest))
         .select(F.abs(F.col("__label") - F.col("expected_fare")).alias("r"))
         .agg(F.percentile_approx("r", 0.5, 10_000))
         .first()[0]
@@ -121,26 +114,28 @@ def held_out(trip_id: F.Column, tenths: int = 1) -> F.Column:
     return F.pmod(F.xxhash64(trip_id), F.lit(10)) < tenths
 
 
-def fare_prediction_model(trips: DataFrame, max_iter: int = 20, max_depth: int = 5) -> DataFrame:
+def fare_prediction_model(trips: DataFrame, max_iter: int = 20, max_depth: int = 5, longest: int = 300) -> DataFrame:
     """Every trip with a fare and duration, scored by trees trained on nine tenths.
 
     Features: trip distance, minutes, pickup and dropoff zone ids, pickup
     hour and weekday; the label is the recorded fare. The tenth of trips
     whose key hashes into the held-out slot never reaches training;
     ``held_out`` marks them, so accuracy on unseen trips is read from those
-    rows. Output adds ``predicted_fare`` and ``abs_error``.
+    rows. Trips of more than ``longest`` minutes are scored, not learned from; a
+    missing or NaN distance counts as 0. Output adds ``predicted_fare`` and
+    ``abs_error``.
     """
     data = _fare_features(trips).withColumns(
         {
-            "__distance": F.coalesce(F.col("trip_distance"), F.lit(0.0)),
+            "__distance": F.coalesce(F.nanvl("trip_distance", F.lit(0.0)), F.lit(0.0)),
             "__weekday": F.coalesce(F.dayofweek(F.to_date("pickup_datetime")), F.lit(0)).cast("double"),
         }
     )
     assembler = VectorAssembler(
-        inputCols=["__distance", "__minutes", "__pu", "__do", "__hour", "__weekday"], outputCol="__features", handleInvalid="skip"
+        inputCols=["__distance", "__minutes", "__pu", "__do", "__hour", "__weekday"], outputCol="__features"
     )
     trees = GBTRegressor(featuresCol="__features", labelCol="__label", predictionCol="predicted_fare", maxIter=max_iter, maxDepth=max_depth, seed=7)
-    train = _trainable(data).where(~held_out(F.col("trip_id")))
+    train = _trainable(data, longest).where(~held_out(F.col("trip_id")))
     model = Pipeline(stages=[assembler, trees]).fit(train)
     scorable = data.where(F.col("__label").isNotNull() & F.col("duration_minutes").isNotNull())
     return model.transform(scorable).select(
@@ -202,8 +197,8 @@ def demand_forecast_by_zone(enriched: DataFrame, months: int = 6) -> DataFrame:
 def zone_demand_clusters(enriched: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
     """Pickup zones grouped by their weekly demand profile (share per weekday-hour).
 
-    The profile has 168 slots; k-means refines the clusters until the
-    assignments settle (or 50 rounds). Output: zone id, cluster, trips and
+    The profile has 168 slots; k-means refines the clusters until their
+    centres stay in place. Output: zone id, cluster, trips and
     the zone's distance to its cluster centre.
     """
     rows = enriched.where(F.col("pickup_datetime").isNotNull() & F.col("pickup_location_id").isNotNull())
@@ -216,7 +211,10 @@ def zone_demand_clusters(enriched: DataFrame, k: int = 6, seed: int = 7) -> Data
     names = [str(s) for s in slots]
     features = VectorAssembler(inputCols=names, outputCol="__profile").transform(wide)
     n_zones = features.count()
-    model = KMeans(k=max(1, min(k, n_zones)), seed=seed, maxIter=50, featuresCol="__profile", predictionCol="cluster").fit(features)
+    kmeans = KMeans(k=max(1, min(k, n_zones)), seed=seed, maxIter=50, featuresCol="__profile", predictionCol="cluster")
+    model = kmeans.fit(features)
+    while model.summary.numIter >= kmeans.getMaxIter():  # not settled yet
+        model = kmeans.setMaxIter(2 * kmeans.getMaxIter()).fit(features)
     centres = model.clusterCenters()
     assigned = model.transform(features)
     arr = vector_to_array(F.col("__profile"))

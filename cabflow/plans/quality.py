@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.operators.checks import check_at_least_one, check_not_null, check_unique
-from cabflow.operators.joins import bounded_broadcast
+from cabflow.operators.joins import stored
 from cabflow.sources.trips import yellow_rows
 
 # Validation rules in reporting order.
@@ -39,7 +39,7 @@ def with_reasons(raw: DataFrame, zone_lookup: DataFrame) -> DataFrame:
     """
     y = yellow_rows(raw)
     ids = zone_lookup.select(F.col("locationid").alias("__zone_id")).where(F.col("__zone_id").isNotNull()).distinct()
-    joined = y.join(bounded_broadcast(ids), y["pulocationid"] == F.col("__zone_id"), "left")
+    joined = y.join(stored(ids), y["pulocationid"] == F.col("__zone_id"), "left")
     pickup, dropoff = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")
     checks = {
         "null_pickup": pickup.isNull(),

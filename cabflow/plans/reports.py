@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabflow.operators.quantiles import exact_percentiles
-from cabflow.operators.joins import bounded_broadcast, join_small, lookup_left
+from cabflow.operators.joins import join_stored, lookup_left, stored
 from cabflow.plans.enrich import UNKNOWN, over_enriched
 from cabflow.plans.marts import BUSINESS_PERFORMANCE_SQL, with_report_month
 from cabflow.plans.sqltext import compose
@@ -103,7 +103,7 @@ def top_pickup_zones_per_month(enriched: DataFrame, k: int = 10) -> DataFrame:
 def airport_trip_summary(enriched: DataFrame, zone_lookup: DataFrame, service_zone: str = "Airport") -> DataFrame:
     """Monthly trips, revenue, tips and mean minutes per airport pickup zone."""
     airports = zone_lookup.where(F.col("service_zone") == service_zone).select(F.col("locationid").alias("pickup_location_id"))
-    trips = enriched.join(bounded_broadcast(airports.distinct()), "pickup_location_id", "left_semi")
+    trips = enriched.join(stored(airports.distinct()), "pickup_location_id", "left_semi")
     return (
         with_report_month(trips)
         .groupBy("report_month", "pickup_location_id")
@@ -204,7 +204,7 @@ def fare_zscore_anomalies(enriched: DataFrame, z: float = 3.0) -> DataFrame:
         F.avg(fare).alias("mean_fare"), F.stddev_pop(fare).alias("sd_fare")
     )
     keys = ["report_month", "pickup_borough"]
-    joined = join_small(rows, stats, keys, null_safe=True)
+    joined = join_stored(rows, stats, keys, null_safe=True)
     score = (fare - F.col("mean_fare")) / F.col("sd_fare")
     flagged = joined.where((F.col("sd_fare") > 0) & (F.abs(fare - F.col("mean_fare")) > F.col("sd_fare") * z))
     return flagged.select("trip_id", "report_month", "pickup_borough", "fare_usd", "mean_fare", "sd_fare", score.alias("z_score"))
@@ -216,7 +216,7 @@ def fare_iqr_outliers(enriched: DataFrame, k: float = 1.5) -> DataFrame:
     rows = enriched.where(F.col("fare_usd").isNotNull())
     fare = F.col("fare_usd").cast("double")
     stats = exact_percentiles(rows, ["pickup_borough"], "fare_usd", [0.25, 0.75], ["q1", "q3"])
-    joined = join_small(rows, stats, ["pickup_borough"], null_safe=True)
+    joined = join_stored(rows, stats, ["pickup_borough"], null_safe=True)
     iqr = F.col("q3") - F.col("q1")
     high = fare > F.col("q3") + iqr * k
     low = fare < F.col("q1") - iqr * k
@@ -430,7 +430,7 @@ def unknown_zone_trips_monthly(enriched: DataFrame, history: DataFrame) -> DataF
     Trips labelled ``Unknown`` by a real zone row are not counted as misses.
     """
     ids = current_zones(history).select(F.col("locationid").alias("__known"), F.lit(True).alias("__has"))
-    joined = with_report_month(enriched).join(bounded_broadcast(ids), F.col("pickup_location_id") == F.col("__known"), "left")
+    joined = with_report_month(enriched).join(stored(ids), F.col("pickup_location_id") == F.col("__known"), "left")
     missing = F.col("pickup_location_id").isNull()
     unmatched = F.col("pickup_location_id").isNotNull() & F.col("__has").isNull()
     agg = joined.groupBy("report_month").agg(

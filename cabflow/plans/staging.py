@@ -27,7 +27,7 @@ from pyspark.sql.types import TimestampNTZType
 
 from cabflow.functions import day_name, format_currency, pickup_hour
 from cabflow.functions.keys import surrogate_key
-from cabflow.operators.joins import join_small
+from cabflow.operators.joins import join_stored
 from cabflow.operators.latest import latest_per_key
 from cabflow.operators.tables import ParquetTable
 from cabflow.sources.trips import column_ci, typed_trip_columns, yellow_rows
@@ -139,7 +139,7 @@ def replay_landings(raw: DataFrame, landing_col: str = "landed_at", target: Data
     sequence is one plan instead of one job per landing:
 
     1. per landing, the greatest pickup (a partial aggregate, one row per
-       file, materialised as a small table of checked size);
+       file, written as a table of its own);
     2. a running maximum over landings gives each landing's mark;
     3. rows strictly newer than their landing's mark are kept (the first
        landing into an empty target keeps everything);
@@ -159,7 +159,7 @@ def replay_landings(raw: DataFrame, landing_col: str = "landed_at", target: Data
         F.greatest(F.max("__landing_max").over(prior), wall_clock(seed)).alias("__mark"),
         ((F.row_number().over(Window.orderBy(landing_col)) == 1) & F.lit(seed is None)).alias("__all"),
     )
-    joined = join_small(rows, marks, [landing_col])
+    joined = join_stored(rows, marks, [landing_col])
     kept = joined.where(F.col("__all") | (F.col("pickup_datetime") > F.col("__mark"))).drop("__mark", "__all")
     winners = latest_per_key(kept, "trip_id", [landing_col] + DEDUP_ORDER)
     new_rows = shape(winners)

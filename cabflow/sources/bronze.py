@@ -20,8 +20,9 @@ PARTITION_COLUMNS = ["type", "year", "month"]
 
 
 def with_file_partitions(raw: DataFrame, file_col: str = "source_file") -> DataFrame:
-    """Add ``type``, ``year`` and ``month`` parsed from the file name (NULL if unparsable)."""
-    name = F.substring_index(column_ci(raw, file_col), "/", -1)
+    """Add ``type``, ``year`` and ``month`` parsed from the file name (NULL for any other form,
+    a name with folders included)."""
+    name = column_ci(raw, file_col)
     ok = name.rlike(FILE_NAME_PATTERN)
     return raw.withColumns(
         {
@@ -72,7 +73,7 @@ SELECT regexp_extract(source_file, '^([a-z]+)_', 1) AS taxi_type,
        CAST(regexp_extract(source_file, '-([0-9]{2})\.parquet$', 1) AS INTEGER) AS month,
        CAST(count(*) AS BIGINT) AS rows
 FROM trip_records
-WHERE regexp_matches(regexp_extract(source_file, '[^/]*$'), '^(yellow|green|fhv|fhvhv)_tripdata_([0-9]{4})-(0[1-9]|1[0-2])\.parquet$')
+WHERE regexp_matches(source_file, '^(yellow|green|fhv|fhvhv)_tripdata_([0-9]{4})-(0[1-9]|1[0-2])\.parquet$')
 GROUP BY 1, 2, 3
 """
 

@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 from cabflow.functions.time import wall_clock
 from pyspark.sql.types import StructType
 
-from cabflow.operators.joins import join_small
+from cabflow.operators.joins import join_stored
 from cabflow.sources.trips import yellow_rows
 from cabflow.streaming.arrivals import trip_file_stream
 
@@ -69,7 +69,7 @@ def classify(rows: DataFrame, prior_max, delay: datetime.timedelta, landing_col:
         landing_col,
         F.timestamp_add("SECOND", F.lit(-seconds), F.greatest(F.max("__arrival_max").over(earlier), seed)).alias("watermark"),
     )
-    j = join_small(y, marks, [landing_col])
+    j = join_stored(y, marks, [landing_col])
     reason = (
         F.when(pickup.isNull(), F.lit("null_pickup"))
         .when(pickup > F.col(landing_col), F.lit("pickup_after_landing"))

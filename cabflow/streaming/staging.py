@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cabflow.operators.joins import collect_small
+from cabflow.operators.joins import stored
 from cabflow.operators.latest import latest_per_key
 from cabflow.operators.tables import ParquetTable
 from cabflow.plans import enrich, marts, staging
@@ -42,9 +42,9 @@ class StagingStream:
         self.root = root.rstrip("/")
         self.table = staging.staging_table(spark, f"{self.root}/stage_trips")
         self.mart = ParquetTable(spark, f"{self.root}/business_performance")
-        # the zone history is a dimension: materialise it once (under a row
-        # bound) instead of recomputing it in every micro-batch
-        self.zone_history = None if zone_history is None else (collect_small(zone_history) or zone_history)
+        # the zone history is a dimension: write it once instead of
+        # recomputing it in every micro-batch
+        self.zone_history = None if zone_history is None else stored(zone_history)
         self.raw_schema = raw_schema
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

@@ -162,3 +162,11 @@ def test_environment_layers_route_and_hold_tables(spark, sf001):
     assert rows[("prod", "bronze")].tables == "trip_records,zone_lookup" == rows[("dev", "bronze")].tables
     assert rows[("dev", "snapshots")].table_count == 0
     assert rows[("dev", "gold")].database.endswith("dev_gold") and rows[("dev", "gold")].location.endswith("dev/gold")
+
+
+def test_only_bare_file_names_give_partitions(spark):
+    from cabflow.sources.bronze import with_file_partitions
+
+    names = ["yellow_tripdata_2024-01.parquet", "inbox/yellow_tripdata_2024-01.parquet", None]
+    out = with_file_partitions(spark.createDataFrame([(n,) for n in names], "source_file string")).collect()
+    assert [(r.type, r.year, r.month) for r in out] == [("yellow", 2024, 1), (None, None, None), (None, None, None)]

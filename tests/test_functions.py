@@ -116,3 +116,9 @@ def test_ratio_to_cents_counts_null_fares_in_divisor(spark):
     rows = [(Decimal("10.00"), 2), (Decimal("20.01"), 2), (Decimal("-0.03"), 2), (None, 3), (Decimal("2.01"), 2)]
     out = _one(spark, rows, "t decimal(26,2), n bigint", ratio_to_cents(F.col("t"), F.col("n")))
     assert out == [Decimal("5.00"), Decimal("10.01"), Decimal("-0.02"), None, Decimal("1.01")]
+
+
+def test_clean_fare_rounds_once_and_keeps_infinity(spark):
+    rows = [(14.354999999999999,), (-1.005,), (float("inf"),), (1e300,)]
+    out = [r[0] for r in spark.createDataFrame(rows, "x double").select(clean_fare(F.col("x"))).collect()]
+    assert out == [14.35, -1.01, float("inf"), 1e300]

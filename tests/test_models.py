@@ -89,3 +89,13 @@ def test_clusters_separate_morning_and_evening_zones(spark):
     out = {r.pickup_location_id: r.cluster for r in models.zone_demand_clusters(spark.createDataFrame(rows, ENRICHED), k=2).collect()}
     assert len({out[z] for z in range(1, 5)}) == 1 and len({out[z] for z in range(5, 9)}) == 1
     assert out[1] != out[5]
+
+
+def test_models_score_trips_of_any_zone_id_and_without_a_distance(spark):
+    # made-up trips: zones numbered past 299 differ in price, some distances are missing
+    rows = [_trip(i, (10.0 if i % 2 else 50.0) + i % 3, 10, pu=1001 if i % 2 else 2002) for i in range(300)]
+    usual = {r.trip_id: r.expected_fare for r in models.fare_anomaly_model(spark.createDataFrame(rows, ENRICHED)).collect()}
+    assert len(usual) == 300 and usual["t1"] < 20 < 40 < usual["t2"]
+    far = [r + ((float("nan"), None, 2.0)[i % 3],) for i, r in enumerate(rows)]
+    scored = models.fare_prediction_model(spark.createDataFrame(far, ENRICHED + ", trip_distance double"), max_iter=2)
+    assert scored.where("predicted_fare IS NOT NULL").count() == 300

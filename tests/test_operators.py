@@ -142,13 +142,16 @@ def test_exact_percentiles_match_brute_force(spark):
         assert out[g][0] == pytest.approx(np.percentile(values, 25)) and out[g][1] == pytest.approx(np.percentile(values, 75))
 
 
-def test_joins_past_the_broadcast_bound_fall_back_to_shuffle(spark):
-    from cabflow.operators.joins import bounded_broadcast, collect_small, join_small
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+def test_join_stored_gives_the_same_rows_broadcast_or_shuffled(spark, threshold):
+    from cabflow.operators.joins import join_stored
 
     facts = spark.createDataFrame([(1, "a"), (None, "b"), (2, "c")], "k bigint, v string")
     small = spark.createDataFrame([(1, 10), (None, 20)], "k bigint, w int")
-    assert collect_small(small, max_rows=1) is None
-    assert bounded_broadcast(small, max_rows=1) is small
-    for bound in (1, 10):
-        out = sorted((r.v, r.w) for r in join_small(facts, small, ["k"], "left", max_rows=bound, null_safe=True).collect())
-        assert out == [("a", 10), ("b", 20), ("c", None)]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    try:
+        out = sorted((r.v, r.w) for r in join_stored(facts, small, ["k"], "left", null_safe=True).collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert out == [("a", 10), ("b", 20), ("c", None)]
