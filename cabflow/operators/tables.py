@@ -30,6 +30,10 @@ class SchemaChangeError(RuntimeError):
     """A batch's columns differ from the table's and the policy is ``fail``."""
 
 
+class UnfinishedWriteError(RuntimeError):
+    """A write of the whole table stopped half way; its rows are in the staging folder."""
+
+
 def schema_diff(target: StructType, batch: StructType) -> list[tuple[str, str | None, str | None, str]]:
     """Columns that are added, removed or retyped, comparing names without case.
 
@@ -104,7 +108,24 @@ class ParquetTable:
     def __post_init__(self) -> None:
         self._staging = self.path.rstrip("/") + "__staging"
 
+    def _finished(self, folder: str) -> bool:
+        """Whether a write to ``folder`` ran to its end (it then leaves a marker)."""
+        marker = self.spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/_SUCCESS")
+        return marker.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).exists(marker)
+
+    def check_finished(self) -> None:
+        """Raise if the last write of the whole table was cut off.
+
+        Spark empties a table before it copies the new rows over. A table cut
+        off in between looks absent or small, and loading it anew would lose
+        the rows that only the staging folder still holds.
+        """
+        if self._finished(self._staging) and not self._finished(self.path):
+            raise UnfinishedWriteError(f"the last write of {self.path} did not finish; its rows are in {self._staging}")
+
     def exists(self) -> bool:
+        """Whether the table is there; raises if its last write was cut off."""
+        self.check_finished()
         try:
             self.spark.read.parquet(self.path).schema
             return True
@@ -174,6 +195,7 @@ class ParquetTable:
         there, because Spark cannot overwrite a path it is reading.
         """
         full = self._with_partition(df)
+        self.check_finished()
         self._writer(self._clustered(full)).parquet(self._staging)
         self._writer(self.spark.read.schema(full.schema).parquet(self._staging)).parquet(self.path)
 
@@ -184,6 +206,7 @@ class ParquetTable:
         key. On a schema difference under ``fail`` nothing is written.
         """
         keys = [key] if isinstance(key, str) else list(key)
+        self.check_finished()
         try:
             target = self._stored()
         except AnalysisException:  # no table yet: the first upsert creates it
