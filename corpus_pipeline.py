@@ -40,7 +40,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 4096 tokens."""
+    """Pack the documents, in the order they were written in, into sequences of
+    4096 tokens. Files are read by size, so the order comes from the number in
+    a file's name and the rows' places in the file."""
+    file = docs.metadataColumn("_metadata")
+    number = F.regexp_extract(file["file_name"], r"^part-(\d+)", 1).try_cast("long")
+    docs = docs.orderBy(number, file["file_name"], file["row_index"])
     return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 

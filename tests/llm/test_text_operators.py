@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from cabflow.llm import chat_format, language_model, line_quality, main_text, mixing, packing, quality_rules, similar_texts, toxicity, vector_search
 from pyspark.sql import functions as F
 
@@ -48,6 +49,17 @@ def test_packing_keeps_every_token(docs):
         assert at <= 64
 
 
+def test_packing_follows_the_written_order(spark, scratch):
+    # later files are larger, and larger files are read first
+    rows = spark.range(400).select(F.col("id").alias("doc_id"), F.expr("array_join(transform(sequence(0, id * id div 40), k -> hex(xxhash64(id, k))), ' ')").alias("text"))
+    rows.repartitionByRange(4, "doc_id").sortWithinPartitions("doc_id").write.parquet(scratch)
+    table = spark.read.parquet(scratch)
+    assert [r.doc_id for r in table.select("doc_id").collect()] != list(range(400))
+    pieces = corpus_pipeline.pack_sequences(spark, table, "").drop("ids").collect()
+    order = [p.doc_id for p in sorted(pieces, key=lambda p: (p.sequence_id, p.offset))]
+    assert list(dict.fromkeys(order)) == list(range(400)) and order == sorted(order)
+
+
 def test_cuts_cost_the_least():
     def cost(cuts, places, penalties):
         return sum(10 - (b - a) + penalties[places.index(b)] for a, b in zip([0, *cuts], cuts))
