@@ -119,6 +119,18 @@ def test_base_score_is_the_unigram_model(docs):
         assert row.score < 0 and row.n_tokens == len(tokens[row.doc_id]) and row.train_tokens == total
 
 
+def test_each_word_has_a_context_of_its_own(spark):
+    # made-up texts: each of 60,000 words is always followed by the same one of two words
+    names = [f"n{k}x" for k in range(60_000)]
+    follower = np.random.default_rng(3).integers(0, 2, len(names))
+    say = lambda keys, other=0: " ".join(f"{names[k]} {('yes', 'no')[follower[k] ^ other]}" for k in keys)
+    orders = [np.random.default_rng(k).permutation(len(names)) for k in range(4)]
+    rows = [(k, say(order)) for k, order in enumerate(orders)] + [(10, say(range(0, 60_000, 20))), (11, say(range(0, 60_000, 20), 1))]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    score = {r.doc_id: r.score for r in language_model.score_texts(table, F.col("doc_id") >= 10).collect()}
+    assert score[10] - score[11] > 3000 * 0.4
+
+
 def test_search_matches_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.integers(-9, 9, (300, 8))
