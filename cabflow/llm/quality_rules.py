@@ -8,6 +8,8 @@ All of it is one narrow pass of column expressions: no shuffle, no Python.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,6 +70,15 @@ def jensen_shannon(shares: Column, reference: list[float]) -> Column:
     return F.sqrt(F.greatest(F.lit(0.0), total / 2))
 
 
+def word_limit(shares: dict[str, float], most: float) -> float:
+    """The distance up to which a text's words count as those of a language:
+    ``most``, but always less than that of a text with no common word at all."""
+    common = sum(shares.values())
+    rest = 1 - common
+    none = ((common + math.log2(2 / (1 + rest)) + rest * math.log2(2 * rest / (1 + rest))) / 2) ** 0.5
+    return min(most, 0.98 * none)
+
+
 def shares_of(counts: Column, total: Column) -> Column:
     """Counts as shares of ``total``, and last the share of all else."""
     shares = F.transform(counts, lambda n: n / total)
@@ -82,7 +93,8 @@ def apply_rules(docs: DataFrame, max_character_distance: float = 0.2, max_word_d
     them in repeated passages), ``character_distance``, ``word_distance`` and
     ``kept``. A distance is null where the text is shorter than ``min_characters``
     or ``min_words``, too short for a histogram to mean anything; a null distance
-    rejects nothing. A null text counts as empty and fails the base rules. Columns
+    rejects nothing. A text with no common word of any language is always too far
+    from all of them. A null text counts as empty and fails the base rules. Columns
     of these names in ``docs`` are replaced; all other columns and all rows stay.
     """
     text, words, hashes = F.col("__text"), F.col("__words"), F.col("__hashes")
@@ -109,16 +121,17 @@ def apply_rules(docs: DataFrame, max_character_distance: float = 0.2, max_word_d
 
     kinds = shares_of(F.col("__kinds"), F.col("word_chars"))
     by_characters = let(kinds, lambda k: F.least(*(jensen_shannon(k, list(shares.values())) for shares in CHARACTER_SHARES.values())))
-    by_words = F.least(*map(word_distance, WORD_SHARES.values()))
+    limits = F.array(*(F.lit(word_limit(shares, max_word_distance)) for shares in WORD_SHARES.values()))
+    out = out.withColumn("__distances", F.when(F.col("n_words") >= min_words, F.array(*map(word_distance, WORD_SHARES.values()))))
     out = out.withColumns(
         {
             "character_distance": F.when(F.col("word_chars") >= min_characters, by_characters),
-            "word_distance": F.when(F.col("n_words") >= min_words, by_words),
+            "word_distance": F.array_min("__distances"),
             "base_failed": (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")),
         }
     )
-    far = F.coalesce(F.col("character_distance") > max_character_distance, F.lit(False)) | F.coalesce(F.col("word_distance") > max_word_distance, F.lit(False))
-    return out.withColumn("kept", ~F.col("base_failed") & ~far).drop("__text", "__words", "__hashes", "__common", "__kinds")
+    far = F.coalesce(F.col("character_distance") > max_character_distance, F.lit(False)) | F.coalesce(~F.exists(F.zip_with("__distances", limits, lambda distance, limit: distance <= limit), lambda near: near), F.lit(False))
+    return out.withColumn("kept", ~F.col("base_failed") & ~far).drop("__text", "__words", "__hashes", "__common", "__kinds", "__distances")
 
 
 def rule_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -84,6 +84,18 @@ def test_rules_measure_exactly(docs):
             assert row.kept
 
 
+def test_texts_without_common_words_are_rejected(spark):
+    # made-up texts: invented words in ordinary letters, and the same with common words of each language
+    odd = [f"{a}{b}{c}o" for a in ("bal", "kir", "mun", "tef") for b in "aeiou" for c in ("rn", "st", "lp", "gd", "v")]
+    rows = [("none", " ".join(odd))]
+    for language, shares in quality_rules.WORD_SHARES.items():
+        common = [w for w, share in shares.items() for _ in range(round(130 * share))]
+        rows.append((language, " ".join(w for pair in itertools.zip_longest(odd, common) for w in pair if w)))
+    table = spark.createDataFrame(rows, "doc_id string, text string")
+    kept = {r.doc_id: r.kept for r in quality_rules.apply_rules(table).collect()}
+    assert kept == {"none": False, "en": True, "de": True, "fr": True, "es": True}
+
+
 def test_similar_groups_match_all_pairs(docs):
     sets = {}
     for doc_id, text in enumerate(TEXTS):
