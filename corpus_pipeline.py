@@ -28,10 +28,16 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str, least
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document, by id, of each group of similar ones."""
-    groups = similar_texts.similar_groups(docs)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["doc_id"]), "left_semi").dropDuplicates(["doc_id"])
+    """Keep the first document, by id, of each group of similar ones. Ids may be
+    null or repeat, so the groups are made of numbered rows."""
+    folder = run_dir(spark, "numbered")
+    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    groups = similar_texts.similar_groups(rows.select(F.col("__row").alias("doc_id"), "text"))
+    members = groups.select(F.col("doc_id").alias("__row"), "component_id").join(rows.select("__row", "doc_id"), "__row")
+    first = members.groupBy("component_id").agg(F.min_by("__row", F.struct(F.col("doc_id").isNull(), "doc_id", "__row")).alias("__row"))
+    # texts without words are in no group; their copies go here
+    return rows.join(first, "__row", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -110,6 +110,15 @@ def test_similar_groups_match_all_pairs(docs):
     assert result == {k: (len(s), group[k]) for k, s in sets.items()}
 
 
+def test_one_of_each_group_with_odd_ids(spark):
+    # made-up rows: null and repeated ids, with texts that differ and texts that don't
+    other = " ".join(f"w{k}" for k in range(40))
+    rows = [(None, PROSE), (None, other), (None, PROSE.upper()), (3, "one two"), (3, "three four"), (3, "three four"), (2, other), (3, other + " more"), (5, ""), (5, ""), (None, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = Counter((r.doc_id, (r.text or "").lower()) for r in corpus_pipeline.keep_one_of_each_group(spark, table, "").collect())
+    assert kept == Counter([(None, PROSE), (3, "one two"), (3, "three four"), (2, other), (5, ""), (None, "")])
+
+
 def test_mix_meets_targets(docs):
     rows = mixing.mix(docs).collect()
     assert {r.doc_id: r.size for r in rows} == {k: len(words(t)) for k, t in enumerate(TEXTS)}
