@@ -175,37 +175,37 @@ PIECE = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("ids", pa.lis
 def _pack_partition(batches: Iterator[pa.RecordBatch], path: str, end_id: int, length: int, sentence_penalty: int, word_penalty: int, hold: int) -> Iterator[pa.RecordBatch]:
     tokens = WordTokens(path, end_id)
     sequence = TaskContext.get().partitionId() << 33
-    # ids not yet packed, and for each open document: id, its size, its ids already packed, its ids here
-    ids, docs = np.zeros(0, np.uint32), np.zeros((0, 4), np.int64)
+    # ids not yet packed, and for each open document: its name, and its size, its ids already packed, its ids here
+    ids, names, docs = np.zeros(0, np.uint32), pa.array([], pa.int64()), np.zeros((0, 3), np.int64)
 
     def emit(cuts: np.ndarray) -> pa.RecordBatch:
-        nonlocal ids, docs, sequence
-        ends = np.cumsum(docs[:, 3])
+        nonlocal ids, names, docs, sequence
+        ends = np.cumsum(docs[:, 2])
         stops = np.union1d(cuts, ends[ends <= cuts[-1]])
         starts = np.concatenate([[0], stops[:-1]])
         doc = np.searchsorted(ends, starts, side="right")
         seq = np.searchsorted(cuts, starts, side="right")
         seq_start = np.concatenate([[0], cuts])[seq]
-        begin = starts - (ends - docs[:, 3])[doc] + docs[doc, 2]
+        begin = starts - (ends - docs[:, 2])[doc] + docs[doc, 1]
         pieces = pa.ListArray.from_arrays(pa.array(np.append(starts, stops[-1]), pa.int32()), pa.array(ids[: cuts[-1]].view(np.int32)))
-        out = pa.RecordBatch.from_arrays([pa.array(docs[doc, 0]), pa.array(begin), pieces, pa.array(docs[doc, 1]), pa.array(sequence + seq), pa.array(starts - seq_start)], schema=PIECE)
+        out = pa.RecordBatch.from_arrays([names.take(pa.array(doc)), pa.array(begin), pieces, pa.array(docs[doc, 0]), pa.array(sequence + seq), pa.array(starts - seq_start)], schema=PIECE)
         sequence += len(cuts)
-        used = np.clip(cuts[-1] - (ends - docs[:, 3]), 0, docs[:, 3])
-        docs = docs + np.outer(used, [0, 0, 1, -1])
-        ids, docs = ids[cuts[-1] :], docs[docs[:, 3] > 0]
+        used = np.clip(cuts[-1] - (ends - docs[:, 2]), 0, docs[:, 2])
+        docs = docs + np.outer(used, [0, 1, -1])
+        still = docs[:, 2] > 0
+        ids, names, docs = ids[cuts[-1] :], names.filter(pa.array(still)), docs[still]
         return out
 
     def plan() -> np.ndarray:
-        places, penalties = cut_places(ids, np.cumsum(docs[:, 3]), tokens.ends_sentence, length, sentence_penalty, word_penalty)
+        places, penalties = cut_places(ids, np.cumsum(docs[:, 2]), tokens.ends_sentence, length, sentence_penalty, word_penalty)
         return np.array(choose_cuts(places, penalties, length), np.int64)
 
     for batch in batches:
-        names = batch.column(0).to_numpy(zero_copy_only=False)
         for words in slices(batch.column(1), punctuation=True):
             more, sizes = tokens.encode(words)
-            here = names[words.row : words.row + words.texts]
             ids = np.concatenate([ids, more])
-            docs = np.concatenate([docs, np.stack([here, sizes, np.zeros_like(sizes), sizes], axis=1)])
+            names = pa.concat_arrays([names, batch.column(0).slice(words.row, words.texts).cast(pa.int64())])
+            docs = np.concatenate([docs, np.stack([sizes, np.zeros_like(sizes), sizes], axis=1)])
             if len(ids) >= hold * length:
                 yield emit(plan()[:-1])  # the last sequence can still take more
     if len(ids):
@@ -236,7 +236,7 @@ def pack(
 
     ``tokenizer`` is the path of a ``tokenizers`` file whose tokens never span
     white space. A null or empty text gives the closing id alone; repeated rows
-    are packed each; a null ``doc_id`` is an error; other columns are ignored.
+    are packed each; a null ``doc_id`` stays null; other columns are ignored.
     An empty table gives no rows. ``hold`` is the number of sequences planned
     at a time and only bounds memory.
     """

@@ -49,6 +49,17 @@ def test_packing_keeps_every_token(docs):
         assert at <= 64
 
 
+def test_packing_takes_null_ids(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    big = (1 << 60) + 1
+    table = spark.createDataFrame([(big, PROSE), (None, PROSE), (7, "")], "doc_id long, text string").coalesce(1)
+    pieces = packing.pack(table, path, length=16, hold=1).collect()
+    sizes = Counter()
+    for piece in pieces:
+        sizes[piece.doc_id] += len(piece.ids)
+    assert sizes[big] == sizes[None] > 16 and sizes[7] == 1 and len(sizes) == 3
+
+
 def test_packing_follows_the_written_order(spark, scratch):
     # later files are larger, and larger files are read first
     rows = spark.range(400).select(F.col("id").alias("doc_id"), F.expr("array_join(transform(sequence(0, id * id div 40), k -> hex(xxhash64(id, k))), ' ')").alias("text"))
