@@ -5,6 +5,10 @@ points for its length and its commas to the elements around it: all to the one
 that contains it, half to the next, a third to the one after. An element's sum
 is discounted by the share of its text that stands in links. The best element
 is kept together with those of its siblings that score well too.
+
+Elements named as what surrounds an article, such as a sidebar, are left out. A
+name that only contains such a word may as well belong to a wrapper of the whole
+page, so an element with an article or most of the text in it stays.
 """
 
 from __future__ import annotations
@@ -40,13 +44,17 @@ AROUND = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer login menu modal nav navbar navigation newsletter notice notices notification pager pagination popup promo promotion recommended related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 HEADERS = frozenset({"header", "masthead", "topbar"})
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: how sure a name is to mark what surrounds an article
+NOT, PERHAPS, SURELY = range(3)
 
 
 class Element:
-    __slots__ = ("name", "parent", "dropped", "inside", "score", "chars", "linked", "place")
+    __slots__ = ("name", "parent", "dropped", "inside", "around", "score", "chars", "linked", "place")
 
-    def __init__(self, name: str, parent: Element | None, dropped: bool, inside: bool):
+    def __init__(self, name: str, parent: Element | None, dropped: bool, inside: bool, around: int = NOT):
         self.name, self.parent, self.dropped, self.inside = name, parent, dropped, inside
+        self.around = around
         self.score, self.chars, self.linked = 0.0, 0, 0
 
 
@@ -60,11 +68,28 @@ def _is_dropped(name: str, rest: str, inside: bool) -> bool:
         if key == "hidden" or key == "aria-hidden" and value == "true" or key == "style" and re.search(r"display\s*:\s*none", value):
             return True
         words = {w.lower() for w in _WORD.findall(value)}
-        if key == "role" and words & NEVER_ROLES or key in ("class", "id") and words & (AROUND if inside else AROUND | HEADERS):
+        if key == "role" and words & NEVER_ROLES:
             return True
     return False
 
 
+def _is_around(name: str, rest: str, inside: bool) -> int:
+    """Whether a class or id marks what surrounds an article. Within an article,
+    and for headings, whose ids tell their topic, only whole names count."""
+    found = NOT
+    if name in ("body", "html", "article", "main") or len(rest) < 4:
+        return found
+    marks = AROUND if inside else AROUND | HEADERS
+    for key, *values in _ATTRIBUTE.findall(rest):
+        if key.lower() in ("class", "id"):
+            value = next(filter(None, values), "")
+            if not marks.isdisjoint(value.lower().split()):
+                return SURELY
+            if not inside and name not in HEADINGS and not marks.isdisjoint(w.lower() for w in _WORD.findall(value)):
+                found = PERHAPS
+    return found
+
+
 def read_blocks(page: str) -> list[tuple[Element, str, int]]:
     """Blocks of text in page order, each with the element that holds it and the
     number of its characters in links. What can't be main text is left out."""
@@ -119,11 +144,23 @@ def read_blocks(page: str) -> list[tuple[Element, str, int]]:
                     del stack[depth:]
             if name not in VOID:
                 top = stack[-1]
-                stack.append(Element(name, top, top.dropped or _is_dropped(name, tag["rest"], top.inside), top.inside or name in ("article", "main")))
+                dropped = top.dropped or _is_dropped(name, tag["rest"], top.inside)
+                if name in ("article", "main") and not dropped:
+                    for element in stack:
+                        if name == "main" or element.around == PERHAPS:
+                            element.around = NOT
+                stack.append(Element(name, top, dropped, top.inside or name in ("article", "main"), NOT if dropped else _is_around(name, tag["rest"], top.inside)))
                 links += name == "a"
     say(page[at:])
     flush()
-    return blocks
+    held: dict[Element, int] = {}
+    for holder, text, _ in blocks:
+        for element in _up(holder):
+            if element.around:
+                held[element] = held.get(element, 0) + len(text)
+    most = sum(len(text) for _, text, _ in blocks) / 2
+    out = {element for element, chars in held.items() if element.around == SURELY or chars <= most}
+    return [block for block in blocks if out.isdisjoint(_up(block[0]))] if out else blocks
 
 
 def _up(element: Element | None) -> Iterator[Element]:

@@ -192,6 +192,17 @@ def test_main_text_leaves_out_what_surrounds_it():
     assert main_text.main_text(None) == "" and main_text.main_text("just text") == "just text"
 
 
+def test_main_text_keeps_wrappers_and_topics():
+    said = "A long paragraph, with commas, about what people like to eat by the sea."
+    for name in ("content-sidebar-wrap", "has-sidebar"):
+        assert main_text.main_text(f"<body><div class='{name}'><article><p>{said}</article><div class=sidebar>More, and more</div></div></body>") == said
+        assert main_text.main_text(f"<body><div class='{name}'><p>{said}</div><div class='ad-box'>Buy, now</div></body>") == said
+    page = f"<article><p>{said}</p><section id='related-work'><h2 id='social-costs'>Costs</h2><p>{said}</p></section><div class='big ad'>Buy, now</div></article>"
+    assert main_text.main_text(page) == f"{said} Costs {said}"
+    comments = f"<div id=comments><article><p>{said * 3}</p></article></div>"
+    assert main_text.main_text(f"<body><article><p>{said}</p></article>{comments}</body>") == said
+
+
 @pytest.mark.parametrize("learn", [(line_quality, "%%% ### $$$ &&& " * 6), (toxicity, "you are a pathetic moron and a worthless idiot ")])
 def test_classifiers_on_unseen_texts(spark, learn):
     # made-up texts: ordinary ones, and ones that carry the given mark
