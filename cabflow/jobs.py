@@ -8,10 +8,13 @@ tables do so under the session's shared folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cabflow.functions.time import wall_clock
 from cabflow.plans import enrich, marts, quality, raw_reports, reports, staging, zones
 from cabflow.plans.layers import Layers
 from cabflow.sources.inputs import Inputs
+from cabflow.sources.trips import yellow_rows
 
 
 def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,8 +249,6 @@ def approx_distinct_trips_per_month(spark: SparkSession, data_dir: str) -> DataF
 
 def staging_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the staging table."""
-    from pyspark.sql import functions as F
-
     return _staged(spark, data_dir).agg(F.count("trip_id").alias("row_count"))
 
 
@@ -268,6 +269,43 @@ def stage_trips_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.replay_landings(_raw(spark, data_dir))
 
 
+def _latest_yellow_landing(raw: DataFrame):
+    return yellow_rows(raw).agg(F.max("landed_at")).first()[0]
+
+
+def restated_months_report(spark: SparkSession, data_dir: str, landing=None) -> DataFrame:
+    """Monthly borough figures that one landing changes in a stored build.
+
+    ``landing`` is a landing time, by default the latest of yellow trips. The
+    build first holds everything that landed before it.
+    """
+    from cabflow.plans.build import Build
+    from cabflow.plans.restatement import restated_months
+
+    inputs = Inputs(spark, data_dir)
+    raw = inputs.trip_records()
+    at = wall_clock(landing or _latest_yellow_landing(raw))
+    build = Build(_layers(spark, "restated"))
+    build.snapshot(inputs.zone_revisions())
+    build.refresh(raw.where(F.col("landed_at") < at))
+    return restated_months(build, raw.where(F.col("landed_at") <= at))
+
+
+def stage_trips_daily_run(spark: SparkSession, data_dir: str, landing="2024-02-03 13:00:00") -> DataFrame:
+    """The stored staging table after one daily run with the rows of ``landing``.
+
+    Before it, the table holds everything that landed earlier. The run loads
+    pickups after the table's latest one, so late rows of the landing stay out.
+    """
+    from cabflow.session import run_dir
+
+    raw = _raw(spark, data_dir)
+    table = staging.staging_table(spark, f"{run_dir(spark, 'daily')}/stage_trips")
+    table.overwrite(staging.stage_trips(raw.where(F.col("landed_at") < wall_clock(landing))))
+    staging.stage_increment(table, raw.where(F.col("landed_at") == wall_clock(landing)))
+    return table.read()
+
+
 def staging_rerun_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip keys that change when all landings are applied a second time."""
     return staging.staging_rerun_check(_raw(spark, data_dir))
@@ -280,24 +318,59 @@ DEFAULT_LANDING_YEAR = 2024
 
 
 def land_trip_files_for_year(spark: SparkSession, data_dir: str, year: int = DEFAULT_LANDING_YEAR) -> DataFrame:
-    """Statuses of one year's 48 landing tasks, from the bronze listing and
-    the origin catalog; stored once under the shared folder."""
+    """Land one year's trip files in bronze; one stored status for each of its 48 files."""
     from cabflow.session import run_dir
     from cabflow.sources import ingest
 
     inputs = Inputs(spark, data_dir)
-    planned = ingest.plan_statuses(ingest.ingest_manifest(spark, year), inputs.landed_objects(), inputs.origin_files())
-    path = f"{run_dir(spark, 'landing-status')}/year={year}"
-    planned.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select(*ingest.TASK_COLUMNS, "status", "detail")
+    root = run_dir(spark, "landing")
+    origin = inputs.landed_objects(), inputs.origin_files(), inputs.origin_bodies()
+    return ingest.land_delivered(ingest.ingest_manifest(spark, year), *origin, root, f"{root}/landing_status/year={year}")
 
 
 def backfill_trip_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Statuses of every requested run's landing tasks, runs in order."""
+    """Land every requested run's year, runs in order; the stored statuses of all runs."""
+    from cabflow.session import run_dir
     from cabflow.sources import ingest
 
     inputs = Inputs(spark, data_dir)
-    return ingest.plan_backfill(inputs.ingest_runs(), inputs.landed_objects(), inputs.origin_files())
+    root = run_dir(spark, "backfill")
+    origin = inputs.landed_objects(), inputs.origin_files(), inputs.origin_bodies()
+    return ingest.backfill(inputs.ingest_runs(), *origin, root, f"{root}/landing_status").drop("source_uri")
+
+
+def backfill_archive_to_gold(spark: SparkSession, data_dir: str, first_year: int = 2009, last_year: int = 2024) -> DataFrame:
+    """Monthly revenue by pickup borough from every file the origin ever published."""
+    from cabflow.plans import archive
+    from cabflow.plans.build import Build
+
+    inputs = Inputs(spark, data_dir)
+    build = Build(_layers(spark, "archive"))
+    root = build.layers.table_path("bronze", "files")
+    archive.land_archive(first_year, last_year, inputs.origin_files(), inputs.origin_bodies(), root)
+    return archive.archive_performance(build, inputs.zone_revisions(), root)
+
+
+def bronze_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns in which each delivered trip file differs from the bronze table."""
+    from pyspark.sql.types import StructType
+
+    from cabflow.sources import drift
+
+    inputs = Inputs(spark, data_dir)
+    about_file = ("source_file", "taxi_type", "landed_at")
+    expected = StructType([f for f in inputs.trip_records().schema if f.name not in about_file])
+    return drift.schema_drift(drift.schemas_of_contents(inputs.origin_bodies()), expected)
+
+
+def replace_stale_landings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace landed files that are empty or were published anew; one row for each."""
+    from cabflow.session import run_dir
+    from cabflow.sources import ingest
+
+    inputs = Inputs(spark, data_dir)
+    root = run_dir(spark, "replaced")
+    return ingest.replace_stale_objects(inputs.landed_objects(), inputs.origin_files(), inputs.origin_bodies(), root, f"{root}/replacement_report")
 
 
 def landed_object_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -413,8 +486,6 @@ def manage_environment_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     Output: one row per environment and layer with its database, location,
     the environment its reads come from, and its tables.
     """
-    from pyspark.sql import functions as F
-
     from cabflow.plans.layers import LAYERS, clone_layer
 
     prod = _layers(spark, "layers", env="prod")

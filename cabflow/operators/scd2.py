@@ -7,9 +7,10 @@ reopens one when any checked column changes (NULL equal only to NULL).
 Unchecked columns never open a version, and keys missing from a run stay
 open: deletions are not tracked.
 
-Two ways to build the same history:
+Three ways to build the same history:
 
 * :func:`apply_run` applies one run to a stored history (the daily job);
+* :func:`apply_runs` applies all runs that wait, each on its own, in one pass;
 * :func:`history_from_runs` replays a whole set of runs in one pass with
   window functions over each key's runs (a backfill): a run opens a version
   exactly when its checked values differ from the key's previous run, since
@@ -121,6 +122,27 @@ def apply_run(
     return closed.unionByName(kept).unionByName(closing).unionByName(opening)
 
 
+def apply_runs(
+    history: DataFrame,
+    runs: DataFrame,
+    key: str = "locationid",
+    check_cols: Sequence[str] = ("borough", "zone"),
+    run_col: str = "revised_at",
+) -> DataFrame:
+    """Apply every run of ``runs`` to ``history``, in the order of ``run_col``.
+
+    Each open version stands for the run that opened it, and the new runs are
+    replayed after it, so a value that lasted for one run keeps its version.
+    Runs that aren't newer than the history's latest change are passed over.
+    """
+    last = history.agg(F.greatest(F.max("valid_from"), F.max("valid_to")).alias("__last"))
+    new = runs.join(last, F.col("__last").isNull() | (F.col(run_col) > F.col("__last"))).drop("__last")
+    is_open = F.col("valid_to").isNull()
+    opened = history.where(is_open).select(*[F.col("valid_from").alias(run_col) if c == run_col else F.col(c) for c in runs.columns])
+    replayed = history_from_runs(opened.unionByName(new), key, check_cols, run_col)
+    return history.where(~is_open).unionByName(replayed)
+
+
 def last_change(history: DataFrame):
     """The latest ``valid_from`` or ``valid_to`` in ``history``, or None."""
     row = history.agg(F.greatest(F.max("valid_from"), F.max("valid_to")).alias("m")).first()
@@ -159,6 +181,7 @@ def change_log(history: DataFrame, key: str = "locationid", check_cols: Sequence
 __all__ = [
     "HISTORY_COLUMNS",
     "apply_run",
+    "apply_runs",
     "change_log",
     "current_versions",
     "history_from_runs",

@@ -1,13 +1,17 @@
 """Parquet tables with overwrite, upsert and a schema-change guard.
 
 Plain Parquet has no ``MERGE``, and Spark refuses to overwrite a path it is
-reading from. An upsert therefore works in two steps:
+reading from. A change to a stored table therefore works in two steps:
 
-1. the merged rows of the *touched partitions only* (target rows whose key is
-   not in the batch, plus the batch) are written to a staging folder;
-2. the staging folder is read back and written over the table with dynamic
+1. the new rows of the *touched partitions only* (target rows whose key is not
+   in the batch, plus the batch) are written to a change folder beside the table;
+2. the change folder is read back and written over the table with dynamic
    partition overwrite, which replaces just those partitions.
 
+A stop during step 1 leaves the table as it was. A stop during step 2 may leave
+partitions half replaced, but the finished change folder still holds all their
+rows: the next write, or :meth:`ParquetTable.exists`, repeats step 2 first.
+
 When the partition value is a function of the key (staging partitions by the
 pickup month and the key holds the pickup time), a row never moves between
 partitions and untouched partitions are never read or rewritten, so the cost
@@ -17,23 +21,23 @@ the same table. The job assumes a single writer per table.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cabflow.operators.latest import latest_per_key
+from cabflow.sources.files import SharedFolder
+
 
 class SchemaChangeError(RuntimeError):
     """A batch's columns differ from the table's and the policy is ``fail``."""
 
 
-class UnfinishedWriteError(RuntimeError):
-    """A write of the whole table stopped half way; its rows are in the staging folder."""
-
-
 def schema_diff(target: StructType, batch: StructType) -> list[tuple[str, str | None, str | None, str]]:
     """Columns that are added, removed or retyped, comparing names without case.
 
@@ -95,7 +99,10 @@ class ParquetTable:
 
     ``partition_col`` is stored as a folder level; when ``partition_of`` is
     given it is computed from the rows on write and dropped again on read, so
-    the table's visible columns are exactly the rows' columns.
+    the table's visible columns are exactly the rows' columns. ``hidden`` names
+    columns that are stored but not read: what :meth:`upsert` needs to rank a
+    stored row against a later version. With ``name``, the folder is a table of
+    the catalog too, and each write registers the partitions it made.
     """
 
     spark: SparkSession
@@ -103,47 +110,48 @@ class ParquetTable:
     partition_col: str | None = None
     partition_of: Callable[[DataFrame], Column] | None = None
     key_fixes_partition: bool = True
-    _staging: str = field(init=False)
+    hidden: tuple[str, ...] = ()
+    name: str | None = None
 
-    def __post_init__(self) -> None:
-        self._staging = self.path.rstrip("/") + "__staging"
+    # -- reading -----------------------------------------------------------
 
-    def _finished(self, folder: str) -> bool:
-        """Whether a write to ``folder`` ran to its end (it then leaves a marker)."""
-        marker = self.spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/_SUCCESS")
-        return marker.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).exists(marker)
-
-    def check_finished(self) -> None:
-        """Raise if the last write of the whole table was cut off.
-
-        Spark empties a table before it copies the new rows over. A table cut
-        off in between looks absent or small, and loading it anew would lose
-        the rows that only the staging folder still holds.
-        """
-        if self._finished(self._staging) and not self._finished(self.path):
-            raise UnfinishedWriteError(f"the last write of {self.path} did not finish; its rows are in {self._staging}")
+    def _stored(self) -> DataFrame:
+        return self.spark.read.parquet(self.path)
 
     def exists(self) -> bool:
-        """Whether the table is there; raises if its last write was cut off."""
-        self.check_finished()
-        try:
-            self.spark.read.parquet(self.path).schema
-            return True
-        except AnalysisException:
-            return False
+        """Whether the table is there; for its writer, as it finishes a write that was cut off."""
+        self.recover()
+        return self._present()
 
-    def _stored(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+    def _present(self) -> bool:
+        """Whether a write of the table has ended (it then leaves a marker)."""
+        return SharedFolder(self.spark, self.path).holds("_SUCCESS")
 
     def read(self) -> DataFrame:
-        df = self._stored()
+        df = self._stored().drop(*self.hidden)
         if self.partition_col and self.partition_of is not None:
             df = df.drop(self.partition_col)
         return df
 
+    def read_partitions(self, values: Sequence) -> DataFrame:
+        """Rows of the partitions with these values (None: the null partition)."""
+        df = self._stored().drop(*self.hidden).where(self._holding(values))
+        return df.drop(self.partition_col) if self.partition_of is not None else df
+
+    def _holding(self, values: Sequence) -> Column:
+        present = [v for v in values if v is not None]
+        found = F.col(self.partition_col).isin(present) if present else F.lit(False)
+        return found | F.col(self.partition_col).isNull() if len(present) < len(values) else found
+
+    def partitions_of(self, batch: DataFrame) -> list:
+        """Partition values of a batch's rows: one for each folder that a load rewrites."""
+        return [r[0] for r in batch.select(self.partition_of(batch).alias("value")).distinct().collect()]
+
     def schema(self) -> StructType:
         return self.read().schema
 
+    # -- writing -----------------------------------------------------------
+
     def _with_partition(self, df: DataFrame) -> DataFrame:
         if self.partition_col and self.partition_of is not None:
             return df.withColumn(self.partition_col, self.partition_of(df))
@@ -169,49 +177,45 @@ class ParquetTable:
         return df.repartitionByRange(F.col(self.partition_col), F.xxhash64(*others))
 
     def overwrite(self, df: DataFrame) -> None:
-        """Replace the whole table with ``df`` (which must not read this table)."""
-        self._writer(self._clustered(self._with_partition(df))).parquet(self.path)
-
-    def touched_partitions(self, target: DataFrame, batch: DataFrame) -> DataFrame:
-        """Target rows in the partitions the batch touches.
-
-        The batch's partition values (one per month, a handful per load) are
-        read once and turned into a literal filter, so the scan prunes every
-        other partition before listing its files. There are as many values as
-        folders that the load rewrites.
-        """
-        col = self.partition_col
-        values = [r[0] for r in batch.select(col).distinct().collect()]
-        present = [v for v in values if v is not None]
-        cond = F.col(col).isin(present) if present else F.lit(False)
-        if len(present) < len(values):
-            cond = cond | F.col(col).isNull()
-        return target.where(cond)
-
-    def replace(self, df: DataFrame) -> None:
-        """Replace the whole table with ``df``, which may read this table.
+        """Replace the whole table with ``df`` (which must not read this table).
 
-        ``df`` is written to the staging folder first and copied over from
-        there, because Spark cannot overwrite a path it is reading.
+        Rows go straight to the table: until the write ends, the table counts
+        as absent, so the next run writes it anew.
         """
         full = self._with_partition(df)
-        self.check_finished()
-        self._writer(self._clustered(full)).parquet(self._staging)
-        self._writer(self.spark.read.schema(full.schema).parquet(self._staging)).parquet(self.path)
+        self._declare(full)
+        self._writer(self._clustered(full)).option("partitionOverwriteMode", "static").parquet(self.path)
+        self._register()
 
-    def upsert(self, batch: DataFrame, key: str | Sequence[str], policy: str = "fail") -> None:
+    def replace(self, df: DataFrame) -> None:
+        """Replace the whole table with ``df``, which may read this table."""
+        self.recover()
+        self._change(self._with_partition(df), "whole")
+
+    def replace_partitions(self, df: DataFrame, values: Sequence) -> None:
+        """Replace the partitions with these values by the rows of ``df``, all of
+        which lie in them and which may read this table."""
+        self.recover()
+        if self._present():
+            self._change(self._with_partition(df), "partitions")
+        else:
+            self.overwrite(df)
+
+    def upsert(self, batch: DataFrame, key: str | Sequence[str], policy: str = "fail", order: Sequence[str] = ()) -> None:
         """Replace rows whose key is in ``batch``, insert the rest, delete nothing.
 
         The first upsert creates the table. ``batch`` must hold one row per
-        key. On a schema difference under ``fail`` nothing is written.
+        key. With ``order``, the greater of the stored row and the batch's row
+        by these columns stays (see :func:`latest_per_key`), so it doesn't
+        matter in which order batches come. On a schema difference under
+        ``fail`` nothing is written.
         """
         keys = [key] if isinstance(key, str) else list(key)
-        self.check_finished()
-        try:
-            target = self._stored()
-        except AnalysisException:  # no table yet: the first upsert creates it
+        self.recover()
+        if not self._present():
             self.overwrite(batch)
             return
+        target = self._stored()
         visible = target.drop(self.partition_col) if self.partition_col and self.partition_of is not None else target
         batch = guard_schema(visible.schema, batch, policy)
         # the batch is read for its partition values and again for the merge;
@@ -219,15 +223,70 @@ class ParquetTable:
         staged_batch = self._with_partition(batch).persist()
         try:
             if self.partition_col and self.key_fixes_partition:
-                target = self.touched_partitions(target, staged_batch)
-            keep = target.join(staged_batch.select(*keys), keys, "left_anti")
-            merged = keep.unionByName(staged_batch)
-            self._writer(self._clustered(merged)).parquet(self._staging)
+                # a literal filter: the scan prunes other partitions before it lists their files
+                target = target.where(self._holding([r[0] for r in staged_batch.select(self.partition_col).distinct().collect()]))
+            if order:
+                merged = latest_per_key(target.unionByName(staged_batch), keys, order)
+            else:
+                merged = target.join(staged_batch.select(*keys), keys, "left_anti").unionByName(staged_batch)
+            self._change(merged, "partitions" if self.key_fixes_partition else "whole")
         finally:
             staged_batch.unpersist()
-        # an empty batch writes no file, so the schema is given, not inferred
-        staged = self.spark.read.schema(merged.schema).parquet(self._staging)
-        writer = self._writer(staged)
-        if self.partition_col and self.key_fixes_partition:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path)
+
+    # -- changes that survive a stop -----------------------------------------
+
+    def _changes(self) -> SharedFolder:
+        return SharedFolder(self.spark, self.path.rstrip("/") + "__changes")
+
+    def _change(self, rows: DataFrame, scope: str) -> None:
+        """Write ``rows`` to a change folder, then copy them over the table."""
+        changes = self._changes()
+        change = f"{scope}-{uuid.uuid4().hex}"
+        self._writer(self._clustered(rows)).parquet(f"{changes.path}/{change}")
+        self._apply(change, rows.schema)
+        changes.delete_own(change)
+        changes.delete_own(f"{change}.applied")
+
+    def _apply(self, change: str, schema: StructType | None = None) -> None:
+        changes = self._changes()
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        try:
+            rows = reader.parquet(f"{changes.path}/{change}")
+        except AnalysisException:  # a change without rows has no file to take a schema from
+            rows = None
+        if rows is not None:
+            dynamic = self.partition_col and change.startswith("partitions-")
+            self._copy(rows, "dynamic" if dynamic else "static")
+        changes.mark(f"{change}.applied")
+        self._register()
+
+    def _copy(self, rows: DataFrame, mode: str) -> None:
+        self._writer(rows).option("partitionOverwriteMode", mode).parquet(self.path)
+
+    def recover(self) -> None:
+        """Repeat the copy of a finished change that a stop kept from reaching the table."""
+        changes = self._changes()
+        names = set(changes.names())
+        for change in sorted(n for n in names if not n.endswith(".applied") and f"{n}.applied" not in names):
+            if SharedFolder(self.spark, f"{changes.path}/{change}").holds("_SUCCESS"):
+                self._apply(change)
+
+    # -- the catalog -----------------------------------------------------------
+
+    def _declare(self, rows: DataFrame) -> None:
+        """Create the catalog's table before its folder has files: a managed one, if it lies in its database."""
+        if self.name is None or self.spark.catalog.tableExists(self.name):
+            return
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name not in self.hidden)
+        parts = f" PARTITIONED BY (`{self.partition_col}`)" if self.partition_col else ""
+        there = bool(SharedFolder(self.spark, self.path).names())
+        location = f" LOCATION '{self.path}'" if there else ""
+        self.spark.sql(f"CREATE TABLE {self.name} ({columns}) USING parquet{parts}{location}")
+
+    def _register(self) -> None:
+        """Let the catalog's table show what the last write left in the folder."""
+        if self.name is None:
+            return
+        if self.partition_col:
+            self.spark.sql(f"MSCK REPAIR TABLE {self.name} SYNC PARTITIONS")
+        self.spark.catalog.refreshTable(self.name)

@@ -4,6 +4,11 @@ Each model reads its upstream models from the tables written before it, so
 every intermediate result is computed once and shared (the enriched trips
 feed six marts). A failed test marks every model that depends on the tested
 table, directly or through other models, as skipped.
+
+A repeated build takes the files that landed since the last one. Late rows,
+corrections and pickups far in the future all count, so its tables equal a
+build of everything at once. Only months that these rows touch are enriched
+again; all of them are after a zone was renamed or moved.
 """
 
 from __future__ import annotations
@@ -13,12 +18,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.functions.time import wall_clock
 from cabflow.operators import scd2
+from cabflow.operators.joins import stored
 from cabflow.operators.checks import check_at_least_one, check_not_null, check_unique
 from cabflow.operators.tables import ParquetTable
 from cabflow.plans import enrich, marts, staging, zones
+from cabflow.plans.changes import MonthChanges, in_months
 from cabflow.plans.layers import Layers
+from cabflow.sources.trips import process_new_landings
 
 # Upstream models of each model.
 MODEL_DEPENDENCIES: dict[str, list[str]] = {
@@ -70,6 +77,11 @@ def _upstream(model: str) -> set[str]:
     return seen
 
 
+def _same_rows(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two small tables hold the same rows."""
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
 class Build:
     """Stored tables of one environment and the steps that refresh them."""
 
@@ -77,34 +89,28 @@ class Build:
         self.layers = layers
         self.spark: SparkSession = layers.spark
         layers.create()
-        self.history = ParquetTable(self.spark, layers.table_path("snapshots", "zone_history"))
-        self.staged = staging.staging_table(self.spark, layers.table_path("silver", "stage_trips"))
-        self.enriched = ParquetTable(
-            self.spark,
-            layers.table_path("silver", "enrich_trips"),
-            partition_col="pickup_month",
-            partition_of=lambda df: F.year("pickup_datetime") * 100 + F.month("pickup_datetime"),
-        )
+        state = f"{layers.location('silver')}_state"
+        self.landings = f"{state}/landings"
+        self.changes = MonthChanges(self.spark, f"{state}/changes")
+        self.labels = ParquetTable(self.spark, f"{state}/zone_labels")
+        path, name = self._place("snapshots", "snapshot_zone_history")
+        self.history = ParquetTable(self.spark, path, name=name)
+        path, name = self._place("silver", "stage_trips")
+        self.staged = staging.staging_table(self.spark, path, hidden=staging.VERSION_COLUMNS, name=name)
+        path, name = self._place("silver", "enrich_trips")
+        self.enriched = ParquetTable(self.spark, path, partition_col="pickup_month", partition_of=staging.pickup_month, name=name)
+
+    def _place(self, layer: str, table: str) -> tuple[str, str]:
+        return self.layers.table_path(layer, table), self.layers.table_name(layer, table)
 
     # -- models ------------------------------------------------------------
 
     def snapshot(self, revisions: DataFrame, run_col: str = "revised_at") -> int:
-        """Apply every snapshot run newer than the stored history.
-
-        A first build replays all runs in one pass; later builds apply the
-        new runs one at a time, so a rerun of an applied run changes nothing.
-        """
+        """Apply every snapshot run newer than the stored history, each on its own."""
         if not self.history.exists():
             self.history.overwrite(zones.snapshot_zone_history(revisions, run_col))
         else:
-            last = scd2.last_change(self.history.read())
-            pending = revisions.where(F.col(run_col) > wall_clock(last)) if last else revisions
-            run_times = [r[0] for r in pending.select(run_col).distinct().orderBy(run_col).collect()]  # one row per run
-            for t in run_times:
-                source = pending.where(F.col(run_col) == wall_clock(t)).drop(run_col)
-                self.history.replace(
-                    scd2.apply_run(self.history.read(), source, t, key=zones.ZONE_KEY, check_cols=zones.ZONE_CHECK_COLS)
-                )
+            self.history.replace(scd2.apply_runs(self.history.read(), revisions, zones.ZONE_KEY, zones.ZONE_CHECK_COLS, run_col))
         return self.history.read().count()
 
     def snapshot_seed(self, seed: DataFrame, as_of) -> int:
@@ -125,17 +131,29 @@ class Build:
         return self.history.read().count()
 
     def stage(self, raw: DataFrame) -> int:
-        staging.stage_increment(self.staged, raw)
+        """Stage the rows of ``raw`` that landed since the last call."""
+        process_new_landings(self.spark, raw, self.landings, self.stage_rows)
         return self.staged.read().count()
 
-    def enrich(self) -> int:
-        """Re-label every staged trip with the current zones and store it.
+    def stage_rows(self, rows: DataFrame) -> None:
+        """Stage these raw rows; repeating them changes nothing."""
+        self.changes.note(self.staged.partitions_of(staging.keyed_rows(rows)) if self.staged.exists() else None)
+        staging.stage_versions(self.staged, rows)
 
-        Staging only ever grows, so upserting every enriched trip by key is
-        the same as replacing the table; it is replaced partition by
-        partition without a join against the old rows.
-        """
-        self.enriched.overwrite(enrich.enrich_trips(self.staged.read(), self.history.read()))
+    def enrich(self) -> int:
+        """Label the trips of changed months with the current zones; all trips
+        if a label changed since the last call."""
+        current = zones.current_zones(self.history.read()).select("locationid", "borough", "zone")
+        known = self.labels.exists() and self.enriched.exists()
+        if not known or not _same_rows(self.labels.read(), current):
+            self.changes.note(None)
+        ids, months = self.changes.pending("enrich_trips")
+        if months is None:
+            self.enriched.overwrite(enrich.enrich_trips(self.staged.read(), self.history.read()))
+            self.labels.replace(current)
+        elif months:
+            self.enriched.replace_partitions(enrich.enrich_trips(self.staged.read_partitions(months), self.history.read()), months)
+        self.changes.follow("enrich_trips", ids)
         return self.enriched.read().count()
 
     def mart(self, name: str) -> int:
@@ -144,17 +162,43 @@ class Build:
         The monthly mart runs after the anomaly mart and counts the same
         flag, evaluated in place: ``trip_id`` is unique in both tables, so
         this equals joining the anomaly table back and avoids a shuffle join
-        of two trip-sized tables.
+        of two trip-sized tables. The revenue mart changes only in the months
+        whose trips changed.
         """
+        if name == "business_performance":
+            return self._performance()
         source = self.enriched.read()
         df = marts.monthly_performance(source) if name == "monthly_performance" else GOLD_MARTS[name](source)
         return self.layers.save("gold", name, df)
 
+    def _performance(self) -> int:
+        name = "business_performance"
+        ids, months = self.changes.pending(name)
+        if months is None or not self.spark.catalog.tableExists(self.layers.table_name("gold", name)):
+            rows = self.layers.save("gold", name, marts.business_performance(self.enriched.read()))
+        else:
+            kept = self.layers.read("gold", name)
+            if months:
+                fresh = marts.business_performance(self.enriched.read_partitions(months))
+                # the table can't be replaced while it is read
+                self.layers.save("gold", name, stored(kept.where(~in_months(months, "report_month")).unionByName(fresh)))
+            rows = self.layers.read("gold", name).count()
+        self.changes.follow(name, ids)
+        return rows
+
+    def refresh(self, raw: DataFrame) -> None:
+        """Bring new landings as far as the monthly revenue mart."""
+        self.stage(raw)
+        self.enrich()
+        self.mart("business_performance")
+
     # -- tests -------------------------------------------------------------
 
     def test(self, step: str) -> DataFrame:
         if step == "unique_stage_trips_trip_id":
-            return check_unique(self.staged.read(), "trip_id")
+            # a key fixes its month, so only months that aren't enriched yet can hold new repeats
+            months = self.changes.pending("enrich_trips")[1]
+            return check_unique(self.staged.read() if months is None else self.staged.read_partitions(months), "trip_id")
         if step == "not_null_stage_trips_trip_id":
             return check_not_null(self.staged.read(), "trip_id")
         bp = self.layers.read("gold", "business_performance")

@@ -7,9 +7,11 @@ last. Fares become ``decimal(16,2)``; hour and weekday are read from the
 pickup time as written. Nothing is filtered: negative fares and durations
 pass through.
 
-Three ways to load it:
+Four ways to load it:
 
 * :func:`stage_trips` - everything at once, one row per key;
+* :func:`stage_versions` - landing by landing, late rows and corrections
+  included, with the same result as everything at once;
 * :func:`stage_increment` - the daily job: read the table's high-water mark,
   keep only newer rows, upsert them by key;
 * :func:`replay_landings` - the result of running the daily job once per
@@ -54,6 +56,10 @@ DEDUP_ORDER = [
     "dropoff_location_id",
 ]
 
+# Stored beside the staging columns where versions are ranked: the fare as
+# delivered, since two fares can round to the same cents.
+VERSION_COLUMNS = ("fare_amount",)
+
 
 def keyed_rows(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Yellow rows as typed model keys plus ``trip_id`` (and any ``extra`` raw columns)."""
@@ -64,8 +70,8 @@ def keyed_rows(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     return typed.select(key.alias("trip_id"), *typed.columns)
 
 
-def shape(rows: DataFrame) -> DataFrame:
-    """Typed, keyed rows to the nine staging columns."""
+def shape(rows: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Typed, keyed rows to the nine staging columns (and any ``extra`` ones)."""
     return rows.select(
         "trip_id",
         format_currency(F.col("fare_amount")).alias("fare_usd"),
@@ -76,6 +82,7 @@ def shape(rows: DataFrame) -> DataFrame:
         "dropoff_location_id",
         pickup_hour(F.col("pickup_datetime")).alias("pickup_hour"),
         day_name(F.col("pickup_datetime")).alias("day_of_week"),
+        *extra,
     )
 
 
@@ -90,18 +97,34 @@ def stage_trips(raw: DataFrame) -> DataFrame:
     return shape(dedupe(keyed_rows(raw)))
 
 
-def staging_table(spark, path: str) -> ParquetTable:
+def pickup_month(df: DataFrame):
+    """Calendar month of the pickup as ``yyyymm``; NULL for a NULL pickup."""
+    return F.year("pickup_datetime") * 100 + F.month("pickup_datetime")
+
+
+def staging_table(spark, path: str, hidden: tuple[str, ...] = (), name: str | None = None) -> ParquetTable:
     """The stored staging table, partitioned by pickup month (``yyyymm``).
 
     The key holds the pickup time, so a key never changes month and an
-    upsert rewrites only the months its batch touches.
+    upsert rewrites only the months its batch touches. ``hidden`` columns are
+    stored to rank later versions of a trip against the stored one.
     """
-    return ParquetTable(
-        spark,
-        path,
-        partition_col="pickup_month",
-        partition_of=lambda df: (F.year("pickup_datetime") * 100 + F.month("pickup_datetime")),
-    )
+    return ParquetTable(spark, path, partition_col="pickup_month", partition_of=pickup_month, hidden=hidden, name=name)
+
+
+def stage_versions(table: ParquetTable, raw_batch: DataFrame, by_landing: bool = False) -> None:
+    """Bring the greatest version of each trip in ``raw_batch`` into the table.
+
+    A stored trip gives way only to a version that ranks above it by the
+    staging tie-break order, so late rows and corrections count and the table
+    equals staging everything at once, however the rows are cut into batches.
+    With ``by_landing`` a later landing ranks above that order. The table
+    needs the hidden columns of :data:`VERSION_COLUMNS` (and ``landed_at``).
+    """
+    order = ["landed_at", *DEDUP_ORDER] if by_landing else DEDUP_ORDER
+    extra = ("landed_at",) if by_landing else ()
+    versions = shape(dedupe(keyed_rows(raw_batch, extra), order), VERSION_COLUMNS + extra)
+    table.upsert(versions, "trip_id", order=order)
 
 
 def high_water_mark(table: ParquetTable):

@@ -53,14 +53,6 @@ def write_bronze(raw: DataFrame, table_path: str, quarantine_path: str) -> DataF
     return good
 
 
-def register_table(spark: SparkSession, name: str, path: str, partitioned: bool = True) -> None:
-    """Register an external Parquet table over ``path`` and discover its partitions."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'")
-    if partitioned:
-        spark.catalog.recoverPartitions(name)
-    spark.catalog.refreshTable(name)
-
-
 def partition_report(table: DataFrame) -> DataFrame:
     """Rows per written partition, named as the file names give them."""
     return table.groupBy(F.col("type").alias("taxi_type"), "year", "month").agg(F.count(F.lit(1)).alias("rows"))
@@ -96,24 +88,3 @@ def read_landed_type(spark: SparkSession, root: str, taxi_type: str, schema=None
     except Exception:  # an empty or flat root may not infer a partition schema
         pass
     return reader.option("pathGlobFilter", f"{taxi_type}_tripdata_*.parquet").option("recursiveFileLookup", "true").parquet(root)
-
-
-def read_conformed(spark: SparkSession, paths: list[str], schema) -> DataFrame:
-    """Read files whose column types drift (int against long, say) as one table.
-
-    Files are grouped by their own footer schema; each group is read on its
-    own, cast to ``schema`` (absent columns become NULL, names match without
-    case) and the groups are unioned. Only footers are read to group them.
-    """
-    from cabflow.operators.tables import conform
-
-    groups: dict[str, list[str]] = {}
-    for p in paths:
-        groups.setdefault(spark.read.parquet(p).schema.simpleString(), []).append(p)
-    parts = [conform(spark.read.parquet(*files), schema) for files in groups.values()]
-    if not parts:
-        return spark.createDataFrame([], schema)
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out

@@ -31,6 +31,9 @@ class Inputs:
     def origin_files(self) -> DataFrame:
         return self.table("origin_files")
 
+    def origin_bodies(self) -> DataFrame:
+        return self.table("origin_bodies")
+
     def landed_objects(self) -> DataFrame:
         return self.table("landed_objects")
 

@@ -101,16 +101,6 @@ def read_new_landings(df: DataFrame, after=None) -> DataFrame:
     return df.where(F.col("landed_at") > wall_clock(after))
 
 
-def next_landing_mark(new_rows: DataFrame, previous=None):
-    """The next landing watermark: the largest ``landed_at`` read, else ``previous``.
-
-    Call it only after ``new_rows`` have been processed and stored, so a
-    crash in between re-reads the same files rather than skipping them.
-    """
-    latest = new_rows.agg(F.max("landed_at").alias("m")).first()["m"]
-    return latest if latest is not None else previous
-
-
 def read_landing_mark(spark: SparkSession, state_path: str):
     """The stored landing watermark, or None before the first run."""
     from pyspark.errors import AnalysisException
@@ -123,18 +113,19 @@ def read_landing_mark(spark: SparkSession, state_path: str):
 
 
 def process_new_landings(spark: SparkSession, raw: DataFrame, state_path: str, process) -> object:
-    """Read rows landed after the stored mark, hand them to ``process``, then
-    store the new mark.
+    """Hand the rows landed after the stored mark to ``process``, then store the new mark.
 
-    The mark is written only after ``process`` returns, so a failure in
-    between re-reads the same files on the next run instead of losing them.
-    ``process`` must be safe to repeat for the same rows (an upsert is).
-    Returns the new mark.
+    The new mark is read before the rows, so files that land meanwhile wait for
+    the next run. It is stored only after ``process`` returns: a failure in
+    between reads the same files again instead of losing them, so ``process``
+    must be safe to repeat for the same rows (an upsert is). Returns the new
+    mark; without new rows ``process`` isn't called.
     """
     mark = read_landing_mark(spark, state_path)
     rows = read_new_landings(raw, mark)
-    process(rows)
-    new_mark = next_landing_mark(rows, mark)
-    if new_mark is not None and new_mark != mark:
-        spark.createDataFrame([(new_mark,)], "landed_at timestamp_ntz").write.mode("append").parquet(state_path)
-    return new_mark
+    latest = rows.agg(F.max("landed_at").alias("m")).first()["m"]
+    if latest is None:
+        return mark
+    process(rows.where(F.col("landed_at") <= wall_clock(latest)))
+    spark.createDataFrame([(latest,)], "landed_at timestamp_ntz").write.mode("append").parquet(state_path)
+    return latest
