@@ -387,17 +387,21 @@ def origin_availability_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.origin_availability_report(Inputs(spark, data_dir).origin_files())
 
 
+def _write_bronze(layers: Layers, raw: DataFrame) -> None:
+    from cabflow.sources import bronze
+
+    path = layers.table_path("bronze", "trip_records")
+    bronze.write_bronze(raw, path, f"{layers.root}/quarantine/trip_records")
+    layers.register_external("bronze", "trip_records", path, partitioned=True)
+
+
 def write_bronze_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write raw rows as a partitioned bronze table, register it, report partitions."""
-    from cabflow.session import run_dir
     from cabflow.sources import bronze
 
-    root = run_dir(spark, "bronze")
-    layers = Layers(spark, root, env="prod", prefix=_isolated_prefix(root))
+    layers = _layers(spark, "bronze")
     layers.create(["bronze"])
-    path = layers.table_path("bronze", "trip_records")
-    bronze.write_bronze(Inputs(spark, data_dir).trip_records(), path, f"{root}/quarantine/trip_records")
-    layers.register_external("bronze", "trip_records", path, partitioned=True)
+    _write_bronze(layers, Inputs(spark, data_dir).trip_records())
     return bronze.partition_report(layers.read("bronze", "trip_records"))
 
 
@@ -464,19 +468,33 @@ def table_catalog_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_catalog(spark, layers.database("bronze"))
 
 
-def publish_model_view(spark: SparkSession, data_dir: str, view: str = "business_performance_view") -> DataFrame:
-    """Publish business performance as a view over the stored enriched table."""
-    from cabflow.plans.build import BUSINESS_PERFORMANCE_VIEW_SQL, Build
+def publish_model_view(spark: SparkSession, data_dir: str, view: str | None = None, model: str = "business_performance") -> DataFrame:
+    """Build the enriched trips and publish ``model`` as a view that follows them."""
+    from cabflow.plans.build import Build
+    from cabflow.plans.views import publish_model
+
+    inputs = Inputs(spark, data_dir)
+    build = Build(_layers(spark, "views"))
+    build.snapshot(inputs.zone_revisions())
+    build.stage(inputs.trip_records())
+    build.enrich()
+    return spark.table(publish_model(build, model, view))
 
-    layers = _layers(spark, "views")
-    b = Build(layers)
-    b.snapshot(Inputs(spark, data_dir).zone_revisions())
-    b.stage(Inputs(spark, data_dir).trip_records())
-    b.enrich()
-    layers.register_external("silver", "enrich_trips", b.enriched.path, partitioned=True)
-    sql = BUSINESS_PERFORMANCE_VIEW_SQL.replace("{enriched}", layers.table_name("silver", "enrich_trips"))
-    name = layers.publish_view("gold", view, sql)
-    return spark.table(name)
+
+def refresh_dev_environment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build prod in all its layers, then replace dev by a copy of it; one row for each object."""
+    from cabflow.plans.build import Build
+    from cabflow.plans.layers import refresh_environment
+    from cabflow.plans.views import publish_model
+
+    inputs = Inputs(spark, data_dir)
+    prod = _layers(spark, "refresh")
+    build = Build(prod)
+    _write_bronze(prod, inputs.trip_records())
+    prod.save("silver", "zone_lookup", inputs.zone_lookup())
+    build.run(inputs.trip_records(), inputs.zone_revisions())
+    publish_model(build, "business_performance")
+    return refresh_environment(prod, Layers(spark, prod.root, env="dev", prefix=prod.prefix))
 
 
 def manage_environment_layers(spark: SparkSession, data_dir: str) -> DataFrame:

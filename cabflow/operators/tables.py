@@ -93,6 +93,11 @@ def guard_schema(target: StructType, batch: DataFrame, policy: str = "fail") ->
     raise ValueError(f"unknown schema change policy: {policy}")
 
 
+def same_rows(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two small tables hold the same rows, repeats included."""
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
 @dataclass
 class ParquetTable:
     """A Parquet folder used as a table, optionally partitioned by a derived column.

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from cabflow.operators import scd2
 from cabflow.operators.joins import stored
 from cabflow.operators.checks import check_at_least_one, check_not_null, check_unique
-from cabflow.operators.tables import ParquetTable
+from cabflow.operators.tables import ParquetTable, same_rows
 from cabflow.plans import enrich, marts, staging, zones
 from cabflow.plans.changes import MonthChanges, in_months
 from cabflow.plans.layers import Layers
@@ -77,11 +77,6 @@ def _upstream(model: str) -> set[str]:
     return seen
 
 
-def _same_rows(a: DataFrame, b: DataFrame) -> bool:
-    """Whether two small tables hold the same rows."""
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
-
-
 class Build:
     """Stored tables of one environment and the steps that refresh them."""
 
@@ -145,7 +140,7 @@ class Build:
         if a label changed since the last call."""
         current = zones.current_zones(self.history.read()).select("locationid", "borough", "zone")
         known = self.labels.exists() and self.enriched.exists()
-        if not known or not _same_rows(self.labels.read(), current):
+        if not known or not same_rows(self.labels.read(), current):
             self.changes.note(None)
         ids, months = self.changes.pending("enrich_trips")
         if months is None:
@@ -250,25 +245,6 @@ def build_all_models(layers: Layers, raw: DataFrame, revisions: DataFrame) -> Da
     return Build(layers).run(raw, revisions)
 
 
-# Spark SQL for business performance over a stored enriched table, for
-# publishing as a view. ``{enriched}`` is the table name.
-BUSINESS_PERFORMANCE_VIEW_SQL = """
-SELECT report_month, pickup_borough, total_trips, total_revenue, total_tips,
-       CAST(CAST(CASE WHEN c < 0 THEN -((2 * abs(c) + total_trips) div (2 * total_trips))
-                      ELSE (2 * abs(c) + total_trips) div (2 * total_trips) END AS DECIMAL(38,0)) * 0.01 AS DECIMAL(27,2))
-         AS avg_revenue_per_trip
-FROM (
-  SELECT CAST(trunc(to_date(pickup_datetime), 'MM') AS TIMESTAMP_NTZ) AS report_month, pickup_borough,
-         count(trip_id) AS total_trips,
-         CAST(sum(fare_usd) AS DECIMAL(26,2)) AS total_revenue,
-         sum(tip_amount) AS total_tips,
-         CAST(sum(fare_usd) * 100 AS DECIMAL(38,0)) AS c
-  FROM {enriched}
-  GROUP BY 1, 2
-) g
-"""
-
-
 def _count_sql(sql: str) -> str:
     return f"(SELECT CAST(count(*) AS BIGINT) FROM ({sql}) c)"
 

@@ -10,7 +10,9 @@ reads prod sources.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,10 +29,6 @@ class Layers:
     env: str = "dev"
     prefix: str = ""
 
-    def schema_name(self, custom: str | None = None, default: str = "silver") -> str:
-        """The layer a model writes to: the trimmed custom name, else the default."""
-        return custom.strip() if custom is not None else default
-
     def database(self, layer: str, env: str | None = None) -> str:
         return f"{self.prefix}{env or self.env}_{layer}".lower()
 
@@ -93,48 +91,88 @@ class Layers:
         return name
 
 
-def _table_info(spark: SparkSession, name: str) -> tuple[str | None, list[str]]:
-    """(location of an external table or None for a managed one, partition columns)."""
-    details = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
-    parts = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
-    external = (details.get("Type") or "").upper() == "EXTERNAL"
-    return (details.get("Location") if external else None), parts
+def _objects(spark: SparkSession, database: str) -> dict[str, str]:
+    """Names in ``database`` and their kind: ``table``, ``external`` or ``view``."""
+    kinds = {"VIEW": "view", "EXTERNAL": "external"}
+    return {t.name: kinds.get(t.tableType, "table") for t in spark.catalog.listTables(database) if not t.isTemporary}
+
+
+def _details(spark: SparkSession, name: str) -> dict[str, str]:
+    return {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+
+
+def _drop(spark: SparkSession, database: str, objects: dict[str, str]) -> None:
+    for name, kind in objects.items():
+        spark.sql(f"DROP {'VIEW' if kind == 'view' else 'TABLE'} IF EXISTS {database}.{name}")
+
+
+def _copy_table(spark: SparkSession, source: str, target: str, kind: str) -> None:
+    """Make ``target`` a table with the declared columns, format and partitions of
+    ``source``: over the same folder if that is external, else over a copy of its rows."""
+    details = _details(spark, source)
+    location = f" LOCATION '{details['Location']}'" if kind == "external" else ""
+    spark.sql(f"CREATE TABLE {target} LIKE {source}{location}")
+    parts = [c.name for c in spark.catalog.listColumns(source) if c.isPartition]
+    if kind == "table" and details["Provider"].lower() != "parquet":
+        spark.table(source).write.insertInto(target)
+    elif kind == "table" and not spark.table(source).isEmpty():
+        # the files may hold more than the declared columns, as those of staging do
+        writer = spark.read.parquet(details["Location"]).write.mode("append")
+        (writer.partitionBy(*parts) if parts else writer).parquet(_details(spark, target)["Location"])
+    if parts:
+        spark.catalog.recoverPartitions(target)
+    spark.catalog.refreshTable(target)
+
+
+def _row_counts(spark: SparkSession, names: list[str]) -> dict[str, int]:
+    """Rows of each table or view, counted in one job."""
+    counts = [spark.table(n).agg(F.count(F.lit(1)).alias("n")).select(F.lit(n).alias("name"), "n") for n in names]
+    return {r["name"]: r["n"] for r in reduce(DataFrame.unionByName, counts).collect()} if counts else {}
 
 
 def clone_layer(spark: SparkSession, source_db: str, target_db: str, target_location: str) -> DataFrame:
     """Make ``target_db`` an independent copy of every table in ``source_db``.
 
-    Target tables missing from the source are dropped. Managed tables are
-    copied with a distributed read and write (with their partitioning), so
-    later writes to either side leave the other unchanged. External tables
-    are re-registered over the same folders and their partitions recovered.
-    Returns ``table_name, source_rows, copied_rows``.
+    Everything in the target goes first. Managed tables are copied with a
+    distributed read and write (with their partitioning), so later writes to
+    either side leave the other unchanged. External tables are re-registered
+    over the same folders. Returns ``table_name, source_rows, copied_rows``.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {target_db} LOCATION '{target_location}'")
-    source_tables = [t for t in spark.catalog.listTables(source_db) if t.tableType != "VIEW" and not t.isTemporary]
-    names = {t.name for t in source_tables}
-    for t in spark.catalog.listTables(target_db):
-        if t.name not in names and not t.isTemporary:
-            kind = "VIEW" if t.tableType == "VIEW" else "TABLE"
-            spark.sql(f"DROP {kind} IF EXISTS {target_db}.{t.name}")
-    report = []
-    for t in source_tables:
-        src, dst = f"{source_db}.{t.name}", f"{target_db}.{t.name}"
-        location, parts = _table_info(spark, src)
-        spark.sql(f"DROP TABLE IF EXISTS {dst}")
-        if location is not None:
-            spark.sql(f"CREATE TABLE {dst} USING parquet LOCATION '{location}'")
-            if parts:
-                spark.catalog.recoverPartitions(dst)
-        else:
-            writer = spark.table(src).write.format("parquet")
-            if parts:
-                writer = writer.partitionBy(*parts)
-            writer.saveAsTable(dst)
-        report.append((t.name, spark.table(src).count(), spark.table(dst).count()))
+    _drop(spark, target_db, _objects(spark, target_db))
+    tables = {name: kind for name, kind in _objects(spark, source_db).items() if kind != "view"}
+    for name, kind in tables.items():
+        _copy_table(spark, f"{source_db}.{name}", f"{target_db}.{name}", kind)
+    rows = _row_counts(spark, [f"{db}.{name}" for name in tables for db in (source_db, target_db)])
+    report = [(name, rows[f"{source_db}.{name}"], rows[f"{target_db}.{name}"]) for name in tables]
     return spark.createDataFrame(report, "table_name string, source_rows bigint, copied_rows bigint")
 
 
+def refresh_environment(source: Layers, target: Layers) -> DataFrame:
+    """Replace all layers of ``target`` by an independent copy of ``source``'s.
+
+    Tables are copied as in :func:`clone_layer`. Views are made anew over the
+    target's own tables, after all of these are there. Returns one row per
+    object: ``layer, object_name, kind, prod_rows, dev_rows``, with the rows of
+    ``source`` and of ``target``.
+    """
+    spark = source.spark
+    target.create()
+    objects = {layer: _objects(spark, source.database(layer)) for layer in LAYERS}
+    for layer in LAYERS:
+        clone_layer(spark, source.database(layer), target.database(layer), target.location(layer))
+    for layer, found in objects.items():
+        for name in (n for n, kind in found.items() if kind == "view"):
+            text = _details(spark, source.table_name(layer, name))["View Text"]
+            for other in LAYERS:
+                text = re.sub(rf"(?<![\w.`])`?{source.database(other)}`?\.", f"{target.database(other)}.", text)
+            target.publish_view(layer, name, text)
+    named = [(layer, name, kind) for layer, found in objects.items() for name, kind in found.items()]
+    rows = _row_counts(spark, [env.table_name(layer, name) for layer, name, _ in named for env in (source, target)])
+    report = [(layer, name, kind, rows[source.table_name(layer, name)], rows[target.table_name(layer, name)]) for layer, name, kind in named]
+    return spark.createDataFrame(report, "layer string, object_name string, kind string, prod_rows bigint, dev_rows bigint")
+
+
 def table_catalog(spark: SparkSession, database: str) -> DataFrame:
     """One row per column of every table in ``database``, with its row count.
 

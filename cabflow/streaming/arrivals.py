@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -38,3 +40,12 @@ def check_batch_files(spark: SparkSession, batch: DataFrame, expected: StructTyp
         diff = schema_diff(expected, spark.read.parquet(path).schema)
         if diff:
             raise SchemaChangeError(f"landed file {path} changed columns: {diff}")
+
+
+def run_to_end(stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Apply every file not yet in the checkpoint in micro-batches, then stop."""
+    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    query = writer.start()
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))

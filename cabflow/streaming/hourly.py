@@ -10,15 +10,16 @@ instead of disappearing. Kept rows are counted per hour window and zone.
 Spark's built-in windowed aggregation drops late data only when its whole
 window is closed and cannot hand the dropped rows over, so the watermark is
 tracked explicitly. Late rows never raise the maximum (they lie below it),
-so each arrival's watermark is a running maximum over arrivals: a set of
-arrivals is classified in one pass, whether they come one per micro-batch
-or all at once (:func:`classify`).
+so each arrival's watermark is a running maximum over earlier arrivals: a set of
+arrivals is classified in one pass (:func:`classify`). The greatest pickup is
+kept for each arrival, so an arrival of several files may be spread over
+micro-batches, and a micro-batch may hold several arrivals.
 
 State, under one folder, written so that a replayed micro-batch rewrites
 what it wrote before:
 
-* ``marks/batch=N``      greatest kept pickup after batch N (the commit mark,
-                         written last);
+* ``marks/batch=N``      greatest kept pickup of each arrival in batch N (the
+                         commit mark, written last);
 * ``open/slot=S``        counts of windows that may still change, in two
                          alternating slots (batch N reads slot of N-1, writes
                          its own);
@@ -38,9 +39,9 @@ from pyspark.sql import functions as F
 from cabflow.functions.time import wall_clock
 from pyspark.sql.types import StructType
 
-from cabflow.operators.joins import join_stored
+from cabflow.operators.joins import join_stored, stored
 from cabflow.sources.trips import yellow_rows
-from cabflow.streaming.arrivals import trip_file_stream
+from cabflow.streaming.arrivals import run_to_end, trip_file_stream
 
 QUARANTINE_COLUMNS = ["source_file", "landed_at", "tpep_pickup_datetime", "pulocationid", "reason", "watermark"]
 
@@ -50,29 +51,31 @@ def hour_start(ts: Column) -> Column:
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
 
 
-def classify(rows: DataFrame, prior_max, delay: datetime.timedelta, landing_col: str = "landed_at") -> DataFrame:
+MARKS = "batch_id bigint, landed_at timestamp_ntz, max_pickup timestamp_ntz"
+
+
+def arrival_marks(rows: DataFrame) -> DataFrame:
+    """``landed_at`` and ``max_pickup``, the greatest usable pickup, of each arrival."""
+    pickup = F.col("tpep_pickup_datetime")
+    return yellow_rows(rows).groupBy("landed_at").agg(F.max(F.when(pickup <= F.col("landed_at"), pickup)).alias("max_pickup"))
+
+
+def classify(rows: DataFrame, marks: DataFrame, delay: datetime.timedelta) -> DataFrame:
     """Yellow rows with ``reason`` (NULL when kept) and ``watermark`` at arrival.
 
-    ``prior_max`` is the greatest kept pickup before these arrivals (None at
-    the start). Arrivals are the distinct ``landing_col`` values, applied in
-    order; their count is small (one per landed file), so the per-arrival
-    marks are a small table joined back by broadcast.
+    ``marks`` holds :func:`arrival_marks` of these and all earlier rows, in one
+    or more rows for each arrival. Arrivals are the distinct ``landed_at``
+    values, applied in order; there is one per landing, so ordering them is a
+    small window.
     """
-    y = yellow_rows(rows)
     pickup = F.col("tpep_pickup_datetime")
-    usable = pickup.isNotNull() & ~(pickup > F.col(landing_col))
-    per_arrival = y.groupBy(landing_col).agg(F.max(F.when(usable, pickup)).alias("__arrival_max"))
-    earlier = Window.orderBy(landing_col).rowsBetween(Window.unboundedPreceding, -1)
-    seed = wall_clock(prior_max)
-    seconds = int(delay.total_seconds())
-    marks = per_arrival.select(
-        landing_col,
-        F.timestamp_add("SECOND", F.lit(-seconds), F.greatest(F.max("__arrival_max").over(earlier), seed)).alias("watermark"),
-    )
-    j = join_stored(y, marks, [landing_col])
+    earlier = Window.orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
+    highest = marks.groupBy("landed_at").agg(F.max("max_pickup").alias("max_pickup")).select("landed_at", F.max("max_pickup").over(earlier).alias("before"))
+    watermark = F.timestamp_add("SECOND", F.lit(-int(delay.total_seconds())), F.col("before"))
+    j = join_stored(yellow_rows(rows), highest.select("landed_at", watermark.alias("watermark")), ["landed_at"])
     reason = (
         F.when(pickup.isNull(), F.lit("null_pickup"))
-        .when(pickup > F.col(landing_col), F.lit("pickup_after_landing"))
+        .when(pickup > F.col("landed_at"), F.lit("pickup_after_landing"))
         .when(pickup < F.col("watermark"), F.lit("late"))
     )
     return j.withColumn("reason", reason)
@@ -88,7 +91,7 @@ def hourly_counts(kept: DataFrame) -> DataFrame:
 
 def batch_hourly_pickups(raw: DataFrame, delay: datetime.timedelta) -> tuple[DataFrame, DataFrame]:
     """All arrivals at once: (hourly counts of kept rows, quarantined rows)."""
-    classified = classify(raw, None, delay)
+    classified = classify(raw, arrival_marks(raw), delay)
     kept = classified.where(F.col("reason").isNull())
     return hourly_counts(kept), classified.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
@@ -107,62 +110,42 @@ class HourlyPickupStream:
         except AnalysisException:
             return None
 
-    def _committed(self, before: int | None = None) -> tuple[int | None, object]:
-        """(last committed batch id, greatest kept pickup) as of ``before``."""
+    def _marks(self) -> DataFrame:
         marks = self._read("marks")
-        if marks is None:
-            return None, None
-        if before is not None:
-            marks = marks.where(F.col("batch_id") < before)
-        row = marks.agg(F.max("batch_id").alias("b"), F.max("max_pickup").alias("m")).first()
-        return row["b"], row["m"]
+        return self.spark.createDataFrame([], MARKS) if marks is None else marks.select("batch_id", "landed_at", "max_pickup")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        last, prior_max = self._committed(before=batch_id)
-        classified = classify(batch, prior_max, self.delay).cache()
+        known = self._marks().where(F.col("batch_id") < batch_id)
+        last = known.agg(F.max("batch_id")).first()[0]
+        marks = stored(known.select("landed_at", "max_pickup").unionByName(arrival_marks(batch)))
+        classified = classify(batch, marks, self.delay).cache()
         try:
             quarantine = classified.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
             quarantine.write.mode("overwrite").parquet(f"{self.root}/quarantine/batch={batch_id}")
-            kept = classified.where(F.col("reason").isNull())
-            new_max = kept.agg(F.max("tpep_pickup_datetime")).first()[0]
-            top = max([m for m in (prior_max, new_max) if m is not None], default=None)
-            counts = hourly_counts(kept)
-            if last is not None:
-                previous = self._read(f"open/slot={last % 2}")
-                if previous is not None:
-                    counts = previous.unionByName(counts)
+            counts = hourly_counts(classified.where(F.col("reason").isNull()))
+            previous = None if last is None else self._read(f"open/slot={last % 2}")
+            if previous is not None:
+                counts = previous.unionByName(counts)
             merged = counts.groupBy("window_start", "window_end", "pulocationid").agg(F.sum("trips").alias("trips"))
-            if top is not None:
-                wm = wall_clock(top - self.delay)
-                closed = merged.where(F.col("window_end") <= wm)
-                still_open = merged.where(F.col("window_end") > wm)
-            else:
-                closed = merged.limit(0)
-                still_open = merged
-            closed.write.mode("overwrite").parquet(f"{self.root}/emitted/batch={batch_id}")
-            still_open.write.mode("overwrite").parquet(f"{self.root}/open/slot={batch_id % 2}")
-            self.spark.createDataFrame([(batch_id, top)], "batch_id bigint, max_pickup timestamp_ntz").write.mode(
-                "overwrite"
-            ).parquet(f"{self.root}/marks/batch={batch_id}")
+            # more files of the latest arrival may follow, so windows close by what landed before it
+            newest = marks.agg(F.max("landed_at")).first()[0]
+            before = marks.where(F.col("landed_at") < wall_clock(newest)).agg(F.max("max_pickup")).first()[0]
+            closed = F.lit(False) if before is None else F.col("window_end") <= wall_clock(before - self.delay)
+            merged.where(closed).write.mode("overwrite").parquet(f"{self.root}/emitted/batch={batch_id}")
+            merged.where(~closed).write.mode("overwrite").parquet(f"{self.root}/open/slot={batch_id % 2}")
+            own = arrival_marks(batch).select(F.lit(batch_id).cast("bigint").alias("batch_id"), "landed_at", "max_pickup")
+            commit = self.spark.createDataFrame([(batch_id, None, None)], MARKS)  # also for a batch without yellow rows
+            own.unionByName(commit).coalesce(1).write.mode("overwrite").parquet(f"{self.root}/marks/batch={batch_id}")
         finally:
             classified.unpersist()
 
     def run(self, landing_glob: str, checkpoint: str, schema: StructType, max_files_per_trigger: int = 1) -> None:
         """Process every landed file not yet in the checkpoint, then stop."""
-        query = (
-            trip_file_stream(self.spark, landing_glob, schema, max_files_per_trigger)
-            .writeStream.foreachBatch(self.apply)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise RuntimeError(str(query.exception()))
+        run_to_end(trip_file_stream(self.spark, landing_glob, schema, max_files_per_trigger), self.apply, checkpoint)
 
     def windows(self) -> DataFrame:
         """Every window so far: emitted (final) ones and those still open."""
-        last, _ = self._committed()
+        last = self._marks().agg(F.max("batch_id")).first()[0]
         cols = ["window_start", "window_end", "pulocationid", "trips"]
         emitted = self._read("emitted")
         parts = [] if emitted is None else [emitted.select(*cols)]

@@ -1,37 +1,33 @@
-"""Streaming staging: upsert each arrival of trip files by trip key.
+"""Streaming staging: upsert the trips of landed files by trip key.
 
-Each micro-batch is reduced to one row per key (the latest landing in the
-batch wins, ties as in batch staging) and upserted into the staging table.
-There is no high-water filter: every key of every arrival lands. Optionally
-the monthly borough mart is kept current: after each upsert, the mart rows
-of the months the batch touched are recomputed from the staging table.
+Of a trip's versions the one that landed last counts, ties within a landing as in
+batch staging. The table stores each trip's landing time, so the result depends
+neither on how many files a landing has nor on how files share micro-batches.
+There is no high-water filter: every key of every arrival lands.
+
+Optionally the monthly borough mart is kept current: after each upsert, the mart
+rows of the months the batch touched are recomputed from the staging table.
 Because the key holds the pickup time, a replaced trip version always lies
 in the same month as its replacement, so those months are all that can
 change. Recomputing (rather than adding deltas) makes a replayed batch
-harmless: the mart never counts a trip twice.
+harmless: the mart never counts a trip twice. When a zone was renamed or moved
+since the last run, all months are recomputed first.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cabflow.operators.joins import stored
-from cabflow.operators.latest import latest_per_key
-from cabflow.operators.tables import ParquetTable
+from cabflow.operators.tables import ParquetTable, same_rows
 from cabflow.plans import enrich, marts, staging
+from cabflow.plans.changes import in_months
 from cabflow.plans.enrich import ENRICHED_CTE_BODY
 from cabflow.plans.marts import BUSINESS_PERFORMANCE_BODY
 from cabflow.plans.sqltext import compose
-from cabflow.plans.zones import ZONE_HISTORY_SQL
-from cabflow.streaming.arrivals import check_batch_files, trip_file_stream
-
-
-def stage_arrivals(rows: DataFrame, landing_col: str = "landed_at") -> DataFrame:
-    """One staged row per key of a set of arrivals; the latest arrival wins."""
-    keyed = staging.keyed_rows(rows, extra=(landing_col,))
-    return staging.shape(latest_per_key(keyed, "trip_id", [landing_col] + staging.DEDUP_ORDER))
+from cabflow.plans.zones import ZONE_HISTORY_SQL, current_zones
+from cabflow.streaming.arrivals import check_batch_files, run_to_end, trip_file_stream
 
 
 class StagingStream:
@@ -40,8 +36,9 @@ class StagingStream:
     def __init__(self, spark: SparkSession, root: str, zone_history: DataFrame | None = None, raw_schema: StructType | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.table = staging.staging_table(spark, f"{self.root}/stage_trips")
+        self.table = staging.staging_table(spark, f"{self.root}/stage_trips", hidden=staging.VERSION_COLUMNS + ("landed_at",))
         self.mart = ParquetTable(spark, f"{self.root}/business_performance")
+        self.labels = ParquetTable(spark, f"{self.root}/zone_labels")
         # the zone history is a dimension: write it once instead of
         # recomputing it in every micro-batch
         self.zone_history = None if zone_history is None else stored(zone_history)
@@ -51,37 +48,35 @@ class StagingStream:
         """Upsert one micro-batch; refresh the mart months it touched."""
         if self.raw_schema is not None:
             check_batch_files(self.spark, batch, self.raw_schema)
-        staged = stage_arrivals(batch)
-        self.table.upsert(staged, "trip_id", policy="fail")
+        staging.stage_versions(self.table, batch, by_landing=True)
         if self.zone_history is not None:
-            self._refresh_mart(staged)
-
-    def _refresh_mart(self, staged: DataFrame) -> None:
-        month = F.year("pickup_datetime") * 100 + F.month("pickup_datetime")
-        stored = self.spark.read.parquet(self.table.path)
-        # only the months of this batch are read back (partition pruning)
-        in_touched = self.table.touched_partitions(stored, staged.withColumn("pickup_month", month)).drop("pickup_month")
-        fresh = marts.business_performance(enrich.enrich_trips(in_touched, self.zone_history))
-        if not self.mart.exists():
-            self.mart.overwrite(fresh)
+            months = self.table.partitions_of(staging.keyed_rows(batch))
+            if months or not self.mart.exists():
+                self._refresh_mart(months)
+
+    def _performance(self, staged: DataFrame) -> DataFrame:
+        return marts.business_performance(enrich.enrich_trips(staged, self.zone_history))
+
+    def _refresh_mart(self, months: list) -> None:
+        fresh = self._performance(self.table.read_partitions(months))
+        if self.mart.exists():
+            fresh = self.mart.read().where(~in_months(months, "report_month")).unionByName(fresh)
+        self.mart.replace(fresh)
+
+    def relabel(self) -> None:
+        """Recompute the whole mart if a zone's current label changed since the last run."""
+        current = current_zones(self.zone_history).select("locationid", "borough", "zone")
+        if self.labels.exists() and same_rows(self.labels.read(), current):
             return
-        months = fresh.select("report_month").distinct()
-        current = self.mart.read()
-        keep = current.join(months, current["report_month"].eqNullSafe(months["report_month"]), "left_anti")
-        self.mart.replace(keep.unionByName(fresh))
+        if self.table.exists():
+            self.mart.replace(self._performance(self.table.read()))
+        self.labels.replace(current)
 
     def run(self, landing_glob: str, checkpoint: str, schema: StructType, max_files_per_trigger: int = 1) -> None:
         """Process every landed file not yet in the checkpoint, then stop."""
-        query = (
-            trip_file_stream(self.spark, landing_glob, schema, max_files_per_trigger)
-            .writeStream.foreachBatch(self.apply)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise RuntimeError(str(query.exception()))
+        if self.zone_history is not None:
+            self.relabel()
+        run_to_end(trip_file_stream(self.spark, landing_glob, schema, max_files_per_trigger), self.apply, checkpoint)
 
     def result(self) -> DataFrame:
         return self.table.read()
