@@ -18,13 +18,6 @@ class SharedFolder:
     def _at(self, name: str):
         return self._jvm.org.apache.hadoop.fs.Path(self._root, name)
 
-    def address(self) -> str:
-        """The folder's full address, as Spark writes it in file paths."""
-        return self._fs.makeQualified(self._root).toString()
-
-    def exists(self) -> bool:
-        return self._fs.exists(self._root)
-
     def holds(self, name: str) -> bool:
         return self._fs.exists(self._at(name))
 

@@ -10,13 +10,11 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
+from datetime import UTC
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from cabflow.sources.files import SharedFolder
 
 WRITTEN = "object_key string, error string"
 
@@ -57,15 +55,22 @@ class Store:
         return size
 
 
+LISTED = "object_key string, size_bytes bigint, landed_at timestamp_ntz"
+
+
 def listing(spark: SparkSession, root: str) -> DataFrame:
-    """``object_key``, ``size_bytes`` and ``landed_at`` of every object below
-    ``root``, from one listing; no content is read. An absent folder is empty."""
-    folder = SharedFolder(spark, root)
-    if not folder.exists():
-        return spark.createDataFrame([], "object_key string, size_bytes bigint, landed_at timestamp_ntz")
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder.path)
-    key = F.expr(f"substring(path, {len(folder.address().rstrip('/')) + 2})")
-    return found.select(key.alias("object_key"), F.col("length").alias("size_bytes"), F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"))
+    """``object_key``, ``size_bytes`` and ``landed_at`` (UTC) of every object below
+    ``root``, empty ones included, from one listing; no content is read. Names
+    that readers ignore are left out. An absent folder is empty."""
+    store = Store(root)
+    found = store.files.get_file_info(fs.FileSelector(store.base, allow_not_found=True, recursive=True))
+    start = len(store.base) + 1
+    rows = [
+        (f.path[start:], f.size, f.mtime.astimezone(UTC).replace(tzinfo=None))
+        for f in found
+        if f.is_file and not f.base_name.startswith(("_", "."))
+    ]
+    return spark.createDataFrame(rows, LISTED)
 
 
 def write_objects(contents: DataFrame, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("trip_records", "zone_lookup", "zone_revisions", "origin_files", "landed_objects", "ingest_runs")
+TABLES = ("trip_records", "zone_lookup", "zone_revisions", "origin_files", "origin_bodies", "landed_objects", "ingest_runs")
 
 
 def data_dir(sf: str = "sf0.01") -> str:
@@ -92,3 +92,11 @@ def compare(spark_df, sql: str, folder: str) -> tuple[bool, str]:
     if missing:
         return False, f"reference lacks columns {missing}"
     return same_multiset(rows_of(left, cols), rows_of(right, cols))
+
+
+def latest_landing_of_each_trip(raw):
+    """Staged trips where a later landing of a key always wins: what the streams should give."""
+    from cabflow.plans import staging
+
+    order = ["landed_at", *staging.DEDUP_ORDER]
+    return staging.shape(staging.dedupe(staging.keyed_rows(raw, ("landed_at",)), order))

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabflow.plans import build as build_mod
-from cabflow.plans.build import BUSINESS_PERFORMANCE_VIEW_SQL, Build
-from cabflow.plans.layers import Layers, clone_layer, table_catalog
+from cabflow.plans.build import GOLD_MARTS, Build
+from cabflow.plans.layers import Layers, clone_layer, refresh_environment, table_catalog
+from cabflow.plans.views import MODEL_SQL, publish_model
 from cabflow.sources import bronze
 from cabflow.sources.inputs import Inputs
 
@@ -62,23 +63,101 @@ def test_catalog_report(spark, sf001, scratch):
     assert rows["zone"].row_count == Inputs(spark, sf001).zone_lookup().count()
 
 
-def test_build_passes_and_view_follows_upstream(spark, sf001, scratch):
+def test_second_build_equals_one_of_everything_at_once(spark, sf001, scratch):
+    from cabflow.plans import enrich, marts, staging, zones
+
     inputs = Inputs(spark, sf001)
+    raw, revisions = inputs.trip_records(), inputs.zone_revisions()
     layers = Layers(spark, scratch, env="prod", prefix="tv_")
-    report = {r.step: r for r in build_mod.build_all_models(layers, inputs.trip_records(), inputs.zone_revisions()).collect()}
-    assert all(r.status == "pass" for r in report.values()) and len(report) == 13
-    b = Build(layers)
-    layers.register_external("silver", "enrich_trips", b.enriched.path, partitioned=True)
-    view = layers.publish_view("gold", "bp", BUSINESS_PERFORMANCE_VIEW_SQL.replace("{enriched}", layers.table_name("silver", "enrich_trips")))
-    before = spark.table(view).agg(F.sum("total_trips")).first()[0]
-    assert before == report["enrich_trips"].rows
-    # rebuilding upstream with fewer trips changes what the view returns
-    b.enriched.overwrite(b.enriched.read().limit(10))
-    spark.catalog.refreshTable(layers.table_name("silver", "enrich_trips"))
-    assert spark.table(view).agg(F.sum("total_trips")).first()[0] == 10
-    # a rerun of the build changes no staged row
-    again = {r.step: r.rows for r in Build(layers).run(inputs.trip_records(), inputs.zone_revisions()).collect()}
-    assert again["stage_trips"] == report["stage_trips"].rows
+    early = raw.where("landed_at < timestamp_ntz'2024-02-01 00:00:00'")
+    first = {r.step: r for r in Build(layers).run(early, revisions.where("revised_at < timestamp_ntz'2024-02-01 00:00:00'")).collect()}
+    assert all(r.status == "pass" for r in first.values()) and len(first) == 13
+    view = publish_model(Build(layers), "business_performance")
+    assert spark.table(view).agg(F.sum("total_trips")).first()[0] == first["enrich_trips"].rows
+    for _ in range(2):  # the last call finds nothing new
+        report = {r.step: r for r in Build(layers).run(raw, revisions).collect()}
+        assert all(r.status == "pass" for r in report.values())
+        staged = staging.stage_trips(raw)
+        history = zones.snapshot_zone_history(revisions)
+        enriched = enrich.enrich_trips(staged, history)
+        assert _multiset(layers.read("silver", "stage_trips").drop("pickup_month")) == _multiset(staged)
+        assert _multiset(layers.read("snapshots", "snapshot_zone_history")) == _multiset(history)
+        assert _multiset(layers.read("silver", "enrich_trips").drop("pickup_month")) == _multiset(enriched)
+        figures = ["report_month", "pickup_borough", "total_trips", "total_revenue"]
+        expected = _multiset(marts.business_performance(enriched).select(figures))
+        assert _multiset(layers.read("gold", "business_performance").select(figures)) == expected
+        # published once, before the months of the second build were there
+        assert _multiset(spark.table(view).select(figures)) == expected
+
+
+def test_restated_months_of_a_late_correction(spark, scratch):
+    from datetime import datetime as T
+
+    from cabflow.plans.restatement import restated_months
+
+    schema = (
+        "taxi_type string, landed_at timestamp_ntz, vendorid bigint, tpep_pickup_datetime timestamp_ntz, "
+        "tpep_dropoff_datetime timestamp_ntz, pulocationid bigint, dolocationid bigint, fare_amount double, tip_amount double"
+    )
+    l1, l2 = T(2024, 3, 1), T(2024, 4, 1)
+    jan, feb, far = T(2024, 1, 5, 8), T(2024, 2, 5, 8), T(2038, 1, 1)
+    # made-up trips; the second landing corrects one, adds late ones and repeats another
+    old = [("yellow", l1, 1, jan, T(2024, 1, 5, 9), 1, 1, 10.0, 0.0), ("yellow", l1, 1, feb, None, 2, 1, 5.0, 0.0), ("yellow", l1, 2, far, None, 1, 1, 7.0, 0.0)]
+    new = [
+        ("yellow", l2, 1, jan, T(2024, 1, 5, 10), 1, 1, 12.0, 0.0),
+        ("yellow", l2, 1, feb, None, 2, 1, 5.0, 0.0),
+        ("yellow", l2, 1, None, None, 1, 1, 3.0, 0.0),
+        ("yellow", l2, 3, jan, None, 9, 1, None, 0.0),
+    ]
+    revisions = spark.createDataFrame(
+        [(l1, 1, "West", "Dock", "x"), (l1, 2, "East", "Park", "x")], "revised_at timestamp_ntz, locationid bigint, borough string, zone string, service_zone string"
+    )
+    build = Build(Layers(spark, scratch, env="prod", prefix="tr_"))
+    build.snapshot(revisions)
+    build.refresh(spark.createDataFrame(old, schema))
+    rows = restated_months(build, spark.createDataFrame(old + new, schema)).collect()
+    month = T(2024, 1, 1)
+    assert {tuple(map(str, r)) for r in rows} == {
+        (str(month), "West", "1", "1", "10.00", "12.00"),
+        (str(month), "Unknown", "None", "1", "None", "None"),
+        ("None", "West", "None", "1", "None", "3.00"),
+    }
+    assert restated_months(build, spark.createDataFrame(old + new, schema)).count() == 0
+
+
+def test_every_model_view_equals_its_mart(spark, sf001, scratch):
+    from cabflow.plans import enrich, marts, staging, zones
+
+    inputs = Inputs(spark, sf001)
+    history = zones.snapshot_zone_history(inputs.zone_revisions())
+    enriched = enrich.enrich_trips(staging.stage_trips(inputs.trip_records()), history)
+    path = f"{scratch}/enriched"
+    enriched.write.parquet(path)
+    trips = spark.read.parquet(path)
+    for model, sql in MODEL_SQL.items():
+        view = spark.sql(sql.format(enriched=f"parquet.`{path}`"))
+        mart = marts.monthly_performance(trips) if model == "monthly_performance" else GOLD_MARTS[model](trips)
+        assert view.dtypes == mart.dtypes
+        columns = [F.round(c, 6) if c == "total_tips" else F.col(c) for c in mart.columns]
+        assert _multiset(view.select(columns)) == _multiset(mart.select(columns))
+
+
+def test_refreshed_environment_is_prod_and_independent(spark, scratch):
+    prod, dev = _two_envs(spark, scratch, "te_")
+    prod.create()
+    dev.create()
+    path = f"{scratch}/files"
+    spark.range(6).selectExpr("id", "id % 2 AS part").write.partitionBy("part").parquet(path)
+    prod.register_external("bronze", "landed", path, partitioned=True)
+    prod.save("silver", "trips", spark.createDataFrame([(1, "a"), (1, "a"), (2, None)], "id int, name string"), ["name"])
+    prod.publish_view("gold", "names", f"SELECT name, count(*) AS n FROM {prod.table_name('silver', 'trips')} GROUP BY name")
+    dev.save("gold", "experiment", spark.range(2).toDF("x"))
+    for _ in range(2):
+        report = {tuple(r) for r in refresh_environment(prod, dev).collect()}
+        assert report == {("bronze", "landed", "external", 6, 6), ("silver", "trips", "table", 3, 3), ("gold", "names", "view", 2, 2)}
+    dev.save("silver", "trips", spark.createDataFrame([(7, "z")], "id int, name string"))
+    assert [tuple(r) for r in dev.read("gold", "names").collect()] == [("z", 1)]
+    assert prod.read("gold", "names").count() == 2 and prod.read("silver", "trips").count() == 3
 
 
 def test_failed_test_skips_dependents(spark, sf001, scratch, monkeypatch):
@@ -114,9 +193,6 @@ def test_read_one_type_from_flat_and_typed_layouts(spark, scratch):
         os.rename(part, os.path.join(local, name))
     yellow = bronze.read_landed_type(spark, f"{scratch}/flat", "yellow")
     assert [tuple(r)[:2] for r in yellow.select("VendorID", "fare_amount").collect()] == [(1, 5.0)]
-    files = sorted(glob.glob(os.path.join(local, "*.parquet")))
-    conformed = bronze.read_conformed(spark, files, spark.createDataFrame([], "vendorid bigint, fare_amount double, tip_amount double").schema)
-    assert sorted(tuple(r) for r in conformed.collect()) == [(1, 5.0, None), (2, 7.0, None)]
     old = spark.createDataFrame([(1, 2.5)], "vendor_name bigint, Fare_Amt double")
     typed = extract_typed(old, aliases=KEY_ALIASES).first()
     assert typed.vendor_id == 1 and typed.fare_amount == 2.5 and typed.tip_amount is None

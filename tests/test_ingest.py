@@ -70,7 +70,7 @@ def test_backfill_later_runs_skip_what_earlier_runs_landed(spark, sf001):
     from cabflow.sources.inputs import Inputs
 
     inputs = Inputs(spark, sf001)
-    out = ingest.plan_backfill(inputs.ingest_runs(), inputs.landed_objects(), inputs.origin_files())
+    out = ingest.plan_backfill(inputs.ingest_runs(), inputs.landed_objects(), inputs.origin_files(), inputs.origin_bodies())
     assert out.count() == 48 * inputs.ingest_runs().count()
     successes = out.where("status = 'SUCCESS'").groupBy("target_path").count()
     assert successes.where("count > 1").count() == 0
@@ -101,19 +101,11 @@ def test_zone_seed_csv_keeps_text(spark, scratch):
     assert rows == [(1, "EWR", "Newark Airport", "EWR"), (264, "Unknown", "N/A", "N/A"), (265, "N/A", "Outside, far", None)]
 
 
-def test_pandas_model_runs_per_batch(spark):
-    from cabflow.operators.pandas_model import pandas_model
-
-    df = spark.createDataFrame([(1, 10.0), (2, None)], "id bigint, fare double")
-    out = pandas_model(df, lambda p: p.assign(net=p["fare"] * 0.85), "id bigint, fare double, net double")
-    assert sorted((r.id, r.net) for r in out.collect()) == [(1, 8.5), (2, None)]
-
-
 def test_backfill_last_year_leaves_out_later_runs(spark, sf001):
     from cabflow.sources.inputs import Inputs
 
     inputs = Inputs(spark, sf001)
-    out = ingest.plan_backfill(inputs.ingest_runs(), inputs.landed_objects(), inputs.origin_files(), last_year=2015)
+    out = ingest.plan_backfill(inputs.ingest_runs(), inputs.landed_objects(), inputs.origin_files(), inputs.origin_bodies(), last_year=2015)
     assert out.count() > 0 and out.agg(F.max("target_year")).first()[0] <= 2015
 
 

@@ -15,7 +15,7 @@ from cabflow.plans import build, enrich, marts, quality, raw_reports, reports, s
 from cabflow.sources import bronze, ingest
 from cabflow.streaming import hourly
 from cabflow.streaming import staging as stream_staging
-from tests.frames import compare
+from tests.frames import compare, latest_landing_of_each_trip
 
 CASES = {
     "stage_trips": staging.STAGED_TRIPS_SQL,
@@ -59,6 +59,7 @@ CASES = {
     "run_data_tests": quality.RUN_DATA_TESTS_SQL,
     "land_trip_files_for_year": ingest.LAND_TRIP_FILES_2024_SQL,
     "backfill_trip_years": ingest.BACKFILL_TRIP_YEARS_SQL,
+    "replace_stale_landings": ingest.STALE_OBJECTS_SQL,
     "landed_object_inventory": ingest.LANDED_OBJECT_INVENTORY_SQL,
     "origin_availability_report": ingest.ORIGIN_AVAILABILITY_REPORT_SQL,
     "write_bronze_partitions": bronze.BRONZE_PARTITIONS_SQL,
@@ -92,13 +93,12 @@ def _stream_batch_equivalent(spark, d, name):
     import datetime
 
     from cabflow.sources.inputs import Inputs
-    from cabflow.streaming.staging import stage_arrivals
 
     raw = Inputs(spark, d).trip_records()
     if name == "stream_stage_trips":
-        return stage_arrivals(raw)
+        return latest_landing_of_each_trip(raw)
     if name == "stream_business_performance":
-        return marts.business_performance(enrich.enrich_trips(stage_arrivals(raw), zones.snapshot_zone_history(Inputs(spark, d).zone_revisions())))
+        return marts.business_performance(enrich.enrich_trips(latest_landing_of_each_trip(raw), zones.snapshot_zone_history(Inputs(spark, d).zone_revisions())))
     counts, quarantined = hourly.batch_hourly_pickups(raw, datetime.timedelta(days=7))
     return counts if name == "stream_hourly_pickup_counts" else quarantined
 

@@ -96,7 +96,7 @@ def test_landing_mark_is_stored_after_processing(spark, sf001, scratch):
     process_new_landings(spark, raw, state, lambda rows: seen.append(rows.count()))
     assert seen == [first_half.count(), raw.count() - first_half.count()]
     process_new_landings(spark, raw, state, lambda rows: seen.append(rows.count()))
-    assert seen[-1] == 0 and read_landing_mark(spark, state) == landings[-1]
+    assert len(seen) == 2 and read_landing_mark(spark, state) == landings[-1]
 
 
 def test_validate_and_stage_passes_only_valid_rows(spark, sf001, scratch):

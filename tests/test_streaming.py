@@ -9,7 +9,10 @@ import time
 from pyspark.sql import functions as F
 
 from cabflow.streaming.hourly import HourlyPickupStream, batch_hourly_pickups
-from cabflow.streaming.staging import StagingStream, stage_arrivals
+from cabflow.plans import zones
+from cabflow.streaming.staging import StagingStream
+from cabflow.streaming.zones import ZoneHistoryStream
+from tests.frames import latest_landing_of_each_trip
 
 T = datetime.datetime
 SCHEMA = (
@@ -18,7 +21,7 @@ SCHEMA = (
 )
 
 
-def _landings(spark, root):
+def _landings(spark, root, cut=False):
     # made-up trips in three landings; the third holds a late row, a NULL
     # pickup, a pickup after its landing and a corrected version of a trip
     l1, l2, l3 = T(2024, 2, 3), T(2024, 3, 3), T(2024, 4, 3)
@@ -33,6 +36,8 @@ def _landings(spark, root):
               ("f3", "yellow", l3, 1, T(2024, 1, 10, 8, 5), T(2024, 1, 10, 8, 30), 5, 6, 11.0, 2.0),
               ("f3", "green", l3, 1, T(2024, 3, 1, 7, 0), T(2024, 3, 1, 7, 9), 6, 5, 7.0, 0.0)],
     }
+    if cut:  # every landing comes in several files
+        files = {f"{name}{i}": [row] for name, rows in files.items() for i, row in enumerate(rows)}
     base = time.time() - 100
     for i, (name, rows) in enumerate(files.items()):
         path = f"{root}/landing/{name}"
@@ -71,6 +76,53 @@ def test_staging_stream_keeps_the_latest_landing(spark, scratch):
     raw, glob = _landings(spark, scratch)
     job = StagingStream(spark, f"{scratch}/tables", raw_schema=raw.schema)
     job.run(glob, f"{scratch}/ck", raw.schema, max_files_per_trigger=1)
-    assert _rows(job.result()) == _rows(stage_arrivals(raw))
+    assert _rows(job.result()) == _rows(latest_landing_of_each_trip(raw))
     corrected = job.result().where(F.col("pickup_datetime") == F.lit(T(2024, 1, 10, 8, 5)))
     assert [float(r.fare_usd) for r in corrected.collect()] == [11.0]
+
+
+def test_results_do_not_depend_on_files_or_micro_batches(spark, scratch):
+    history = spark.createDataFrame(
+        [(5, "West", "Dock", None), (6, "East", "Park", None)], "locationid bigint, borough string, zone string, valid_to timestamp_ntz"
+    )
+    raw, _ = _landings(spark, f"{scratch}/whole")
+    counts, quarantined = batch_hourly_pickups(raw, datetime.timedelta(days=7))
+    performance = None
+    for files in (2, 5):
+        root = f"{scratch}/{files}"
+        _, glob = _landings(spark, root, cut=True)
+        staged = StagingStream(spark, f"{root}/tables", zone_history=history)
+        staged.run(glob, f"{root}/staged", raw.schema, files)
+        assert _rows(staged.result()) == _rows(latest_landing_of_each_trip(raw))
+        performance = performance or _rows(staged.mart_result())
+        assert _rows(staged.mart_result()) == performance
+        hourly = HourlyPickupStream(spark, f"{root}/state")
+        hourly.run(glob, f"{root}/hourly", raw.schema, files)
+        assert _rows(hourly.windows()) == _rows(counts)
+        assert _rows(hourly.quarantined()) == _rows(quarantined)
+    moved = StagingStream(spark, f"{root}/tables", zone_history=history.withColumn("borough", F.lit("North")))
+    moved.run(glob, f"{root}/staged", raw.schema)  # no new file, but every month gets its new borough
+    assert {r.pickup_borough for r in moved.mart_result().collect()} == {"North"}
+
+
+def test_zone_stream_applies_every_waiting_revision(spark, scratch):
+    first, second, third = T(2024, 1, 1), T(2024, 2, 1), T(2024, 3, 1)
+    rows = [
+        [(first, 1, "A", "Old", "x"), (first, 1, "A", "Old", "x"), (first, 2, None, "Bay", "x")],
+        [(second, 1, "A", "Short-lived", "y")],
+        [(third, 1, "A", "Old", "y"), (third, 2, None, "Bay", "z"), (third, 3, "B", "Hill", "x")],
+    ]
+    schema = "revised_at timestamp_ntz, locationid bigint, borough string, zone string, service_zone string"
+    revisions = spark.createDataFrame([r for run in rows for r in run], schema)
+    expected = _rows(zones.snapshot_zone_history(revisions))
+    assert len(expected) == 5
+    for files in (1, 3):
+        stream = ZoneHistoryStream(spark, f"{scratch}/{files}/history")
+        for i, run in enumerate(rows):
+            spark.createDataFrame(run, schema).coalesce(1).write.parquet(f"{scratch}/{files}/landing/{i}")
+            if files == 1:
+                stream.run(f"{scratch}/{files}/landing/*/*.parquet", f"{scratch}/{files}/ck", revisions.schema, files)
+        stream.run(f"{scratch}/{files}/landing/*/*.parquet", f"{scratch}/{files}/ck", revisions.schema, files)
+        assert _rows(stream.result()) == expected
+        stream.apply(revisions.where("locationid = 1"), 99)  # delivered a second time
+        assert _rows(stream.result()) == expected
