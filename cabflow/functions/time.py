@@ -28,6 +28,17 @@ def month_start(ts: Column) -> Column:
     return F.trunc(F.to_date(ts), "month").cast("timestamp_ntz")
 
 
+def hour_start(ts: Column) -> Column:
+    """The timestamp cut to the hour, from its fields (no zone shift)."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
+def micros_of_day(ts: Column) -> Column:
+    """Microseconds since the timestamp's midnight, as written."""
+    seconds = F.date_part(F.lit("SECOND"), ts)
+    return (_minute_of_day(ts).cast("long") * 60_000_000) + (seconds * 1_000_000).cast("long")
+
+
 def _minute_of_day(ts: Column) -> Column:
     return F.hour(ts) * 60 + F.minute(ts)
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.functions.time import wall_clock
-from cabflow.plans import enrich, marts, quality, raw_reports, reports, staging, zones
+from cabflow.plans import enrich, fleet, market, marts, quality, raw_reports, reports, staging, zones
 from cabflow.plans.layers import Layers
 from cabflow.sources.inputs import Inputs
 from cabflow.sources.trips import yellow_rows
@@ -306,6 +306,43 @@ def stage_trips_daily_run(spark: SparkSession, data_dir: str, landing="2024-02-0
     return table.read()
 
 
+def trip_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each staged trip with the landings it was valid between."""
+    from cabflow.plans.versions import TripVersions
+    from cabflow.session import run_dir
+
+    return TripVersions(spark, run_dir(spark, "versions")).update(_raw(spark, data_dir))
+
+
+def zone_hour_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips that start and end in each zone and hour."""
+    return fleet.zone_hour_balance(_staged(spark, data_dir))
+
+
+def peak_trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's most and average trips under way at once."""
+    return fleet.peak_trips_under_way(_staged(spark, data_dir))
+
+
+def taxi_type_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each taxi type's monthly share of trips per pickup borough; the trips of all types are stored."""
+    layers = _layers(spark, "market")
+    layers.create(["silver"])
+    layers.save("silver", "all_trips", market.all_trips(_raw(spark, data_dir)), ["taxi_type"])
+    return market.market_share(layers.read("silver", "all_trips"), _history(spark, data_dir))
+
+
+def compare_dev_with_prod(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changes when trips get the zone labels of their pickup time instead of today's."""
+    from cabflow.operators.compare import compare_tables
+    from cabflow.operators.joins import stored
+    from cabflow.session import run_dir
+
+    staged, history = stored(_staged(spark, data_dir)), stored(_history(spark, data_dir))
+    prod, dev = (stored(label(staged, history)) for label in (enrich.enrich_trips, enrich.enrich_trips_point_in_time))
+    return compare_tables(prod, dev, ["trip_id"], run_dir(spark, "differences"))
+
+
 def staging_rerun_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip keys that change when all landings are applied a second time."""
     return staging.staging_rerun_check(_raw(spark, data_dir))

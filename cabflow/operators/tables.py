@@ -138,9 +138,9 @@ class ParquetTable:
             df = df.drop(self.partition_col)
         return df
 
-    def read_partitions(self, values: Sequence) -> DataFrame:
+    def read_partitions(self, values: Sequence, hidden: bool = False) -> DataFrame:
         """Rows of the partitions with these values (None: the null partition)."""
-        df = self._stored().drop(*self.hidden).where(self._holding(values))
+        df = self._stored().drop(*(() if hidden else self.hidden)).where(self._holding(values))
         return df.drop(self.partition_col) if self.partition_of is not None else df
 
     def _holding(self, values: Sequence) -> Column:

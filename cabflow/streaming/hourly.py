@@ -32,11 +32,11 @@ from __future__ import annotations
 import datetime
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-from cabflow.functions.time import wall_clock
+from cabflow.functions.time import hour_start, wall_clock
 from pyspark.sql.types import StructType
 
 from cabflow.operators.joins import join_stored, stored
@@ -46,11 +46,6 @@ from cabflow.streaming.arrivals import run_to_end, trip_file_stream
 QUARANTINE_COLUMNS = ["source_file", "landed_at", "tpep_pickup_datetime", "pulocationid", "reason", "watermark"]
 
 
-def hour_start(ts: Column) -> Column:
-    """The timestamp cut to the hour, from its fields (no zone shift)."""
-    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
-
-
 MARKS = "batch_id bigint, landed_at timestamp_ntz, max_pickup timestamp_ntz"
 
 
