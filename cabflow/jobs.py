@@ -7,10 +7,13 @@ tables do so under the session's shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.functions.time import wall_clock
+from cabflow.operators.joins import stored
 from cabflow.plans import enrich, fleet, market, marts, quality, raw_reports, reports, staging, zones
 from cabflow.plans.layers import Layers
 from cabflow.sources.inputs import Inputs
@@ -29,6 +32,11 @@ def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.enrich_trips(_staged(spark, data_dir), _history(spark, data_dir))
 
 
+def _stored_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched trips written once, for reports that read them more than once."""
+    return stored(_enriched(spark, data_dir))
+
+
 def stage_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver staging table from all raw rows."""
     return _staged(spark, data_dir)
@@ -129,12 +137,12 @@ def refund_summary_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fare_zscore_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips more than three deviations from their month-borough mean fare."""
-    return reports.fare_zscore_anomalies(_enriched(spark, data_dir))
+    return reports.fare_zscore_anomalies(_stored_trips(spark, data_dir))
 
 
 def fare_iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips outside 1.5 interquartile ranges of their borough's fares."""
-    return reports.fare_iqr_outliers(_enriched(spark, data_dir))
+    return reports.fare_iqr_outliers(_stored_trips(spark, data_dir))
 
 
 def trip_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,15 +157,20 @@ def fare_percentiles_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickup zones with at least one percent of all trips."""
-    return reports.approx_top_pickup_zones(_enriched(spark, data_dir))
+    return reports.approx_top_pickup_zones(_stored_trips(spark, data_dir))
 
 
 def layer_totals_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enriched totals against both monthly marts."""
-    enriched = _enriched(spark, data_dir)
-    return reports.layer_totals_reconciliation(
-        enriched, marts.business_performance(enriched), marts.monthly_performance(enriched)
-    )
+    """Totals of the stored enriched trips against both stored monthly marts."""
+    from cabflow.plans.build import Build
+
+    inputs = Inputs(spark, data_dir)
+    build = Build(_layers(spark, "reconciliation"))
+    build.snapshot(inputs.zone_revisions())
+    build.refresh(inputs.trip_records())
+    build.mart("monthly_performance")
+    stored_marts = [build.layers.read("gold", m) for m in ("business_performance", "monthly_performance")]
+    return reports.layer_totals_reconciliation(build.enriched.read(), *stored_marts)
 
 
 def enrich_trips_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,7 +273,7 @@ def trip_quality_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of the four declared data tests."""
-    staged = _staged(spark, data_dir)
+    staged = stored(_staged(spark, data_dir))
     return quality.run_data_tests(staged, marts.business_performance(enrich.enrich_trips(staged, _history(spark, data_dir))))
 
 
@@ -306,6 +319,53 @@ def stage_trips_daily_run(spark: SparkSession, data_dir: str, landing="2024-02-0
     return table.read()
 
 
+# Raw columns that staging gets beyond its own when none are named.
+ADDED_COLUMNS = ("trip_distance", "passenger_count", "payment_type", "total_amount")
+
+
+def add_staging_columns(spark: SparkSession, data_dir: str, columns=ADDED_COLUMNS) -> DataFrame:
+    """The stored staging table after it got further raw columns for all its trips."""
+    from cabflow.session import run_dir
+
+    raw = _raw(spark, data_dir)
+    table = staging.staging_table(spark, f"{run_dir(spark, 'wider')}/stage_trips")
+    table.overwrite(staging.stage_trips(raw))
+    staging.add_columns(table, raw, columns)
+    return table.read()
+
+
+def apply_zone_revision(spark: SparkSession, data_dir: str, revision=None) -> DataFrame:
+    """Zones that a revision renames or moves in a stored build, with their trips and revenue.
+
+    ``revision`` is the time of a snapshot run, by default the latest.
+    """
+    from cabflow.plans import corrections
+    from cabflow.plans.build import Build
+
+    inputs = Inputs(spark, data_dir)
+    revisions = inputs.zone_revisions()
+    at = revision or revisions.agg(F.max("revised_at")).first()[0]
+    build = Build(_layers(spark, "revision"))
+    build.snapshot(revisions.where(F.col("revised_at") < wall_clock(at)))
+    build.refresh(inputs.trip_records())
+    build.mart("demand_analysis")
+    return corrections.apply_zone_revision(build, revisions, at)
+
+
+def withdraw_landed_file(spark: SparkSession, data_dir: str, file: str = "yellow_tripdata_2024-01.parquet") -> DataFrame:
+    """Staged trips that change when a landed file is taken out of a stored build."""
+    from cabflow.plans import corrections
+    from cabflow.plans.build import Build
+
+    inputs = Inputs(spark, data_dir)
+    layers = _layers(spark, "withdrawal")
+    build = Build(layers)
+    layers.save("bronze", "trip_records", inputs.trip_records(), ["source_file"])
+    build.snapshot(inputs.zone_revisions())
+    build.refresh(layers.read("bronze", "trip_records"))
+    return corrections.withdraw_file(build, layers.table_name("bronze", "trip_records"), file)
+
+
 def trip_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each staged trip with the landings it was valid between."""
     from cabflow.plans.versions import TripVersions
@@ -335,7 +395,6 @@ def taxi_type_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_dev_with_prod(spark: SparkSession, data_dir: str) -> DataFrame:
     """What changes when trips get the zone labels of their pickup time instead of today's."""
     from cabflow.operators.compare import compare_tables
-    from cabflow.operators.joins import stored
     from cabflow.session import run_dir
 
     staged, history = stored(_staged(spark, data_dir)), stored(_history(spark, data_dir))
@@ -344,8 +403,10 @@ def compare_dev_with_prod(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staging_rerun_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trip keys that change when all landings are applied a second time."""
-    return staging.staging_rerun_check(_raw(spark, data_dir))
+    """Trip keys that change when the daily job gets all landings a second time."""
+    from cabflow.session import run_dir
+
+    return staging.staging_rerun_check(_raw(spark, data_dir), f"{run_dir(spark, 'rerun')}/stage_trips")
 
 
 # ---- ingest and bronze ---------------------------------------------------
@@ -568,29 +629,34 @@ def fare_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched trips scored by how far their fare is from the learned usual fare."""
     from cabflow.plans import models
 
-    return models.fare_anomaly_model(_enriched(spark, data_dir))
+    return models.fare_anomaly_model(_stored_trips(spark, data_dir))
 
 
 def fare_prediction_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips with fares predicted by boosted trees, held-out tenth marked."""
     from cabflow.plans import models
 
-    trips = models.trips_with_distance(_raw(spark, data_dir), _enriched(spark, data_dir))
+    trips = models.trips_with_distance(_raw(spark, data_dir), _stored_trips(spark, data_dir))
     return models.fare_prediction_model(trips)
 
 
 def demand_forecast_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Next month's pickups per zone and hour of day."""
+    """Next month's pickups per zone and hour of day.
+
+    The history ends with the last month that was over when trip files last landed.
+    """
     from cabflow.plans import models
 
-    return models.demand_forecast_by_zone(_enriched(spark, data_dir))
+    landed = _latest_yellow_landing(_raw(spark, data_dir))
+    last_month = (landed.replace(day=1) - timedelta(days=1)).replace(day=1, hour=0, minute=0, second=0, microsecond=0)
+    return models.demand_forecast_by_zone(_stored_trips(spark, data_dir), last_month)
 
 
 def zone_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickup zones clustered by weekly demand profile."""
     from cabflow.plans import models
 
-    return models.zone_demand_clusters(_enriched(spark, data_dir))
+    return models.zone_demand_clusters(_stored_trips(spark, data_dir))
 
 
 def unknown_zone_trips_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,8 +132,8 @@ class ParquetTable:
         """Whether a write of the table has ended (it then leaves a marker)."""
         return SharedFolder(self.spark, self.path).holds("_SUCCESS")
 
-    def read(self) -> DataFrame:
-        df = self._stored().drop(*self.hidden)
+    def read(self, hidden: bool = False) -> DataFrame:
+        df = self._stored().drop(*(() if hidden else self.hidden))
         if self.partition_col and self.partition_of is not None:
             df = df.drop(self.partition_col)
         return df
@@ -146,7 +146,7 @@ class ParquetTable:
     def _holding(self, values: Sequence) -> Column:
         present = [v for v in values if v is not None]
         found = F.col(self.partition_col).isin(present) if present else F.lit(False)
-        return found | F.col(self.partition_col).isNull() if len(present) < len(values) else found
+        return F.when(F.col(self.partition_col).isNull(), F.lit(len(present) < len(values))).otherwise(found)
 
     def partitions_of(self, batch: DataFrame) -> list:
         """Partition values of a batch's rows: one for each folder that a load rewrites."""
@@ -199,12 +199,24 @@ class ParquetTable:
 
     def replace_partitions(self, df: DataFrame, values: Sequence) -> None:
         """Replace the partitions with these values by the rows of ``df``, all of
-        which lie in them and which may read this table."""
+        which lie in them and which may read this table.
+
+        A partition that ends up without rows is dropped from the catalog's
+        table; a table without a name is replaced as a whole then.
+        """
         self.recover()
-        if self._present():
-            self._change(self._with_partition(df), "partitions")
-        else:
+        if not self._present():
             self.overwrite(df)
+            return
+        full = self._with_partition(df)
+        filled = {r[0] for r in full.select(self.partition_col).distinct().collect()}
+        emptied = [v for v in values if v not in filled]
+        if emptied and self.name is None:
+            self._change(self._stored().where(~self._holding(values)).unionByName(full), "whole")
+            return
+        self._change(full, "partitions")
+        for value in emptied:
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({self.partition_col} = {'null' if value is None else value})")
 
     def upsert(self, batch: DataFrame, key: str | Sequence[str], policy: str = "fail", order: Sequence[str] = ()) -> None:
         """Replace rows whose key is in ``batch``, insert the rest, delete nothing.

@@ -19,6 +19,8 @@ coefficients.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -152,24 +154,17 @@ def fare_prediction_model(trips: DataFrame, max_iter: int = 20, max_depth: int =
     )
 
 
-def demand_forecast_by_zone(enriched: DataFrame, months: int = 6) -> DataFrame:
+def demand_forecast_by_zone(enriched: DataFrame, last_month: datetime, months: int = 6) -> DataFrame:
     """Next month's pickups per zone and hour of day, from past monthly counts.
 
     For each (zone, hour) series, a least-squares line through the last
-    ``months`` calendar months (missing months count as zero) is extended
-    one month ahead and floored at zero. The last month is the latest one
-    holding at least a tenth of the average monthly trips, so stray
-    far-future pickups do not move it.
+    ``months`` calendar months up to ``last_month`` (missing months count as
+    zero) is extended one month ahead and floored at zero.
     """
     rows = enriched.where(F.col("pickup_datetime").isNotNull() & F.col("pickup_location_id").isNotNull())
     monthly = rows.groupBy(
         "pickup_location_id", "pickup_hour", month_start(F.col("pickup_datetime")).alias("month")
     ).agg(F.count(F.lit(1)).alias("trips"))
-    # the history ends at the latest month with real volume: a few stray
-    # far-future pickups must not move the forecast month
-    totals = monthly.groupBy("month").agg(F.sum("trips").alias("total"))
-    busy = totals.where(F.col("total") >= totals.agg(F.avg("total")).first()[0] * 0.1)
-    last_month = busy.agg(F.max("month")).first()[0]  # one timestamp
     recent = monthly.withColumn("last_month", wall_clock(last_month)).where(
         (F.col("month") > F.add_months("last_month", -months)) & (F.col("month") <= F.col("last_month"))
     )

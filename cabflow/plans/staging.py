@@ -20,18 +20,19 @@ Four ways to load it:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
 from cabflow.functions.time import wall_clock
 from pyspark.sql.types import TimestampNTZType
 
 from cabflow.functions import day_name, format_currency, pickup_hour
 from cabflow.functions.keys import surrogate_key
-from cabflow.operators.joins import join_stored
+from cabflow.operators.joins import join_stored, stored
 from cabflow.operators.latest import latest_per_key
-from cabflow.operators.tables import ParquetTable
+from cabflow.operators.tables import ParquetTable, SchemaChangeError
 from cabflow.sources.trips import column_ci, typed_trip_columns, yellow_rows
 
 STAGING_COLUMNS = [
@@ -144,14 +145,36 @@ def stage_increment(table: ParquetTable, raw_batch: DataFrame, policy: str = "fa
     leaving the table unchanged. Returns the staged batch that was applied.
     """
     mark = None if full_refresh else high_water_mark(table)
-    rows = keyed_rows(raw_batch)
+    added = added_columns(table)
+    absent = [c for c in added if c.lower() not in {name.lower() for name in raw_batch.columns}]
+    if absent:
+        raise SchemaChangeError(f"the batch lacks columns that were added to the table: {absent}")
+    rows = keyed_rows(raw_batch, added)
     if mark is not None:
         rows = rows.where(F.col("pickup_datetime") > wall_clock(mark))
-    batch = shape(dedupe(rows))
+    batch = shape(dedupe(rows, [*DEDUP_ORDER, *added]), added)
     table.upsert(batch, "trip_id", policy=policy)
     return batch
 
 
+def added_columns(table: ParquetTable) -> tuple[str, ...]:
+    """Raw columns that :func:`add_columns` gave the stored table."""
+    return tuple(c for c in table.schema().names if c not in STAGING_COLUMNS) if table.exists() else ()
+
+
+def add_columns(table: ParquetTable, raw: DataFrame, columns: Sequence[str]) -> None:
+    """Add raw columns to the stored table and fill them for all its trips.
+
+    The values of a trip come from the raw row that staging keeps for it; of rows
+    that are tied there, the one with the highest added values. Later daily runs
+    load these columns too. Columns that the table has already stay as they are.
+    """
+    new = [c for c in columns if c not in table.schema().names]
+    if new:
+        kept = dedupe(keyed_rows(raw, tuple(new)), [*DEDUP_ORDER, *new]).select("trip_id", *new)
+        table.replace(table.read(hidden=True).join(kept, "trip_id", "left"))
+
+
 def replay_landings(raw: DataFrame, landing_col: str = "landed_at", target: DataFrame | None = None) -> DataFrame:
     """The table after running :func:`stage_increment` once per landing, in order.
 
@@ -215,11 +238,18 @@ def compare_tables(first: DataFrame, second: DataFrame, key: str = "trip_id") ->
     )
 
 
-def staging_rerun_check(raw: DataFrame, landing_col: str = "landed_at") -> DataFrame:
-    """Stage all landings, apply them all again, and report keys that changed."""
-    first = replay_landings(raw, landing_col)
-    second = replay_landings(raw, landing_col, target=first)
-    return compare_tables(first, second)
+def staging_rerun_check(raw: DataFrame, path: str) -> DataFrame:
+    """Store the table that all landings lead to, give them to the daily job
+    again, and report keys that changed.
+
+    No landing holds a pickup after the table's latest one any more, so the job may
+    take them all at once.
+    """
+    table = staging_table(raw.sparkSession, path)
+    first = stored(replay_landings(raw))
+    table.overwrite(first)
+    stage_increment(table, raw)
+    return compare_tables(first, table.read())
 
 
 # Reference SQL (DuckDB) for the staging table over the raw trip table.

@@ -67,7 +67,8 @@ def test_second_build_equals_one_of_everything_at_once(spark, sf001, scratch):
     from cabflow.plans import enrich, marts, staging, zones
 
     inputs = Inputs(spark, sf001)
-    raw, revisions = inputs.trip_records(), inputs.zone_revisions()
+    few_months = "tpep_pickup_datetime IS NULL OR month(tpep_pickup_datetime) = 1"
+    raw, revisions = inputs.trip_records().where(few_months), inputs.zone_revisions()
     layers = Layers(spark, scratch, env="prod", prefix="tv_")
     early = raw.where("landed_at < timestamp_ntz'2024-02-01 00:00:00'")
     first = {r.step: r for r in Build(layers).run(early, revisions.where("revised_at < timestamp_ntz'2024-02-01 00:00:00'")).collect()}

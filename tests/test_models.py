@@ -71,7 +71,8 @@ def test_forecast_matches_least_squares(spark):
         for _ in range(c):
             rows.append(_trip(i, 10.0, 5, pu=7, when=month.replace(hour=9)))
             i += 1
-    out = models.demand_forecast_by_zone(spark.createDataFrame(rows, ENRICHED), months=6).collect()
+    rows.append(_trip(i, 10.0, 5, pu=7, when=T(2038, 1, 1, 9)))  # after the history's end
+    out = models.demand_forecast_by_zone(spark.createDataFrame(rows, ENRICHED), T(2024, 6, 1), months=6).collect()
     assert len(out) == 1 and out[0].forecast_month == T(2024, 7, 1)
     xs = np.arange(-6, 0, dtype=float)
     slope, intercept = np.polyfit(xs, np.array(list(counts.values()), dtype=float), 1)

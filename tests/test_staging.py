@@ -69,9 +69,9 @@ def test_dedupe_keeps_highest_fare_among_ties(spark):
     assert len(out) == 1 and float(out[0].fare_usd) == 11.0 and out[0].day_of_week == "Mon" and out[0].pickup_hour == 10
 
 
-def test_rerun_check_is_empty(spark, sf001):
+def test_rerun_check_is_empty(spark, sf001, scratch):
     raw = Inputs(spark, sf001).trip_records()
-    assert staging.staging_rerun_check(raw).count() == 0
+    assert staging.staging_rerun_check(raw, f"{scratch}/rerun").count() == 0
 
 
 def test_landing_mark_is_stored_after_processing(spark, sf001, scratch):
