@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cabflow.llm.words import Words, slices
 
 CACHED_WORDS = 400_000
+# Texts worked on at once; their words take some fifty times as much memory.
+SLICE_BYTES = 1 << 20
 
 
 class WordTokens:
@@ -62,8 +64,8 @@ class WordTokens:
         runs = [plain[k : k + 1000] for k in range(0, len(plain), 1000)]
         size, parts, order = np.zeros(len(words), np.int64), [], []
         rest = set(range(len(words))).difference(plain)
-        for run, encoding in zip(runs, self.tokenizer.encode_batch([" ".join([words[k] for k in run]) for run in runs], add_special_tokens=False)):
-            ids = np.array(encoding.ids, np.uint32)
+        for run in runs:  # an encoding takes much memory, so only one is held
+            ids = np.array(self.tokenizer.encode(" ".join([words[k] for k in run]), add_special_tokens=False).ids, np.uint32)
             ends = np.flatnonzero(self.ends_word[ids]) + 1
             if len(ends) != len(run) or ends[-1] != len(ids):
                 rest.update(run)
@@ -201,7 +203,7 @@ def _pack_partition(batches: Iterator[pa.RecordBatch], path: str, end_id: int, l
         return np.array(choose_cuts(places, penalties, length), np.int64)
 
     for batch in batches:
-        for words in slices(batch.column(1), punctuation=True):
+        for words in slices(batch.column(1), SLICE_BYTES, punctuation=True):
             more, sizes = tokens.encode(words)
             ids = np.concatenate([ids, more])
             names = pa.concat_arrays([names, batch.column(0).slice(words.row, words.texts).cast(pa.int64())])
