@@ -15,16 +15,34 @@ from cabflow.llm import labels, line_quality, mixing, packing, quality_rules, si
 from cabflow.session import run_dir
 
 
+def _without_names(docs: DataFrame, *read: str) -> DataFrame:
+    """``docs`` with only the columns ``read`` by name left with theirs, so that
+    none clashes with what an operator adds."""
+    return docs.toDF(*[c if c in read else f"column {k}" for k, c in enumerate(docs.columns)])
+
+
 def follow_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
-    return quality_rules.apply_rules(docs).where("kept").select(*docs.columns)
+    """Drop documents that the quality rules reject.
+
+    A null or empty text has no words and is rejected; ids may be null or repeat.
+    An empty table stays empty. The columns stay as they are.
+    """
+    plain = _without_names(docs, "text")
+    # written with the verdict: a filter on it would work out the rules once for each of their parts
+    folder = run_dir(spark, "judged")
+    quality_rules.apply_rules(plain).select(*plain.columns, "kept").write.parquet(folder)
+    return spark.read.parquet(folder).where("kept").drop("kept").toDF(*docs.columns)
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str, least: float = 0.3) -> DataFrame:
-    """Drop documents whose lines look bad to a model of the labelled ones."""
+    """Drop documents whose lines look bad to a model of the labelled ones.
+
+    A null or empty text is judged as one empty line; ids may be null or repeat. An
+    empty table stays empty. The columns stay as they are.
+    """
     labelled = spark.read.parquet(f"{sf_dir}/documents.parquet"), spark.read.parquet(f"{sf_dir}/labels.parquet")
     model = line_quality.train(labels.labelled_sample(*labelled, "quality", F.lit(True), 4000))
-    return line_quality.score(docs, model).where(F.col("score") >= least).select(*docs.columns)
+    return line_quality.score(_without_names(docs, "text"), model).where(F.col("score") >= least).drop("score").toDF(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,8 +59,15 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their target amounts, in training order."""
-    return mixing.mixed_documents(docs)
+    """Bring the sources to their target amounts, in training order.
+
+    Documents are told apart by id and text, so those without an id or with a
+    repeated one are taken as often as their source needs. A null source is one of
+    its own, a text without words isn't taken, and an empty table stays empty.
+    """
+    plain = _without_names(docs, "source", "text")
+    told_apart = plain.withColumn("doc_id", F.xxhash64(*(F.col(f"`{plain.columns[docs.columns.index(c)]}`") for c in ("doc_id", "text"))))
+    return mixing.mixed_documents(told_apart).drop("doc_id").toDF(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
