@@ -21,6 +21,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -74,42 +75,59 @@ class Aligner:
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_file=piece_tokenizer)
         byte = _byte_of_character()
-        self.a_bytes = {i: bytes(byte[c] for c in t) for t, i in self.a.get_vocab(with_added_tokens=False).items() if set(t) <= byte.keys()}
+        size = self.a.get_vocab_size()
+        self.a_bytes = [b""] * size
+        for token, i in self.a.get_vocab(with_added_tokens=False).items():
+            if set(token) <= byte.keys():
+                self.a_bytes[i] = bytes(byte[c] for c in token)
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(n[3:5], 16)]) if self.b.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)]
+        self.a_length, self.b_length = (np.array(list(map(len, parts))) for parts in (self.a_bytes, self.b_bytes))
+        numbers = range(max(size, len(names)))
+        self.written = np.array([[b"%d%c" % (i, separator) for i in numbers] for separator in b",|;"], object)
         self.forget()
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.groups: list[bytes | None] = []
-        self.sizes: list[tuple[int, int, int]] = []
-        self.links: list[int] = []
+        self.groups: list[bytes | None] = []  # as text; None: the tokens don't give the piece back
+        self.sizes = np.zeros((0, 3), np.int64)  # A tokens, B tokens and groups
+        self.links = np.zeros(0, np.int64)
 
     def learn(self, texts: list[str]) -> None:
-        encoded = self.a.encode_batch([f" {t}" for t in texts], add_special_tokens=False)
-        for text, a, b in zip(texts, encoded, self.b.encode(texts, num_threads=1)):
-            self.known[text] = len(self.groups)
-            self._align(f" {text}".encode(), a.ids, b)
-
-    def _align(self, text: bytes, a: list[int], b: list[int]) -> None:
-        a_parts, b_parts = [self.a_bytes.get(i, b"") for i in a], [self.b_bytes[i] for i in b]
-        if not b"".join(a_parts) == text == b"".join(b_parts):
-            self.groups.append(None)  # the tokens don't give the text back
-            self.sizes.append((0, 0, 0))
-            return
-        groups, i, j, a_end, b_end, a_from, b_from = [], 0, 0, 0, 0, 0, 0
-        while i < len(a):
-            a_end += len(a_parts[i])
-            i += 1
-            while b_end < a_end:
-                b_end += len(b_parts[j])
-                j += 1
-            if a_end == b_end:
-                groups.append(f"{','.join(map(str, a[a_from:i]))}|{','.join(map(str, b[b_from:j]))}")
-                self.links.append(a[i - 1] << 32 | b[j - 1])
-                a_from, b_from = i, j
-        self.groups.append(";".join(groups).encode())
-        self.sizes.append((len(a), len(b), len(groups)))
+        """Align pieces that aren't known yet."""
+        for at in range(0, len(texts), 10_000):
+            some = texts[at : at + 10_000]
+            a = [e.ids for e in self.a.encode_batch([f" {t}" for t in some], add_special_tokens=False)]
+            b = self.b.encode(some, num_threads=1)
+            whole = [f" {t}".encode() for t in some]
+            same = [b"".join(map(self.a_bytes.__getitem__, x)) == w == b"".join(map(self.b_bytes.__getitem__, y)) for w, x, y in zip(whole, a, b)]
+            order = sorted(range(len(some)), key=same.__getitem__, reverse=True)
+            good = sum(same)
+            self.known.update({some[k]: len(self.groups) + n for n, k in enumerate(order)})
+            if good:
+                self._align([a[k] for k in order[:good]], [b[k] for k in order[:good]])
+            self.groups += [None] * (len(some) - good)
+            self.sizes = np.concatenate([self.sizes, np.zeros((len(some) - good, 3), np.int64)])
+
+    def _align(self, a: list[list[int]], b: list[list[int]]) -> None:
+        """Cut pieces, laid end to end, where tokens of both end."""
+        n_a, n_b = np.array(list(map(len, a))), np.array(list(map(len, b)))
+        a_ids, b_ids = np.array(list(chain.from_iterable(a))), np.array(list(chain.from_iterable(b)))
+        a_end, b_end = np.cumsum(self.a_length[a_ids]), np.cumsum(self.b_length[b_ids])
+        shared = np.intersect1d(a_end, b_end, assume_unique=True)
+        links = a_ids[np.searchsorted(a_end, shared)] << 32 | b_ids[np.searchsorted(b_end, shared)]
+        # a group's A tokens, then its B tokens
+        side = np.concatenate([2 * np.searchsorted(shared, a_end), 2 * np.searchsorted(shared, b_end) + 1])
+        order = np.argsort(side, kind="stable")
+        side = side[order]
+        follows = np.diff(side, append=side[-1] + 1)
+        separator = np.where(follows == 0, 0, np.where(side % 2 == 0, 1, 2))
+        written = self.written[separator, np.concatenate([a_ids, b_ids])[order]].tolist()
+        ends = np.cumsum(n_a + n_b).tolist()
+        self.groups += [b"".join(written[i:j])[:-1] for i, j in zip([0, *ends], ends)]
+        n_groups = np.diff(np.searchsorted(shared, a_end[np.cumsum(n_a) - 1], side="right"), prepend=0)
+        self.sizes = np.concatenate([self.sizes, np.stack([n_a, n_b, n_groups], axis=1)])
+        self.links = np.concatenate([self.links, links])
 
 
 _DOCUMENT = [("place", pa.int32()), ("doc_id", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()), ("groups_sha256", pa.string())]
@@ -203,8 +221,7 @@ class _Block:
         if whole and some:
             for number, times in found:
                 self.pieces.append((np.full(len(number), place), number, times))
-            table = [aligner.sizes[n] for number, _ in found for n in number.tolist()]
-            sizes = (np.array(table) * np.concatenate([times for _, times in found])[:, None]).sum(axis=0)
+            sizes = sum((aligner.sizes[number] * times[:, None]).sum(axis=0) for number, times in found)
         self.documents.append([place, doc_id, *sizes.tolist(), said.hexdigest() if whole and some else ""])
 
     def finish(self, block: int) -> Iterator[pa.RecordBatch]:
@@ -212,8 +229,8 @@ class _Block:
         if not self.pieces:
             return
         place, number, times = (np.concatenate(c) for c in zip(*self.pieces))
-        size = np.array([s[2] for s in self.aligner.sizes])
-        begin, links = np.cumsum(size) - size, np.array(self.aligner.links)
+        size, links = self.aligner.sizes[:, 2], self.aligner.links
+        begin = np.cumsum(size) - size
         n = size[number]
         within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
         pair, place, times = links[np.repeat(begin[number], n) + within], np.repeat(place, n), np.repeat(times, n)
