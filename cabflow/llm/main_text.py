@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -24,7 +25,8 @@ _TAG = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*+(?:>|\Z)|(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*+)(?P<rest>(?:[^>"']++|"[^"]*+"|'[^']*+')*+>|[^>]*+(?:>|\Z)))""",
     re.S,
 )
-_ATTRIBUTE = re.compile(r"""\b(class|id|role|style|hidden|aria-hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
+#: any attribute with its value, so that no part of a value passes for a name
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s"'>]++)))?""")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -50,12 +52,13 @@ NOT, PERHAPS, SURELY = range(3)
 
 
 class Element:
-    __slots__ = ("name", "parent", "dropped", "inside", "around", "score", "chars", "linked", "place")
+    __slots__ = ("name", "parent", "dropped", "inside", "around", "score", "chars", "linked", "depth")
 
     def __init__(self, name: str, parent: Element | None, dropped: bool, inside: bool, around: int = NOT):
         self.name, self.parent, self.dropped, self.inside = name, parent, dropped, inside
         self.around = around
         self.score, self.chars, self.linked = 0.0, 0, 0
+        self.depth = parent.depth + 1 if parent else 0
 
 
 def _is_dropped(name: str, rest: str, inside: bool) -> bool:
@@ -96,6 +99,13 @@ def read_blocks(page: str) -> list[tuple[Element, str, int]]:
     root = Element("", None, False, False)
     stack, blocks, pieces = [root], [], []
     linked = links = at = 0
+    opened: Counter[str] = Counter()
+
+    def close() -> None:
+        nonlocal links
+        name = stack.pop().name
+        opened[name] -= 1
+        links -= name == "a"
 
     def flush() -> None:
         nonlocal linked
@@ -127,10 +137,10 @@ def read_blocks(page: str) -> list[tuple[Element, str, int]]:
         elif tag["close"]:
             if name in BLOCK:
                 flush()
-            if any(e.name == name for e in stack[1:]):
+            if opened[name]:
                 while stack[-1].name != name:
-                    links -= stack.pop().name == "a"
-                links -= stack.pop().name == "a"
+                    close()
+                close()
         elif name in RAW:
             end = re.compile(rf"</{name}\b[^>]*(?:>|\Z)", re.I).search(page, at)
             at = end.end() if end else len(page)
@@ -138,10 +148,11 @@ def read_blocks(page: str) -> list[tuple[Element, str, int]]:
             if name in BLOCK:
                 flush()
                 ends = CLOSES.get(name, ()) if name in CLOSES else {"p"}
-                depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].name in ends or stack[k].name in SCOPE), 0)
-                if depth and stack[depth].name in ends:
-                    links -= sum(e.name == "a" for e in stack[depth:])
-                    del stack[depth:]
+                if any(opened[end] for end in ends):
+                    depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].name in ends or stack[k].name in SCOPE), 0)
+                    if depth and stack[depth].name in ends:
+                        while len(stack) > depth:
+                            close()
             if name not in VOID:
                 top = stack[-1]
                 dropped = top.dropped or _is_dropped(name, tag["rest"], top.inside)
@@ -150,17 +161,14 @@ def read_blocks(page: str) -> list[tuple[Element, str, int]]:
                         if name == "main" or element.around == PERHAPS:
                             element.around = NOT
                 stack.append(Element(name, top, dropped, top.inside or name in ("article", "main"), NOT if dropped else _is_around(name, tag["rest"], top.inside)))
+                opened[name] += 1
                 links += name == "a"
     say(page[at:])
     flush()
-    held: dict[Element, int] = {}
-    for holder, text, _ in blocks:
-        for element in _up(holder):
-            if element.around:
-                held[element] = held.get(element, 0) + len(text)
+    elements = _measure(blocks)
     most = sum(len(text) for _, text, _ in blocks) / 2
-    out = {element for element, chars in held.items() if element.around == SURELY or chars <= most}
-    return [block for block in blocks if out.isdisjoint(_up(block[0]))] if out else blocks
+    out = _within(elements, {e for e in elements if e.around == SURELY or e.around and e.chars <= most})
+    return [block for block in blocks if block[0] not in out] if out else blocks
 
 
 def _up(element: Element | None) -> Iterator[Element]:
@@ -169,28 +177,55 @@ def _up(element: Element | None) -> Iterator[Element]:
         element = element.parent
 
 
+def _measure(blocks: list[tuple[Element, str, int]]) -> list[Element]:
+    """The elements around blocks, from each block outwards; tells each how many
+    characters it holds. Every element adds to its parent once."""
+    found: dict[Element, None] = {}
+    for holder, _, _ in blocks:
+        for element in _up(holder):
+            if element in found:
+                break
+            found[element] = None
+            element.chars = element.linked = 0
+    for holder, text, linked in blocks:
+        holder.chars += len(text)
+        holder.linked += linked
+    for element in sorted(found, key=lambda e: -e.depth):
+        if element.parent:
+            element.parent.chars += element.chars
+            element.parent.linked += element.linked
+    return list(found)
+
+
+def _within(elements: list[Element], chosen: set[Element]) -> set[Element]:
+    """The chosen elements and those inside them."""
+    inner = set(chosen)
+    for element in sorted(elements, key=lambda e: e.depth) if chosen else ():
+        if element.parent in inner:
+            inner.add(element)
+    return inner
+
+
 def main_text(page: str | None) -> str:
     """The main text of a page: its blocks joined by a blank, character
     references decoded, white space within a block as one blank."""
     blocks = read_blocks(page or "")
     if not blocks:
         return ""
-    for holder, text, linked in blocks:
-        for element in _up(holder):
-            element.chars += len(text)
-            element.linked += linked
+    seen = _measure(blocks)
+    for holder, text, _ in blocks:
         points = min(len(text) / 25, 1) + text.count(",") + min(len(text) / 100, 3)
         above = holder.parent if holder.name in LEAF else holder
         for k, element in zip((1, 2, 3), _up(above)):
             element.score += points / k
     value = lambda e: e.score * (1 - e.linked / e.chars)
-    seen = dict.fromkeys(e for holder, _, _ in blocks for e in _up(holder))
     best = max(seen, key=value)
     # parts of a marked article belong together
     best = next((e for e in _up(best) if e.name == "article"), best)
     least = max(3.0, value(best) / 5)
     kept = {e for e in seen if e is best or e.parent is best.parent and best.parent and (value(e) >= least or e.name == "p" and e.chars > 80 and e.linked < e.chars / 4)}
-    return " ".join(text for holder, text, _ in blocks if any(e in kept for e in _up(holder)))
+    kept = _within(seen, kept)
+    return " ".join(text for holder, text, _ in blocks if holder in kept)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
