@@ -5,10 +5,10 @@ A turn is written as
     ### role: text
     </turn>
 
-with the text as it is. Every conversation is then parsed again, and where a
-recovered turn differs from its source, control strings inside that turn are
-escaped: a backslash is put before each ``###`` and ``</turn>``, on top of any
-backslashes that already stand there. This repeats until all turns are equal.
+with the text as it is. Every turn is then parsed again, and where the recovered
+turn differs from its source, control strings inside it are escaped: a backslash
+is put before each ``###`` and ``</turn>``, on top of any backslashes that
+already stand there. At the end the whole conversation must read back equal.
 The parser takes an escaped control string as text and removes one backslash.
 """
 
@@ -60,17 +60,21 @@ def parse(formatted: str) -> list[tuple[str, str, int, int]]:
 
 
 def render(turns: list[tuple[str, str]]) -> str:
-    """Write turns (role, text), escaping only what would read back wrong."""
-    escaped = [False] * len(turns)
-    while True:
-        formatted = "".join(f"{OPEN}{_write_role(role)}: {escape(text) if e else text}{CLOSE}" for (role, text), e in zip(turns, escaped))
-        read = [turn[:2] for turn in parse(formatted)]
-        if read == turns:
-            return formatted
-        wrong = next((k for k, (a, b) in enumerate(zip(read, turns)) if a != b), min(len(read), len(turns) - 1))
-        if escaped[wrong]:
-            raise ValueError(f"turn {wrong} can't be written so that it reads back")
-        escaped[wrong] = True
+    """Write turns (role, text), escaping only what would read back wrong.
+
+    Where a turn ends depends on its own text alone, so each is read back by
+    itself first, and all of them together once.
+    """
+    written = []
+    for role, text in turns:
+        head = f"{OPEN}{_write_role(role)}: "
+        plain = f"{head}{text}{CLOSE}"
+        same = [turn[:2] for turn in parse(plain)] == [(role, text)]
+        written.append(plain if same else f"{head}{escape(text)}{CLOSE}")
+    formatted = "".join(written)
+    if [turn[:2] for turn in parse(formatted)] != turns:
+        raise ValueError("the conversation can't be written so that it reads back")
+    return formatted
 
 
 FORMATTED = "conv_id long, text string, loss_spans array<struct<start:long,stop:long>>"
