@@ -38,3 +38,14 @@ def test_sources_reach_their_targets_without_usable_ids(spark, sf001):
     # 4500 words by weights 5, 2 and 1; the first source is capped at twice its size
     expected = {"a": 2000, "b": 2500 * 2 / 3, None: 2500 / 3}
     assert all(abs(words[s] - n) <= 100 for s, n in expected.items())
+
+
+def test_one_document_of_each_group_stays_and_no_texts_are_stored(spark, sf001):
+    text = GOOD.format("One.")
+    rows = [(7, text, "a"), (None, text, "a"), (3, text + " More", "a"), (3, text + " More", "a"), (3, GOOD.format("").upper()[::-1], "b"), (None, "", "a"), (None, "", "a"), (5, "", "a"), (6, None, "a")]
+    docs = _documents(spark, rows)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, sf001)
+    assert kept.columns == docs.columns
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([rows[2][:2], rows[4][:2], (None, ""), (5, ""), (6, None)])
+    stored = [f for part in (kept, corpus_pipeline.follow_quality_rules(spark, docs, sf001)) for f in part.inputFiles()]
+    assert not [f for f in stored if "numbered" in f or "judged" in f]
