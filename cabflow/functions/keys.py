@@ -51,3 +51,9 @@ def surrogate_key(*parts: Column, types: list | None = None) -> Column:
 def trip_key(vendor: Column, pickup: Column) -> Column:
     """The staging trip key: vendor in decimal and pickup time to the millisecond."""
     return surrogate_key(vendor, pickup, types=[None, TimestampNTZType()])
+
+
+def key_moment(pickup: Column) -> Column:
+    """A zone-less pickup time in whole milliseconds: the part of it that :func:`trip_key` holds."""
+    seconds = F.unix_date(pickup.cast("date")).cast("long") * 86_400 + F.hour(pickup) * 3_600 + F.minute(pickup) * 60
+    return seconds * 1_000 + F.floor(F.extract(F.lit("SECOND"), pickup) * 1_000).cast("long")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from cabflow.functions import clean_fare, month_start, seconds_between
-from cabflow.functions.keys import surrogate_key
+from cabflow.functions.keys import key_moment, surrogate_key, trip_key
 from cabflow.operators.checks import check_freshness
 from cabflow.sources.trips import column_ci, yellow_rows
 
@@ -100,15 +100,16 @@ def implausible_speed_trips(raw: DataFrame, max_mph: float = 100.0) -> DataFrame
 def key_collision_report(raw: DataFrame) -> DataFrame:
     """Staging keys whose raw rows hold more than one distinct tuple of model values."""
     y = yellow_rows(raw)
-    keyed = y.select(raw_trip_key(y).alias("trip_id"), "source_file", *MODEL_RAW_COLUMNS)
-    agg = keyed.groupBy("trip_id").agg(
-        F.min("vendorid").alias("vendorid"),
+    # grouped by what the key is made of: its text would be shuffled with every row, once for each distinct count
+    keyed = y.select(key_moment(F.col("tpep_pickup_datetime")).alias("moment"), "source_file", *MODEL_RAW_COLUMNS)
+    agg = keyed.groupBy("vendorid", "moment").agg(
         F.min("tpep_pickup_datetime").alias("pickup_datetime"),
         F.count(F.lit(1)).alias("raw_rows"),
         F.count_distinct(F.struct(*MODEL_RAW_COLUMNS)).alias("distinct_rows"),
         F.count_distinct("source_file").alias("source_files"),
     )
-    return agg.where(F.col("distinct_rows") > 1)
+    key = trip_key(F.col("vendorid"), F.col("pickup_datetime")).alias("trip_id")
+    return agg.where(F.col("distinct_rows") > 1).select(key, *[c for c in agg.columns if c != "moment"])
 
 
 def file_reconciliation(raw: DataFrame) -> DataFrame:
@@ -125,7 +126,7 @@ def file_reconciliation(raw: DataFrame) -> DataFrame:
     per_file_rows = copies.groupBy("source_file").agg(
         F.sum("__n").alias("raw_rows"), F.count(F.lit(1)).alias("distinct_rows")
     )
-    files_of_key = y.groupBy(raw_trip_key(y).alias("trip_id")).agg(F.collect_set("source_file").alias("__files"))
+    files_of_key = y.groupBy("vendorid", key_moment(F.col("tpep_pickup_datetime"))).agg(F.collect_set("source_file").alias("__files"))
     per_file_keys = (
         files_of_key.select(F.explode("__files").alias("source_file"), (F.size("__files") > 1).alias("__shared"))
         .groupBy("source_file")
