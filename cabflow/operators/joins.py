@@ -19,7 +19,7 @@ from cabflow.session import run_dir
 def stored(table: DataFrame) -> DataFrame:
     """``table`` written to the shared folder and read back."""
     path = run_dir(table.sparkSession, "join-side")
-    table.write.parquet(path)
+    table.write.option("compression", "zstd").parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 

@@ -163,7 +163,7 @@ class ParquetTable:
         return df
 
     def _writer(self, df: DataFrame):
-        w = df.write.mode("overwrite")
+        w = df.write.mode("overwrite").option("compression", "zstd")  # trip keys take half the room
         return w.partitionBy(self.partition_col) if self.partition_col else w
 
     def _clustered(self, df: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ class Layers:
         ``df`` must not read the table it replaces.
         """
         name = self.table_name(layer, table)
-        writer = df.write.mode("overwrite").format("parquet")
+        writer = df.write.mode("overwrite").format("parquet").option("compression", "zstd")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(name)
@@ -117,7 +117,7 @@ def _copy_table(spark: SparkSession, source: str, target: str, kind: str) -> Non
         spark.table(source).write.insertInto(target)
     elif kind == "table" and not spark.table(source).isEmpty():
         # the files may hold more than the declared columns, as those of staging do
-        writer = spark.read.parquet(details["Location"]).write.mode("append")
+        writer = spark.read.parquet(details["Location"]).write.mode("append").option("compression", "zstd")
         (writer.partitionBy(*parts) if parts else writer).parquet(_details(spark, target)["Location"])
     if parts:
         spark.catalog.recoverPartitions(target)

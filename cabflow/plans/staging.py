@@ -29,7 +29,7 @@ from cabflow.functions.time import wall_clock
 from pyspark.sql.types import TimestampNTZType
 
 from cabflow.functions import day_name, format_currency, pickup_hour
-from cabflow.functions.keys import surrogate_key
+from cabflow.functions.keys import key_moment, surrogate_key, trip_key
 from cabflow.operators.joins import join_stored, stored
 from cabflow.operators.latest import latest_per_key
 from cabflow.operators.tables import ParquetTable, SchemaChangeError
@@ -93,9 +93,21 @@ def dedupe(rows: DataFrame, order: list[str] | None = None) -> DataFrame:
     return latest_per_key(rows.select(*cols), "trip_id", order or DEDUP_ORDER)
 
 
+def latest_versions(raw: DataFrame, order: list[str] | None = None, extra: tuple[str, ...] = ()) -> DataFrame:
+    """``dedupe(keyed_rows(raw, extra), order)`` with less to shuffle.
+
+    Rows are grouped by what the key is made of, and the survivors get their key
+    afterwards: its text takes more room than the rest of a row.
+    """
+    rows = keyed_rows(raw, extra)
+    found = rows.drop("trip_id").withColumn("__moment", key_moment(F.col("pickup_datetime")))
+    latest = latest_per_key(found, ["vendor_id", "__moment"], order or DEDUP_ORDER)
+    return latest.select(trip_key(F.col("vendor_id"), F.col("pickup_datetime")).alias("trip_id"), *[c for c in rows.columns if c != "trip_id"])
+
+
 def stage_trips(raw: DataFrame) -> DataFrame:
     """The staging table built from all raw rows at once."""
-    return shape(dedupe(keyed_rows(raw)))
+    return shape(latest_versions(raw))
 
 
 def pickup_month(df: DataFrame):
@@ -124,7 +136,7 @@ def stage_versions(table: ParquetTable, raw_batch: DataFrame, by_landing: bool =
     """
     order = ["landed_at", *DEDUP_ORDER] if by_landing else DEDUP_ORDER
     extra = ("landed_at",) if by_landing else ()
-    versions = shape(dedupe(keyed_rows(raw_batch, extra), order), VERSION_COLUMNS + extra)
+    versions = shape(latest_versions(raw_batch, order, extra), VERSION_COLUMNS + extra)
     table.upsert(versions, "trip_id", order=order)
 
 

@@ -111,3 +111,16 @@ def test_validate_and_stage_passes_only_valid_rows(spark, sf001, scratch):
     assert bad.count() == quality.trip_quality_quarantine(inputs.trip_records(), inputs.zone_lookup()).count()
     counts = {r.rule: r.rows for r in spark.read.parquet(f"{scratch}/c").collect()}
     assert counts.get("null_pickup", 0) == bad.where(F.array_contains("reasons", "null_pickup")).count()
+
+
+def test_trips_are_grouped_without_shuffling_their_keys(spark):
+    pickups = ["2024-03-10 02:30:05.123", "2024-03-10 02:30:05.123999", "2024-03-10 02:30:05.124", "2024-03-10 03:30:05.123", "1969-12-31 23:59:59.9995", "1969-12-31 23:59:59.999", None, None]
+    rows = [("yellow", v, p, 1.0 * i) for i, p in enumerate(pickups) for v in (1, None)]
+    raw = spark.createDataFrame(rows, "taxi_type string, vendorid bigint, pickup string, fare_amount double")
+    raw = raw.withColumn("tpep_pickup_datetime", F.col("pickup").cast("timestamp_ntz")).drop("pickup")
+    staged = staging.stage_trips(raw)
+    expected = staging.shape(staging.dedupe(staging.keyed_rows(raw)))
+    assert sorted(map(str, staged.collect())) == sorted(map(str, expected.collect()))
+    assert staged.count() == 10
+    plan = staged._jdf.queryExecution().optimizedPlan().toString()
+    assert "md5" in plan.split("Aggregate")[0] and "md5" not in plan.split("Aggregate")[1]
