@@ -112,27 +112,26 @@ class HourlyPickupStream:
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         known = self._marks().where(F.col("batch_id") < batch_id)
         last = known.agg(F.max("batch_id")).first()[0]
-        marks = stored(known.select("landed_at", "max_pickup").unionByName(arrival_marks(batch)))
-        classified = classify(batch, marks, self.delay).cache()
-        try:
-            quarantine = classified.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
-            quarantine.write.mode("overwrite").parquet(f"{self.root}/quarantine/batch={batch_id}")
-            counts = hourly_counts(classified.where(F.col("reason").isNull()))
-            previous = None if last is None else self._read(f"open/slot={last % 2}")
-            if previous is not None:
-                counts = previous.unionByName(counts)
-            merged = counts.groupBy("window_start", "window_end", "pulocationid").agg(F.sum("trips").alias("trips"))
-            # more files of the latest arrival may follow, so windows close by what landed before it
-            newest = marks.agg(F.max("landed_at")).first()[0]
-            before = marks.where(F.col("landed_at") < wall_clock(newest)).agg(F.max("max_pickup")).first()[0]
-            closed = F.lit(False) if before is None else F.col("window_end") <= wall_clock(before - self.delay)
-            merged.where(closed).write.mode("overwrite").parquet(f"{self.root}/emitted/batch={batch_id}")
-            merged.where(~closed).write.mode("overwrite").parquet(f"{self.root}/open/slot={batch_id % 2}")
-            own = arrival_marks(batch).select(F.lit(batch_id).cast("bigint").alias("batch_id"), "landed_at", "max_pickup")
-            commit = self.spark.createDataFrame([(batch_id, None, None)], MARKS)  # also for a batch without yellow rows
-            own.unionByName(commit).coalesce(1).write.mode("overwrite").parquet(f"{self.root}/marks/batch={batch_id}")
-        finally:
-            classified.unpersist()
+        own = stored(arrival_marks(batch))
+        marks = stored(known.select("landed_at", "max_pickup").unionByName(own))
+        # each use reads its few columns from the landed files again: a large landing isn't held in memory
+        classified = classify(batch, marks, self.delay)
+        quarantine = classified.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+        quarantine.write.mode("overwrite").parquet(f"{self.root}/quarantine/batch={batch_id}")
+        counts = hourly_counts(classified.where(F.col("reason").isNull()))
+        previous = None if last is None else self._read(f"open/slot={last % 2}")
+        if previous is not None:
+            counts = previous.unionByName(counts)
+        merged = stored(counts.groupBy("window_start", "window_end", "pulocationid").agg(F.sum("trips").alias("trips")))
+        # more files of the latest arrival may follow, so windows close by what landed before it
+        newest = marks.agg(F.max("landed_at")).first()[0]
+        before = marks.where(F.col("landed_at") < wall_clock(newest)).agg(F.max("max_pickup")).first()[0]
+        closed = F.lit(False) if before is None else F.col("window_end") <= wall_clock(before - self.delay)
+        merged.where(closed).write.mode("overwrite").parquet(f"{self.root}/emitted/batch={batch_id}")
+        merged.where(~closed).write.mode("overwrite").parquet(f"{self.root}/open/slot={batch_id % 2}")
+        commit = self.spark.createDataFrame([(batch_id, None, None)], MARKS)  # also for a batch without yellow rows
+        done = own.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "landed_at", "max_pickup").unionByName(commit)
+        done.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/marks/batch={batch_id}")
 
     def run(self, landing_glob: str, checkpoint: str, schema: StructType, max_files_per_trigger: int = 1) -> None:
         """Process every landed file not yet in the checkpoint, then stop."""

@@ -126,3 +126,18 @@ def test_zone_stream_applies_every_waiting_revision(spark, scratch):
         assert _rows(stream.result()) == expected
         stream.apply(revisions.where("locationid = 1"), 99)  # delivered a second time
         assert _rows(stream.result()) == expected
+
+
+def _refuse(*_, **__):
+    raise AssertionError("a landing may be larger than memory")
+
+
+def test_hourly_batches_are_not_held_in_memory(spark, scratch, monkeypatch):
+    raw, _ = _landings(spark, scratch)
+    monkeypatch.setattr(type(raw), "cache", _refuse)
+    job = HourlyPickupStream(spark, f"{scratch}/state")
+    for number, month in enumerate((2, 3, 4)):
+        job.apply(raw.where(F.month("landed_at") == month), number)
+    counts, quarantined = batch_hourly_pickups(raw, datetime.timedelta(days=7))
+    assert _rows(job.windows()) == _rows(counts.select(*job.windows().columns))
+    assert _rows(job.quarantined()) == _rows(quarantined)
