@@ -218,14 +218,17 @@ class ParquetTable:
         for value in emptied:
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({self.partition_col} = {'null' if value is None else value})")
 
-    def upsert(self, batch: DataFrame, key: str | Sequence[str], policy: str = "fail", order: Sequence[str] = ()) -> None:
+    def upsert(
+        self, batch: DataFrame, key: str | Sequence[str], policy: str = "fail", order: Sequence[str] = (), partitions: Sequence | None = None
+    ) -> None:
         """Replace rows whose key is in ``batch``, insert the rest, delete nothing.
 
         The first upsert creates the table. ``batch`` must hold one row per
         key. With ``order``, the greater of the stored row and the batch's row
         by these columns stays (see :func:`latest_per_key`), so it doesn't
         matter in which order batches come. On a schema difference under
-        ``fail`` nothing is written.
+        ``fail`` nothing is written. ``partitions`` are the batch's partition
+        values, where the caller knows them (see :meth:`partitions_of`).
         """
         keys = [key] if isinstance(key, str) else list(key)
         self.recover()
@@ -235,6 +238,12 @@ class ParquetTable:
         target = self._stored()
         visible = target.drop(self.partition_col) if self.partition_col and self.partition_of is not None else target
         batch = guard_schema(visible.schema, batch, policy)
+        if order and partitions is not None and self.key_fixes_partition:
+            rows = target.where(self._holding(partitions)).unionByName(self._with_partition(batch))
+            # one shuffle brings a key's rows together and each task a few partitions to write
+            spread = rows.repartitionByRange(self.partition_col, *keys)
+            self._change(latest_per_key(spread, [*keys, self.partition_col], order), "partitions", clustered=True)
+            return
         # the batch is read for its partition values and again for the merge;
         # keep it for the length of the upsert (recomputed if an executor is lost)
         staged_batch = self._with_partition(batch).persist()
@@ -255,11 +264,11 @@ class ParquetTable:
     def _changes(self) -> SharedFolder:
         return SharedFolder(self.spark, self.path.rstrip("/") + "__changes")
 
-    def _change(self, rows: DataFrame, scope: str) -> None:
+    def _change(self, rows: DataFrame, scope: str, clustered: bool = False) -> None:
         """Write ``rows`` to a change folder, then copy them over the table."""
         changes = self._changes()
         change = f"{scope}-{uuid.uuid4().hex}"
-        self._writer(self._clustered(rows)).parquet(f"{changes.path}/{change}")
+        self._writer(rows if clustered else self._clustered(rows)).parquet(f"{changes.path}/{change}")
         self._apply(change, rows.schema)
         changes.delete_own(change)
         changes.delete_own(f"{change}.applied")

@@ -132,8 +132,9 @@ class Build:
 
     def stage_rows(self, rows: DataFrame) -> None:
         """Stage these raw rows; repeating them changes nothing."""
-        self.changes.note(self.staged.partitions_of(staging.keyed_rows(rows)) if self.staged.exists() else None)
-        staging.stage_versions(self.staged, rows)
+        months = self.staged.partitions_of(staging.keyed_rows(rows)) if self.staged.exists() else None
+        self.changes.note(months)
+        staging.stage_versions(self.staged, rows, months=months)
 
     def enrich(self) -> int:
         """Label the trips of changed months with the current zones; all trips

@@ -125,7 +125,7 @@ def staging_table(spark, path: str, hidden: tuple[str, ...] = (), name: str | No
     return ParquetTable(spark, path, partition_col="pickup_month", partition_of=pickup_month, hidden=hidden, name=name)
 
 
-def stage_versions(table: ParquetTable, raw_batch: DataFrame, by_landing: bool = False) -> None:
+def stage_versions(table: ParquetTable, raw_batch: DataFrame, by_landing: bool = False, months: Sequence[int | None] | None = None) -> None:
     """Bring the greatest version of each trip in ``raw_batch`` into the table.
 
     A stored trip gives way only to a version that ranks above it by the
@@ -133,11 +133,14 @@ def stage_versions(table: ParquetTable, raw_batch: DataFrame, by_landing: bool =
     equals staging everything at once, however the rows are cut into batches.
     With ``by_landing`` a later landing ranks above that order. The table
     needs the hidden columns of :data:`VERSION_COLUMNS` (and ``landed_at``).
+    ``months`` are the batch's pickup months, where the caller knows them.
     """
     order = ["landed_at", *DEDUP_ORDER] if by_landing else DEDUP_ORDER
     extra = ("landed_at",) if by_landing else ()
     versions = shape(latest_versions(raw_batch, order, extra), VERSION_COLUMNS + extra)
-    table.upsert(versions, "trip_id", order=order)
+    if months is None and table.exists():
+        months = table.partitions_of(keyed_rows(raw_batch))
+    table.upsert(versions, "trip_id", order=order, partitions=months)
 
 
 def high_water_mark(table: ParquetTable):

@@ -48,11 +48,10 @@ class StagingStream:
         """Upsert one micro-batch; refresh the mart months it touched."""
         if self.raw_schema is not None:
             check_batch_files(self.spark, batch, self.raw_schema)
-        staging.stage_versions(self.table, batch, by_landing=True)
-        if self.zone_history is not None:
-            months = self.table.partitions_of(staging.keyed_rows(batch))
-            if months or not self.mart.exists():
-                self._refresh_mart(months)
+        months = self.table.partitions_of(staging.keyed_rows(batch))
+        staging.stage_versions(self.table, batch, by_landing=True, months=months)
+        if self.zone_history is not None and (months or not self.mart.exists()):
+            self._refresh_mart(months)
 
     def _performance(self, staged: DataFrame) -> DataFrame:
         return marts.business_performance(enrich.enrich_trips(staged, self.zone_history))

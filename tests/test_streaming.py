@@ -141,3 +141,12 @@ def test_hourly_batches_are_not_held_in_memory(spark, scratch, monkeypatch):
     counts, quarantined = batch_hourly_pickups(raw, datetime.timedelta(days=7))
     assert _rows(job.windows()) == _rows(counts.select(*job.windows().columns))
     assert _rows(job.quarantined()) == _rows(quarantined)
+
+
+def test_staged_batches_are_not_held_in_memory(spark, scratch, monkeypatch):
+    raw, _ = _landings(spark, scratch)
+    monkeypatch.setattr(type(raw), "persist", _refuse)
+    job = StagingStream(spark, f"{scratch}/tables")
+    for number, month in enumerate((4, 2, 3)):  # a later landing comes first and its trips stay
+        job.apply(raw.where(F.month("landed_at") == month), number)
+    assert _rows(job.result()) == _rows(latest_landing_of_each_trip(raw))
