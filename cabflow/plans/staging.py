@@ -26,10 +26,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabflow.functions.time import wall_clock
-from pyspark.sql.types import TimestampNTZType
 
 from cabflow.functions import day_name, format_currency, pickup_hour
-from cabflow.functions.keys import key_moment, surrogate_key, trip_key
+from cabflow.functions.keys import key_moment, trip_key
 from cabflow.operators.joins import join_stored, stored
 from cabflow.operators.latest import latest_per_key
 from cabflow.operators.tables import ParquetTable, SchemaChangeError
@@ -62,13 +61,20 @@ DEDUP_ORDER = [
 VERSION_COLUMNS = ("fare_amount",)
 
 
-def keyed_rows(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Yellow rows as typed model keys plus ``trip_id`` (and any ``extra`` raw columns)."""
+def typed_rows(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Yellow rows as typed model keys (and any ``extra`` raw columns)."""
     y = yellow_rows(raw)
-    cols = typed_trip_columns(y) + [column_ci(y, c).alias(c) for c in extra]
-    typed = y.select(*cols)
-    key = surrogate_key(F.col("vendor_id"), F.col("pickup_datetime"), types=[None, TimestampNTZType()])
-    return typed.select(key.alias("trip_id"), *typed.columns)
+    return y.select(*typed_trip_columns(y), *[column_ci(y, c).alias(c) for c in extra])
+
+
+def keyed_rows(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """:func:`typed_rows` with their ``trip_id``."""
+    return with_key(typed_rows(raw, extra))
+
+
+def with_key(typed: DataFrame) -> DataFrame:
+    """Typed rows with their ``trip_id``."""
+    return typed.select(trip_key(F.col("vendor_id"), F.col("pickup_datetime")).alias("trip_id"), *typed.columns)
 
 
 def shape(rows: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -93,16 +99,20 @@ def dedupe(rows: DataFrame, order: list[str] | None = None) -> DataFrame:
     return latest_per_key(rows.select(*cols), "trip_id", order or DEDUP_ORDER)
 
 
-def latest_versions(raw: DataFrame, order: list[str] | None = None, extra: tuple[str, ...] = ()) -> DataFrame:
-    """``dedupe(keyed_rows(raw, extra), order)`` with less to shuffle.
+def latest_typed(typed: DataFrame, order: list[str] | None = None) -> DataFrame:
+    """The typed row that counts for each trip.
 
-    Rows are grouped by what the key is made of, and the survivors get their key
-    afterwards: its text takes more room than the rest of a row.
+    Rows are grouped by what the key is made of: its text takes more room than
+    the rest of a row.
     """
-    rows = keyed_rows(raw, extra)
-    found = rows.drop("trip_id").withColumn("__moment", key_moment(F.col("pickup_datetime")))
-    latest = latest_per_key(found, ["vendor_id", "__moment"], order or DEDUP_ORDER)
-    return latest.select(trip_key(F.col("vendor_id"), F.col("pickup_datetime")).alias("trip_id"), *[c for c in rows.columns if c != "trip_id"])
+    found = typed.withColumn("__moment", key_moment(F.col("pickup_datetime")))
+    return latest_per_key(found, ["vendor_id", "__moment"], order or DEDUP_ORDER).select(*typed.columns)
+
+
+def latest_versions(raw: DataFrame, order: list[str] | None = None, extra: tuple[str, ...] = ()) -> DataFrame:
+    """``dedupe(keyed_rows(raw, extra), order)`` with less to shuffle: the rows
+    that stay get their key afterwards."""
+    return with_key(latest_typed(typed_rows(raw, extra), order))
 
 
 def stage_trips(raw: DataFrame) -> DataFrame:
@@ -125,22 +135,19 @@ def staging_table(spark, path: str, hidden: tuple[str, ...] = (), name: str | No
     return ParquetTable(spark, path, partition_col="pickup_month", partition_of=pickup_month, hidden=hidden, name=name)
 
 
-def stage_versions(table: ParquetTable, raw_batch: DataFrame, by_landing: bool = False, months: Sequence[int | None] | None = None) -> None:
+def stage_versions(table: ParquetTable, raw_batch: DataFrame, months: Sequence[int | None] | None = None) -> None:
     """Bring the greatest version of each trip in ``raw_batch`` into the table.
 
     A stored trip gives way only to a version that ranks above it by the
     staging tie-break order, so late rows and corrections count and the table
     equals staging everything at once, however the rows are cut into batches.
-    With ``by_landing`` a later landing ranks above that order. The table
-    needs the hidden columns of :data:`VERSION_COLUMNS` (and ``landed_at``).
-    ``months`` are the batch's pickup months, where the caller knows them.
+    The table needs the hidden columns of :data:`VERSION_COLUMNS`. ``months``
+    are the batch's pickup months, where the caller knows them.
     """
-    order = ["landed_at", *DEDUP_ORDER] if by_landing else DEDUP_ORDER
-    extra = ("landed_at",) if by_landing else ()
-    versions = shape(latest_versions(raw_batch, order, extra), VERSION_COLUMNS + extra)
+    versions = shape(latest_versions(raw_batch), VERSION_COLUMNS)
     if months is None and table.exists():
         months = table.partitions_of(keyed_rows(raw_batch))
-    table.upsert(versions, "trip_id", order=order, partitions=months)
+    table.upsert(versions, "trip_id", order=DEDUP_ORDER, partitions=months)
 
 
 def high_water_mark(table: ParquetTable):

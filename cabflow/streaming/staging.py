@@ -1,8 +1,11 @@
 """Streaming staging: upsert the trips of landed files by trip key.
 
 Of a trip's versions the one that landed last counts, ties within a landing as in
-batch staging. The table stores each trip's landing time, so the result depends
-neither on how many files a landing has nor on how files share micro-batches.
+batch staging. Each micro-batch adds its version of each of its trips to the stored
+ones, and reading the table picks the version that counts. So an upsert writes the
+batch's trips only: a few late pickups in many months don't rewrite those months. The
+result depends neither on how many files a landing has nor on how files share
+micro-batches, and versions that a replayed batch adds again change nothing.
 There is no high-water filter: every key of every arrival lands.
 
 Optionally the monthly borough mart is kept current: after each upsert, the mart
@@ -27,8 +30,11 @@ from cabflow.plans.enrich import ENRICHED_CTE_BODY
 from cabflow.plans.marts import BUSINESS_PERFORMANCE_BODY
 from cabflow.plans.sqltext import compose
 from cabflow.plans.zones import ZONE_HISTORY_SQL, current_zones
+from cabflow.sources.files import SharedFolder
 from cabflow.streaming.arrivals import check_batch_files, run_to_end, trip_file_stream
 
+VERSION_ORDER = ["landed_at", *staging.DEDUP_ORDER]
+
 
 class StagingStream:
     """The staging table fed by a stream, and optionally the revenue mart."""
@@ -36,7 +42,7 @@ class StagingStream:
     def __init__(self, spark: SparkSession, root: str, zone_history: DataFrame | None = None, raw_schema: StructType | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.table = staging.staging_table(spark, f"{self.root}/stage_trips", hidden=staging.VERSION_COLUMNS + ("landed_at",))
+        self.versions = f"{self.root}/trip_versions"
         self.mart = ParquetTable(spark, f"{self.root}/business_performance")
         self.labels = ParquetTable(spark, f"{self.root}/zone_labels")
         # the zone history is a dimension: write it once instead of
@@ -48,16 +54,25 @@ class StagingStream:
         """Upsert one micro-batch; refresh the mart months it touched."""
         if self.raw_schema is not None:
             check_batch_files(self.spark, batch, self.raw_schema)
-        months = self.table.partitions_of(staging.keyed_rows(batch))
-        staging.stage_versions(self.table, batch, by_landing=True, months=months)
-        if self.zone_history is not None and (months or not self.mart.exists()):
-            self._refresh_mart(months)
+        typed = staging.typed_rows(batch, ("landed_at",))
+        staging.latest_typed(typed, VERSION_ORDER).write.mode("append").option("compression", "zstd").parquet(self.versions)
+        if self.zone_history is not None:
+            months = [r[0] for r in typed.select(staging.pickup_month(typed)).distinct().collect()]
+            if months or not self.mart.exists():
+                self._refresh_mart(months)
+
+    def _trips(self, months: list | None = None) -> DataFrame:
+        """The version that counts of each trip, of all months or of these."""
+        versions = self.spark.read.parquet(self.versions)
+        if months is not None:
+            versions = versions.where(in_months(months, "pickup_datetime"))
+        return staging.shape(staging.with_key(staging.latest_typed(versions, VERSION_ORDER)))
 
     def _performance(self, staged: DataFrame) -> DataFrame:
         return marts.business_performance(enrich.enrich_trips(staged, self.zone_history))
 
     def _refresh_mart(self, months: list) -> None:
-        fresh = self._performance(self.table.read_partitions(months))
+        fresh = self._performance(self._trips(months))
         if self.mart.exists():
             fresh = self.mart.read().where(~in_months(months, "report_month")).unionByName(fresh)
         self.mart.replace(fresh)
@@ -67,8 +82,8 @@ class StagingStream:
         current = current_zones(self.zone_history).select("locationid", "borough", "zone")
         if self.labels.exists() and same_rows(self.labels.read(), current):
             return
-        if self.table.exists():
-            self.mart.replace(self._performance(self.table.read()))
+        if SharedFolder(self.spark, self.versions).holds("_SUCCESS"):
+            self.mart.replace(self._performance(self._trips()))
         self.labels.replace(current)
 
     def run(self, landing_glob: str, checkpoint: str, schema: StructType, max_files_per_trigger: int = 1) -> None:
@@ -78,7 +93,7 @@ class StagingStream:
         run_to_end(trip_file_stream(self.spark, landing_glob, schema, max_files_per_trigger), self.apply, checkpoint)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self._trips()
 
     def mart_result(self) -> DataFrame:
         return self.mart.read()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import os
+import pathlib
 import time
 
 from pyspark.sql import functions as F
@@ -81,6 +82,17 @@ def test_staging_stream_keeps_the_latest_landing(spark, scratch):
     assert [float(r.fare_usd) for r in corrected.collect()] == [11.0]
 
 
+def test_a_late_trip_leaves_the_stored_trips_of_its_month_unwritten(spark, scratch):
+    raw, _ = _landings(spark, scratch)
+    job = StagingStream(spark, f"{scratch}/tables")
+    folder = pathlib.Path(f"{scratch}/tables".removeprefix("file:"))
+    job.apply(raw.where(F.col("source_file") == "f1"), 0)
+    stored = {f for f in folder.rglob("*.parquet")}
+    job.apply(raw.where(F.col("source_file") == "f2"), 1)  # holds a trip of the first file's month
+    assert stored and all(f.exists() for f in stored)
+    assert _rows(job.result()) == _rows(latest_landing_of_each_trip(raw.where(F.col("source_file") != "f3")))
+
+
 def test_results_do_not_depend_on_files_or_micro_batches(spark, scratch):
     history = spark.createDataFrame(
         [(5, "West", "Dock", None), (6, "East", "Park", None)], "locationid bigint, borough string, zone string, valid_to timestamp_ntz"
