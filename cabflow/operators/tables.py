@@ -181,15 +181,16 @@ class ParquetTable:
         others = [F.col(c) for c in df.columns if c != self.partition_col]
         return df.repartitionByRange(F.col(self.partition_col), F.xxhash64(*others))
 
-    def overwrite(self, df: DataFrame) -> None:
+    def overwrite(self, df: DataFrame, clustered: bool = False) -> None:
         """Replace the whole table with ``df`` (which must not read this table).
 
         Rows go straight to the table: until the write ends, the table counts
-        as absent, so the next run writes it anew.
+        as absent, so the next run writes it anew. With ``clustered``, each task of
+        ``df`` holds few partition values already, so its rows aren't shuffled again.
         """
         full = self._with_partition(df)
         self._declare(full)
-        self._writer(self._clustered(full)).option("partitionOverwriteMode", "static").parquet(self.path)
+        self._writer(full if clustered else self._clustered(full)).option("partitionOverwriteMode", "static").parquet(self.path)
         self._register()
 
     def replace(self, df: DataFrame) -> None:
@@ -218,6 +219,23 @@ class ParquetTable:
         for value in emptied:
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({self.partition_col} = {'null' if value is None else value})")
 
+    def add_values(self, values: DataFrame, key: str, columns: Sequence[str]) -> None:
+        """Add ``columns`` to the table: for each row, those of its ``key`` in ``values``, else NULL.
+
+        ``values`` holds a key at most once, with its partition value, and so does
+        the table. One shuffle brings a key's two rows together and each task a few
+        partitions to write.
+        """
+        self.recover()
+        stored = self._stored()
+        place = [self.partition_col, key]
+        rows = stored.select(*place, F.struct(*[c for c in stored.columns if c not in place]).alias("row"))
+        added = values.select(*place, F.struct(*columns).alias("added"))
+        both = rows.unionByName(added, allowMissingColumns=True).repartitionByRange(*place)
+        found = both.groupBy(*place).agg(F.max("row").alias("row"), F.max("added").alias("added")).where(F.col("row").isNotNull())
+        wider = found.select(*place, "row.*", *[F.col("added")[c].alias(c) for c in columns])
+        self._change(wider.select(*[c for c in stored.columns if c != self.partition_col], *columns, self.partition_col), "whole", clustered=True)
+
     def upsert(
         self, batch: DataFrame, key: str | Sequence[str], policy: str = "fail", order: Sequence[str] = (), partitions: Sequence | None = None
     ) -> None:

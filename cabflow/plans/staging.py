@@ -115,6 +115,21 @@ def latest_versions(raw: DataFrame, order: list[str] | None = None, extra: tuple
     return with_key(latest_typed(typed_rows(raw, extra), order))
 
 
+def load_table(table: ParquetTable, raw: DataFrame, extra: tuple[str, ...] = ()) -> None:
+    """Write :func:`stage_trips` (and any ``extra`` typed columns) as the whole stored table.
+
+    One shuffle brings a trip's rows together and each task a few months to write.
+    Rows without a pickup share a key for each vendor: they are reduced before it.
+    """
+    typed = typed_rows(raw)
+    undated = latest_typed(typed.where(F.col("pickup_datetime").isNull()))
+    rows = typed.where(F.col("pickup_datetime").isNotNull()).unionByName(undated)
+    key = ["__month", "vendor_id", "__moment"]
+    found = rows.withColumns({"__month": pickup_month(rows), "__moment": key_moment(F.col("pickup_datetime"))})
+    latest = latest_per_key(found.repartitionByRange(*key), key, DEDUP_ORDER).select(*typed.columns)
+    table.overwrite(shape(with_key(latest), extra), clustered=True)
+
+
 def stage_trips(raw: DataFrame) -> DataFrame:
     """The staging table built from all raw rows at once."""
     return shape(latest_versions(raw))
@@ -144,8 +159,11 @@ def stage_versions(table: ParquetTable, raw_batch: DataFrame, months: Sequence[i
     The table needs the hidden columns of :data:`VERSION_COLUMNS`. ``months``
     are the batch's pickup months, where the caller knows them.
     """
+    if not table.exists():
+        load_table(table, raw_batch, VERSION_COLUMNS)
+        return
     versions = shape(latest_versions(raw_batch), VERSION_COLUMNS)
-    if months is None and table.exists():
+    if months is None:
         months = table.partitions_of(keyed_rows(raw_batch))
     table.upsert(versions, "trip_id", order=DEDUP_ORDER, partitions=months)
 
@@ -193,8 +211,8 @@ def add_columns(table: ParquetTable, raw: DataFrame, columns: Sequence[str]) ->
     """
     new = [c for c in columns if c not in table.schema().names]
     if new:
-        kept = dedupe(keyed_rows(raw, tuple(new)), [*DEDUP_ORDER, *new]).select("trip_id", *new)
-        table.replace(table.read(hidden=True).join(kept, "trip_id", "left"))
+        kept = latest_versions(raw, [*DEDUP_ORDER, *new], tuple(new))
+        table.add_values(kept.select("trip_id", pickup_month(kept).alias(table.partition_col), *new), "trip_id", new)
 
 
 def replay_landings(raw: DataFrame, landing_col: str = "landed_at", target: DataFrame | None = None) -> DataFrame:
