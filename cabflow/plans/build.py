@@ -145,7 +145,8 @@ class Build:
             self.changes.note(None)
         ids, months = self.changes.pending("enrich_trips")
         if months is None:
-            self.enriched.overwrite(enrich.enrich_trips(self.staged.read(), self.history.read()))
+            # a stored file of staged trips holds one month
+            self.enriched.overwrite(enrich.enrich_trips(self.staged.read(), self.history.read()), clustered=True)
             self.labels.replace(current)
         elif months:
             self.enriched.replace_partitions(enrich.enrich_trips(self.staged.read_partitions(months), self.history.read()), months)

@@ -8,6 +8,8 @@ import pytest
 
 from cabflow.operators.tables import ParquetTable
 from cabflow.plans import staging
+from cabflow.plans.build import Build
+from cabflow.plans.layers import Layers
 
 SCHEMA = (
     "taxi_type string, landed_at timestamp_ntz, vendorid bigint, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, "
@@ -39,3 +41,14 @@ def test_added_columns_take_one_shuffle(spark, scratch, raw, monkeypatch):
     staging.add_columns(table, raw, ["trip_distance"])
     assert table.read().columns == [*staging.STAGING_COLUMNS, "trip_distance"]
     assert {(float(r.fare_usd), r.trip_distance) for r in table.read().collect()} == {(12.0, 2.5), (8.0, None), (6.0, 4.0)}
+
+
+def test_new_labels_reach_all_trips_without_a_shuffle(spark, scratch, raw, monkeypatch):
+    _no_second_shuffle(monkeypatch)
+    build = Build(Layers(spark, scratch, env="prod", prefix="ns_"))
+    schema = "revised_at timestamp_ntz, locationid bigint, borough string, zone string, service_zone string"
+    for when, borough in ((T(2024, 1, 1), "East"), (T(2024, 2, 1), "West")):
+        build.snapshot(spark.createDataFrame([(when, 5, borough, "Dock", "x")], schema))
+        build.stage(raw)
+        assert build.enrich() == 3
+        assert {r.pickup_borough for r in build.enriched.read().collect()} == {borough}
