@@ -100,3 +100,10 @@ def test_models_score_trips_of_any_zone_id_and_without_a_distance(spark):
     far = [r + ((float("nan"), None, 2.0)[i % 3],) for i, r in enumerate(rows)]
     scored = models.fare_prediction_model(spark.createDataFrame(far, ENRICHED + ", trip_distance double"), max_iter=2)
     assert scored.where("predicted_fare IS NOT NULL").count() == 300
+
+
+def test_fare_model_reads_stored_trips(spark, sf001, monkeypatch):
+    monkeypatch.setattr(models, "fare_prediction_model", lambda trips: trips)
+    trips = jobs.fare_prediction_model(spark, sf001)
+    assert "trip_distance" in trips.columns
+    assert "Join" not in trips._jdf.queryExecution().optimizedPlan().toString()  # else each pass of the training repeats it
