@@ -129,6 +129,14 @@ def test_comparison_counts_values_and_keeps_the_differences(spark, scratch):
         compare_tables(prod.union(prod), dev, ["id"], f"{scratch}/e")
 
 
+def test_comparison_finds_repeated_keys_while_it_matches_rows(spark, scratch):
+    # repeats have equal values in both tables: only their number gives them away
+    prod = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "id int, name string")
+    with pytest.raises(ValueError):
+        compare_tables(prod, prod.union(prod.where("id = 2")), ["id"], f"{scratch}/d")
+    assert [(r.id, r.copies) for r in spark.read.parquet(f"{scratch}/d").collect()] == [(2, 2)]
+
+
 def test_trips_under_way(spark):
     # made-up trips: two overlap, one starts as another ends, one spans two nights, two never run
     times = [
